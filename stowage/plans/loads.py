@@ -10,25 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stowage.operators.layout import PARTITION_ID, partition_rows
+from stowage.operators.layout import PARTITION_ID
 from stowage.plans.conforming import conformed_legs
 from stowage.plans.tables import MONTHLY, target
-from stowage.session import Files, new_database, work_dir
+from stowage.session import new_database, work_dir
 from stowage.sinks import parts as P
 
 
-class MonthlyLoad:
-    """A run's staging root, live table and catalog database for legs_by_month."""
+class TargetLoad:
+    """A run's staging root, live table and catalog database for one target table."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, table: str = MONTHLY, root: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root or work_dir(spark, name)
-        self.spec = target(spark, tables_dir, MONTHLY)
-        self.staging = f"{self.root}/staging/{MONTHLY}"
+        self.spec = target(spark, tables_dir, table)
+        self.staging = f"{self.root}/staging/{table}"
         self.database = new_database(spark, self.root)
-        self.table = f"{self.database}.{MONTHLY}"
-        P.create_live_table(spark, self.table, self.spec, f"{self.root}/live/{MONTHLY}")
+        self.table = f"{self.database}.{table}"
+        P.create_live_table(spark, self.table, self.spec, f"{self.root}/live/{table}")
 
     def rows(self) -> DataFrame:
         return conformed_legs(self.spark, self.tables_dir)
@@ -42,20 +42,23 @@ class MonthlyLoad:
     def live(self) -> DataFrame:
         return self.spark.table(self.table)
 
+    def loaded(self, load_id: str) -> DataFrame:
+        return P.read_load(self.spark, self.spec, self.staging, load_id)
+
     def manifest(self, load_id: str) -> DataFrame:
         return P.part_manifest(self.spark, self.spec, self.staging, load_id, "flight_date")
 
 
 def build_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: conform raw legs, write them as parts of load 'b1', return the part manifest."""
-    load = MonthlyLoad(spark, tables_dir, "build_parts")
+    load = TargetLoad(spark, tables_dir, "build_parts")
     load.build("b1")
     return load.manifest("b1")
 
 
 def partition_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct carriers per partition, read from the written parts."""
-    load = MonthlyLoad(spark, tables_dir, "partition_rows")
+    load = TargetLoad(spark, tables_dir, "partition_rows")
     load.build("p1")
     written = P.read_load(spark, load.spec, load.staging, "p1")
     return written.groupBy(PARTITION_ID).agg(
@@ -86,14 +89,14 @@ def files_sorted(rows: DataFrame, key) -> DataFrame:
 
 def sort_parts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: rows and whether each written file ascends by the sort key."""
-    load = MonthlyLoad(spark, tables_dir, "sort_parts")
+    load = TargetLoad(spark, tables_dir, "sort_parts")
     load.build("s1")
     return files_sorted(P.read_load(spark, load.spec, load.staging, "s1"), load.spec.order_by)
 
 
 def count_built_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows counted while the build writes them, plus files written and the largest file's rows."""
-    load = MonthlyLoad(spark, tables_dir, "count_built_rows")
+    load = TargetLoad(spark, tables_dir, "count_built_rows")
     result = load.build("c1")
     per_file = P.file_row_counts(spark, result.path)
     return per_file.agg(
@@ -105,7 +108,7 @@ def count_built_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_compressed_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The build layout written with LZ4 column compression, read back."""
-    load = MonthlyLoad(spark, tables_dir, "write_compressed_parts")
+    load = TargetLoad(spark, tables_dir, "write_compressed_parts")
     load.build("z1", codec="lz4_raw")
     return P.read_load(spark, load.spec, load.staging, "z1").select(PARTITION_ID, *load.spec.column_names)
 
@@ -121,7 +124,7 @@ def stage_like_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_rows_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, publish and attach the conformed legs, then report what landed per month."""
-    load = MonthlyLoad(spark, tables_dir, "monthly_rows_after_load")
+    load = TargetLoad(spark, tables_dir, "monthly_rows_after_load")
     load.build("m1")
     load.attach("m1")
     return monthly_totals(load.live())
@@ -138,7 +141,7 @@ def monthly_totals(live: DataFrame) -> DataFrame:
 
 def publish_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a load twice under one id and once under another; count what the live table shows."""
-    load = MonthlyLoad(spark, tables_dir, "publish_load_once")
+    load = TargetLoad(spark, tables_dir, "publish_load_once")
     rows = load.rows()
     load.build("r1", rows)
     load.build("r1", rows)
@@ -148,12 +151,8 @@ def publish_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.live().groupBy(PARTITION_ID).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def partitions_with_ids(df: DataFrame, spec) -> DataFrame:
-    return partition_rows(df, spec)
-
-
 __all__ = [
-    "MonthlyLoad",
+    "TargetLoad",
     "build_parts",
     "count_built_rows",
     "files_sorted",
@@ -163,5 +162,4 @@ __all__ = [
     "sort_parts_report",
     "stage_like_target",
     "write_compressed_parts",
-    "Files",
 ]
