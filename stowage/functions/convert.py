@@ -57,6 +57,10 @@ def _enum_names(store_type: str) -> list[str]:
     return re.findall(r"'((?:[^'\\]|\\.)*)'\s*=", store_type)
 
 
+def _unchanged(text: Column) -> Column:
+    return text
+
+
 def type_zero(target: ColumnSpec) -> Column:
     """Zero value of a type, given to a null in a non-nullable column."""
     dt = target.data_type
@@ -75,13 +79,19 @@ def type_zero(target: ColumnSpec) -> Column:
     return F.lit(0).cast(dt)
 
 
-def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Column, Column]:
-    """Convert column ``c`` of type ``source`` to ``target``; returns (value, ok)."""
+def convert_value(c: Column, source: T.DataType, target: ColumnSpec, stripped: bool = False) -> tuple[Column, Column]:
+    """Convert column ``c`` of type ``source`` to ``target``; returns (value, ok).
+
+    With ``stripped`` the text has already been through :func:`strip_space`
+    (useful inside array lambdas, where Spark does not share repeated
+    subexpressions).
+    """
     dt = target.data_type
     base = target.base_type
+    strip = _unchanged if stripped else strip_space
 
     if isinstance(dt, T.ArrayType):
-        return _convert_array(c, source, target)
+        return _convert_array(c, source, target, strip)
 
     if isinstance(dt, T.StringType):
         text = _as_text(c, source)
@@ -103,7 +113,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
         if isinstance(source, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             ok = c.isNull() | c.between(lo, hi)
             return F.when(ok, c.cast(dt)), ok
-        text = strip_space(_as_text(c, source))
+        text = strip(_as_text(c, source))
         number = F.when(text.rlike(INTEGER_TEXT), text).try_cast("decimal(38,0)")
         fits = number.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)"))
         ok = text.isNull() | F.coalesce(fits, F.lit(False))
@@ -114,7 +124,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
             value = c.try_cast(dt)
             ok = c.isNull() | value.isNotNull()
             return value, ok
-        text = strip_space(_as_text(c, source))
+        text = strip(_as_text(c, source))
         fraction = rf"(\.[0-9]{{1,{dt.scale}}})?" if dt.scale > 0 else ""
         pattern = rf"^[+-]?[0-9]+{fraction}$"
         value = F.when(text.rlike(pattern), text).try_cast(dt)
@@ -124,7 +134,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
     if isinstance(dt, T.DateType):
         if isinstance(source, T.DateType):
             return c, TRUE
-        text = strip_space(_as_text(c, source))
+        text = strip(_as_text(c, source))
         value = F.when(text.rlike(DATE_TEXT), text).try_cast("date")
         ok = text.isNull() | value.isNotNull()
         return value, ok
@@ -132,13 +142,13 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
     if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
         if isinstance(source, (T.TimestampNTZType, T.TimestampType)):
             return c.cast(dt), TRUE
-        text = strip_space(_as_text(c, source))
+        text = strip(_as_text(c, source))
         value = F.when(text.rlike(TIMESTAMP_TEXT), text).try_cast(dt)
         ok = text.isNull() | value.isNotNull()
         return value, ok
 
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        text = strip_space(_as_text(c, source))
+        text = strip(_as_text(c, source))
         value = F.when(text.rlike(FLOAT_TEXT), text).try_cast(dt)
         ok = text.isNull() | value.isNotNull()
         return value, ok
@@ -146,7 +156,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
     if isinstance(dt, T.BooleanType):
         if isinstance(source, T.BooleanType):
             return c, TRUE
-        text = F.lower(strip_space(_as_text(c, source)))
+        text = F.lower(strip(_as_text(c, source)))
         value = F.when(text.isin(BOOLEAN_TRUE), True).when(text.isin(BOOLEAN_FALSE), False)
         ok = text.isNull() | value.isNotNull()
         return value, ok
@@ -154,7 +164,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Co
     raise TypeError(f"no conversion to {target.store_type} for column {target.name}")
 
 
-def _convert_array(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[Column, Column]:
+def _convert_array(c: Column, source: T.DataType, target: ColumnSpec, strip) -> tuple[Column, Column]:
     element = target.element
     dt = target.data_type
     if isinstance(source, T.ArrayType):
@@ -163,5 +173,5 @@ def _convert_array(c: Column, source: T.DataType, target: ColumnSpec) -> tuple[C
         value = F.transform(c, lambda x: convert_value(x, source.elementType, element)[0])
         ok = c.isNull() | F.forall(c, lambda x: convert_value(x, source.elementType, element)[1])
         return F.when(ok, value.cast(dt)), ok
-    text = strip_space(_as_text(c, source))
+    text = strip(_as_text(c, source))
     return decode_array_text(text, element)

@@ -89,6 +89,46 @@ def publish(
 publish_or_rollback = publish
 
 
+def publish_many(df: DataFrame, root: str, load_column: str = LOAD_ID, *, codec: str = DEFAULT_CODEC, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> list[str]:
+    """Publish several loads, named by ``load_column``, in one write job.
+
+    Loads that are already complete are left out; the rest are written
+    together and each gets its completion marker only after the job commit.
+    Returns the load ids written now.  The list of load ids is small (one
+    entry per load), so it is fetched to the driver.
+    """
+    spark = df.sparkSession
+    files = Files(spark)
+    ids = sorted(r[0] for r in df.select(load_column).distinct().collect())
+    done = [i for i in ids if files.exists(f"{load_path(root, i)}/{COMPLETE_MARKER}")]
+    stale = [i for i in ids if i not in done and files.exists(load_path(root, i))]
+    if stale:
+        raise IncompleteLoadError(f"incomplete loads under {root}: {stale}")
+    todo = [i for i in ids if i not in done]
+    if not todo:
+        return []
+    rows = df.where(~F.col(load_column).isin(done)) if done else df
+    if load_column != LOAD_ID:
+        rows = rows.withColumnRenamed(load_column, LOAD_ID)
+    try:
+        (
+            rows.write.mode("append")
+            .option("compression", codec)
+            .option("maxRecordsPerFile", max_rows_per_file)
+            .partitionBy(LOAD_ID, PARTITION_ID)
+            .parquet(root)
+        )
+    except BaseException:
+        for i in todo:
+            if files.exists(load_path(root, i)):
+                files.remove_tree(load_path(root, i))
+        raise
+    for i in todo:
+        files.mkdirs(load_path(root, i))
+        files.touch(f"{load_path(root, i)}/{COMPLETE_MARKER}")
+    return todo
+
+
 @dataclass
 class BuildResult:
     """What a build wrote: the load folder, whether it was written now, and row counts seen while writing."""
@@ -197,16 +237,22 @@ def attach_load(spark: SparkSession, table: str, root: str, load_id: str) -> lis
     Refuses a load without its completion marker.  Attaching the same load
     again adds nothing (IF NOT EXISTS).  Returns the attached partition ids.
     """
-    if not is_complete(spark, root, load_id):
-        raise LoadNotPublishedError(f"load {load_id!r} under {root} has no {COMPLETE_MARKER}; not attached")
-    parts = load_partitions(spark, root, load_id)
+    return [p for _, p in attach_loads(spark, table, root, [load_id])]
+
+
+def attach_loads(spark: SparkSession, table: str, root: str, load_ids) -> list[tuple[str, str]]:
+    """Attach several complete loads with one catalog statement; refuses if any lacks its marker."""
+    missing = [i for i in load_ids if not is_complete(spark, root, i)]
+    if missing:
+        raise LoadNotPublishedError(f"loads under {root} without {COMPLETE_MARKER}, not attached: {missing}")
+    parts = [(i, p, loc) for i in load_ids for p, loc in load_partitions(spark, root, i)]
     if parts:
         clauses = " ".join(
-            f"PARTITION (`{LOAD_ID}` = {_sql_text(load_id)}, `{PARTITION_ID}` = {_sql_text(p)}) LOCATION {_sql_text(loc)}"
-            for p, loc in parts
+            f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, `{PARTITION_ID}` = {_sql_text(p)}) LOCATION {_sql_text(loc)}"
+            for i, p, loc in parts
         )
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
-    return [p for p, _ in parts]
+    return [(i, p) for i, p, _ in parts]
 
 
 def stage_like(spark: SparkSession, rows: DataFrame, spec: TableSpec, table: str, location: str) -> str:
