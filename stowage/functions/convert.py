@@ -33,10 +33,9 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|nan|Infinity|NaN)$"
 UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-BOOLEAN_TRUE = ["true", "1"]
+BOOLEAN_F.lit(True) = ["true", "1"]
 BOOLEAN_FALSE = ["false", "0"]
 
-TRUE = F.lit(True)
 
 
 def strip_space(text: Column) -> Column:
@@ -103,13 +102,13 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec, stripped: b
         elif base == "UUID":
             ok = text.isNull() | text.rlike(UUID_TEXT)
         else:
-            ok = TRUE
+            ok = F.lit(True)
         return F.when(ok, text), ok
 
     if base in INTEGER_RANGES:
         lo, hi = INTEGER_RANGES[base]
         if isinstance(source, T.BooleanType):
-            return F.when(c, 1).when(~c, 0).cast(dt), TRUE
+            return F.when(c, 1).when(~c, 0).cast(dt), F.lit(True)
         if isinstance(source, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             ok = c.isNull() | c.between(lo, hi)
             return F.when(ok, c.cast(dt)), ok
@@ -133,7 +132,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec, stripped: b
 
     if isinstance(dt, T.DateType):
         if isinstance(source, T.DateType):
-            return c, TRUE
+            return c, F.lit(True)
         text = strip(_as_text(c, source))
         value = F.when(text.rlike(DATE_TEXT), text).try_cast("date")
         ok = text.isNull() | value.isNotNull()
@@ -141,7 +140,7 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec, stripped: b
 
     if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
         if isinstance(source, (T.TimestampNTZType, T.TimestampType)):
-            return c.cast(dt), TRUE
+            return c.cast(dt), F.lit(True)
         text = strip(_as_text(c, source))
         value = F.when(text.rlike(TIMESTAMP_TEXT), text).try_cast(dt)
         ok = text.isNull() | value.isNotNull()
@@ -155,9 +154,9 @@ def convert_value(c: Column, source: T.DataType, target: ColumnSpec, stripped: b
 
     if isinstance(dt, T.BooleanType):
         if isinstance(source, T.BooleanType):
-            return c, TRUE
+            return c, F.lit(True)
         text = F.lower(strip(_as_text(c, source)))
-        value = F.when(text.isin(BOOLEAN_TRUE), True).when(text.isin(BOOLEAN_FALSE), False)
+        value = F.when(text.isin(BOOLEAN_F.lit(True)), True).when(text.isin(BOOLEAN_FALSE), False)
         ok = text.isNull() | value.isNotNull()
         return value, ok
 
@@ -169,7 +168,7 @@ def _convert_array(c: Column, source: T.DataType, target: ColumnSpec, strip) ->
     dt = target.data_type
     if isinstance(source, T.ArrayType):
         if source == dt or source.elementType == dt.elementType:
-            return c.cast(dt), TRUE
+            return c.cast(dt), F.lit(True)
         value = F.transform(c, lambda x: convert_value(x, source.elementType, element)[0])
         ok = c.isNull() | F.forall(c, lambda x: convert_value(x, source.elementType, element)[1])
         return F.when(ok, value.cast(dt)), ok

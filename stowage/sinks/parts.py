@@ -204,6 +204,16 @@ def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def audit_load(spark: SparkSession, audit_path: str, spec: TableSpec, root: str, load_id: str) -> None:
+    """Record a published load in the audit table: rows per partition and whether it is complete."""
+    complete = is_complete(spark, root, load_id)
+    rows = read_load(spark, spec, root, load_id).groupBy(PARTITION_ID).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    entry = rows.select(
+        F.lit(load_id).alias(LOAD_ID), PARTITION_ID, "rows", F.lit(complete).alias("complete"), F.current_timestamp().alias("recorded_at")
+    )
+    entry.write.mode("append").parquet(audit_path)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 

@@ -181,6 +181,37 @@ class TableSpec:
                 return c
         raise KeyError(f"{self.name} has no column {name!r}")
 
+    def with_columns(self, extra) -> "TableSpec":
+        """The same table with ``extra`` columns appended (for example, row provenance)."""
+        return TableSpec(
+            name=self.name,
+            columns=self.columns + tuple(extra),
+            engine=self.engine,
+            partition_by=self.partition_by,
+            order_by=self.order_by,
+            version_column=self.version_column,
+            sum_columns=self.sum_columns,
+            ttl=self.ttl,
+            checks=self.checks,
+            data_paths=self.data_paths,
+            create_sql=self.create_sql,
+        )
+
+    def laid_out_as(self, other: "TableSpec") -> "TableSpec":
+        """These columns with the partition and sort expressions of ``other``."""
+        return TableSpec(
+            name=self.name,
+            columns=self.columns,
+            engine=other.engine,
+            partition_by=other.partition_by,
+            order_by=other.order_by,
+            version_column=other.version_column,
+            sum_columns=other.sum_columns,
+            ttl=other.ttl,
+            checks=other.checks,
+            data_paths=other.data_paths,
+        )
+
     def select(self, names) -> "TableSpec":
         """The same table restricted to the given columns, in target order."""
         keep = set(names)
