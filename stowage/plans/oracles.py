@@ -82,3 +82,297 @@ LATEST_LEG_REPORTS = f"""
     QUALIFY row_number() OVER (PARTITION BY flight_date, carrier, flight_number, origin
                                ORDER BY reported_at DESC, source_file DESC, line_no DESC) = 1
 """
+
+CONVERTIBLE = f"WITH cast_legs AS ({CAST_LEGS}) SELECT * FROM cast_legs WHERE len(bad_columns) = 0"
+
+FILL_NULLS = f"""
+    SELECT source_file, line_no, coalesce(tail_number, 'UNKNOWN') AS tail_number,
+           coalesce(origin_city, 'none, given') AS origin_city, coalesce(dep_delay, 0)::SMALLINT AS dep_delay,
+           coalesce(distance, 1.00)::DECIMAL(8, 2) AS distance, coalesce(delay_codes, ['NONE']) AS delay_codes
+    FROM ({CONVERTIBLE})
+"""
+
+FILL_TYPE_DEFAULTS = f"""
+    SELECT source_file, line_no, coalesce(flight_date, DATE '1970-01-01') AS flight_date, coalesce(carrier, '') AS carrier,
+           coalesce(flight_number, 0) AS flight_number, coalesce(origin, '') AS origin, coalesce(dest, '') AS dest,
+           coalesce(cancelled, 0)::SMALLINT AS cancelled
+    FROM ({CONVERTIBLE})
+"""
+
+FILL_OMITTED_COLUMNS = f"""
+    SELECT source_file, line_no, year(coalesce(flight_date, DATE '1970-01-01'))::INTEGER AS flight_year,
+           coalesce(origin, '') || '-' || coalesce(dest, '') AS route, 'bulk' AS load_note
+    FROM ({CONVERTIBLE})
+"""
+
+COLUMN_NULL_PROFILE = f"""
+    WITH c AS ({CONVERTIBLE}),
+    counts AS (
+        SELECT unnest([
+            {{'column_name': 'flight_date', 'n': count(*) FILTER (WHERE flight_date IS NULL), 'how': 'zero'}},
+            {{'column_name': 'carrier', 'n': count(*) FILTER (WHERE carrier IS NULL), 'how': 'zero'}},
+            {{'column_name': 'flight_number', 'n': count(*) FILTER (WHERE flight_number IS NULL), 'how': 'zero'}},
+            {{'column_name': 'tail_number', 'n': count(*) FILTER (WHERE tail_number IS NULL), 'how': 'default'}},
+            {{'column_name': 'origin', 'n': count(*) FILTER (WHERE origin IS NULL), 'how': 'zero'}},
+            {{'column_name': 'dest', 'n': count(*) FILTER (WHERE dest IS NULL), 'how': 'zero'}},
+            {{'column_name': 'origin_city', 'n': count(*) FILTER (WHERE origin_city IS NULL), 'how': 'default'}},
+            {{'column_name': 'dep_delay', 'n': count(*) FILTER (WHERE dep_delay IS NULL), 'how': 'default'}},
+            {{'column_name': 'arr_delay', 'n': count(*) FILTER (WHERE arr_delay IS NULL), 'how': 'null'}},
+            {{'column_name': 'distance', 'n': count(*) FILTER (WHERE distance IS NULL), 'how': 'default'}},
+            {{'column_name': 'cancelled', 'n': count(*) FILTER (WHERE cancelled IS NULL), 'how': 'zero'}},
+            {{'column_name': 'cancellation_code', 'n': count(*) FILTER (WHERE cancellation_code IS NULL), 'how': 'null'}},
+            {{'column_name': 'delay_codes', 'n': count(*) FILTER (WHERE delay_codes IS NULL), 'how': 'default'}},
+            {{'column_name': 'reported_at', 'n': count(*) FILTER (WHERE reported_at IS NULL), 'how': 'zero'}}
+        ], recursive := true)
+        FROM c
+    )
+    SELECT column_name, n::BIGINT AS null_inputs,
+           (CASE WHEN how = 'default' THEN n ELSE 0 END)::BIGINT AS by_load_default,
+           (CASE WHEN how = 'zero' THEN n ELSE 0 END)::BIGINT AS by_type_zero,
+           (CASE WHEN how = 'null' THEN n ELSE 0 END)::BIGINT AS left_null
+    FROM counts
+"""
+
+DECODE_DELAY_CODES = f"""
+    WITH legs AS (SELECT source_file, line_no, delay_codes AS t FROM flight_legs),
+    parsed AS (
+        SELECT *, list_transform(
+            regexp_extract_all(t, '''(?:[^''\\\\]|\\\\.)*''|NULL'),
+            lambda x: CASE WHEN x = 'NULL' THEN NULL ELSE regexp_replace(x[2:-2], '\\\\(.)', '\\1', 'g') END) AS l
+        FROM legs
+    ),
+    checked AS (
+        SELECT *, t IS NOT NULL AND '[' || array_to_string(list_transform(l,
+                lambda x: CASE WHEN x IS NULL THEN 'NULL' ELSE '''' || replace(replace(x, '\\', '\\\\'), '''', '\\''') || '''' END), ',') || ']' = t AS good
+        FROM parsed
+    )
+    SELECT source_file, line_no, CASE WHEN good THEN l END AS codes, (t IS NULL OR good) AS ok FROM checked
+"""
+
+STAGED_PARTS = """
+    WITH listing AS (SELECT DISTINCT path, length FROM staged_files),
+    located AS (
+        SELECT path, length, regexp_extract(path, '^/staging/build/flights/([^/]+)/[^/]+$', 1) AS table_name,
+               regexp_extract(path, '([^/]*)$', 1) AS name
+        FROM listing
+    ),
+    split AS (
+        SELECT *, instr(name, '__') AS pos FROM located WHERE table_name <> ''
+    ),
+    named AS (
+        SELECT path, length, table_name, substr(name, 1, pos - 1) AS prefix, substr(name, pos + 2) AS rest FROM split WHERE pos > 1
+    ),
+    parted AS (
+        SELECT *, substr(rest, 1, length(rest) - 4) AS part_name FROM named WHERE rest LIKE '%.zip' AND length(rest) > 4
+    )
+    SELECT path, length, table_name, prefix, part_name, split_part(part_name, '_', 1) AS partition_id
+    FROM parted
+    WHERE part_name <> 'detached'
+"""
+
+PART_MANIFEST = f"""
+    SELECT table_name, partition_id, count(*)::BIGINT AS parts, count(DISTINCT prefix)::BIGINT AS attempts,
+           sum(length)::BIGINT AS total_bytes, max(length)::BIGINT AS max_bytes
+    FROM ({STAGED_PARTS}) GROUP BY 1, 2
+"""
+
+OVERSIZE_PARTS = f"SELECT path, table_name, part_name, length FROM ({STAGED_PARTS}) WHERE length >= 2147483647"
+
+ORPHAN_STAGED_FILES = """
+    SELECT path, CASE WHEN path LIKE '%/tmp/%' THEN 'in_flight' WHEN path LIKE '%.crc' THEN 'checksum' ELSE 'copying' END AS reason, length
+    FROM (SELECT DISTINCT path, length, modification_time FROM staged_files)
+    WHERE (path LIKE '%/tmp/%' OR path LIKE '%.crc' OR path LIKE '%._COPYING_')
+      AND modification_time < TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 1 DAY
+"""
+
+RETRY_DUPLICATE_PARTS = f"""
+    SELECT table_name, part_name, count(DISTINCT prefix)::BIGINT AS attempts, list_sort(list(DISTINCT prefix)) AS prefixes,
+           sum(length)::BIGINT AS total_bytes
+    FROM ({STAGED_PARTS}) GROUP BY 1, 2 HAVING count(DISTINCT prefix) > 1
+"""
+
+COMPACTION_CANDIDATES = f"""
+    SELECT table_name, partition_id, count(*)::BIGINT AS parts, sum(length)::BIGINT AS total_bytes,
+           count(*) FILTER (WHERE length < 134217728)::BIGINT AS small_parts
+    FROM ({STAGED_PARTS}) GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PLACED_PARTS = f"""
+    SELECT p.path, p.table_name, p.part_name, p.length,
+           t.data_paths[(('0x' || substr(md5(p.part_name), 1, 8))::BIGINT % len(t.data_paths)) + 1] AS volume
+    FROM ({STAGED_PARTS}) p JOIN target_tables t USING (table_name)
+"""
+
+PLACE_PARTS_ON_VOLUMES = f"SELECT path, table_name, part_name, volume FROM ({PLACED_PARTS})"
+
+VOLUME_BALANCE = f"""
+    SELECT table_name, volume, count(*)::BIGINT AS parts, sum(length)::BIGINT AS total_bytes FROM ({PLACED_PARTS}) GROUP BY 1, 2
+"""
+
+MERGE_REPLACING = """
+    SELECT flight_date, carrier, flight_number, origin, leg_id, arr_delay, reported_at
+    FROM flight_facts
+    QUALIFY row_number() OVER (PARTITION BY flight_date, carrier, flight_number, origin ORDER BY reported_at DESC, leg_id DESC) = 1
+"""
+
+MERGE_SUMMING = """
+    SELECT flight_date, carrier, origin, count(*)::BIGINT AS flights, sum(coalesce(arr_delay, 0))::BIGINT AS arr_delay,
+           sum(CASE WHEN cancelled THEN 1 ELSE 0 END)::BIGINT AS cancelled
+    FROM flight_facts GROUP BY 1, 2, 3
+"""
+
+ENFORCE_CHECKS = """
+    SELECT 'dep_delay IS NULL OR dep_delay BETWEEN -120 AND 1800' AS check_text,
+           count(*) FILTER (WHERE NOT coalesce(dep_delay IS NULL OR dep_delay BETWEEN -120 AND 1800, true))::BIGINT AS violations,
+           min(leg_id) FILTER (WHERE NOT coalesce(dep_delay IS NULL OR dep_delay BETWEEN -120 AND 1800, true)) AS first_leg_id
+    FROM flight_facts
+    UNION ALL
+    SELECT 'arr_delay IS NULL OR arr_delay BETWEEN -120 AND 1800',
+           count(*) FILTER (WHERE NOT coalesce(arr_delay IS NULL OR arr_delay BETWEEN -120 AND 1800, true))::BIGINT,
+           min(leg_id) FILTER (WHERE NOT coalesce(arr_delay IS NULL OR arr_delay BETWEEN -120 AND 1800, true))
+    FROM flight_facts
+"""
+
+EXPIRE_ROWS = """
+    SELECT leg_id, reported_at FROM flight_facts
+    WHERE reported_at + INTERVAL 30 DAYS IS NULL OR reported_at + INTERVAL 30 DAYS > TIMESTAMP '2024-06-30 00:00:00'
+"""
+
+ENCODE_STRING = """
+    SELECT leg_id, '"' || replace(origin_city, '"', '""') || '"' AS field, '"' || replace(tail_number, '"', '""') || '"' AS tail_field
+    FROM flight_facts
+"""
+
+ENCODE_DECIMAL = "SELECT leg_id, CAST(distance AS VARCHAR) AS field FROM flight_facts"
+
+ENCODE_SCALAR = """
+    SELECT leg_id, CAST(flight_number AS VARCHAR) AS flight_number_field, CAST(arr_delay AS VARCHAR) AS arr_delay_field,
+           CASE WHEN cancelled THEN 'true' WHEN NOT cancelled THEN 'false' END AS cancelled_field,
+           strftime(flight_date, '%Y-%m-%d') AS flight_date_field,
+           CASE WHEN microsecond(reported_at) % 1000000 = 0 THEN strftime(reported_at, '%Y-%m-%d %H:%M:%S')
+                ELSE strftime(reported_at, '%Y-%m-%d %H:%M:%S.%f') END AS reported_at_field
+    FROM flight_facts
+"""
+
+ENCODE_STRING_ARRAY = """
+    SELECT leg_id, CASE WHEN delay_codes IS NOT NULL THEN
+        '"' || replace('[' || array_to_string(list_transform(delay_codes, lambda x: CASE WHEN x IS NULL THEN 'NULL'
+            ELSE '''' || replace(replace(x, '\\', '\\\\'), '''', '\\''') || '''' END), ',') || ']', '"', '""') || '"' END AS field
+    FROM flight_facts
+"""
+
+ENCODE_ARRAY = """
+    SELECT leg_id,
+        CASE WHEN leg_minutes IS NOT NULL THEN '"[' || array_to_string(list_transform(leg_minutes,
+            lambda x: coalesce(CAST(x AS VARCHAR), 'NULL')), ',') || ']"' END AS leg_minutes_field,
+        CASE WHEN gate_holds IS NOT NULL THEN '"[' || array_to_string(list_transform(gate_holds,
+            lambda g: CASE WHEN g IS NULL THEN 'NULL' ELSE '[' || array_to_string(list_transform(g,
+                lambda x: coalesce(CAST(x AS VARCHAR), 'NULL')), ',') || ']' END), ',') || ']"' END AS gate_holds_field
+    FROM flight_facts
+"""
+
+EXPORT_LEGS_CSV = f"""
+    WITH e AS (
+        SELECT f.leg_id, s.field AS city, s.tail_field, d.field AS distance_f, sc.flight_number_field, sc.arr_delay_field,
+               sc.cancelled_field, sc.flight_date_field, sc.reported_at_field, a.field AS codes_f, r.leg_minutes_field, r.gate_holds_field,
+               f.load_id, f.carrier, f.origin, f.dest, f.dep_delay
+        FROM flight_facts f
+        JOIN ({ENCODE_STRING}) s USING (leg_id) JOIN ({ENCODE_DECIMAL}) d USING (leg_id) JOIN ({ENCODE_SCALAR}) sc USING (leg_id)
+        JOIN ({ENCODE_STRING_ARRAY}) a USING (leg_id) JOIN ({ENCODE_ARRAY}) r USING (leg_id)
+    )
+    SELECT leg_id, concat_ws(',', CAST(leg_id AS VARCHAR), coalesce('"' || replace(load_id, '"', '""') || '"', ''),
+        coalesce(flight_date_field, ''), coalesce('"' || replace(carrier, '"', '""') || '"', ''), coalesce(flight_number_field, ''),
+        coalesce(tail_field, ''), coalesce('"' || replace(origin, '"', '""') || '"', ''), coalesce('"' || replace(dest, '"', '""') || '"', ''),
+        coalesce(city, ''), coalesce(CAST(dep_delay AS VARCHAR), ''), coalesce(arr_delay_field, ''), coalesce(distance_f, ''),
+        coalesce(cancelled_field, ''), coalesce(codes_f, ''), coalesce(leg_minutes_field, ''), coalesce(gate_holds_field, ''),
+        coalesce(reported_at_field, '')) AS record
+    FROM e
+"""
+
+IMPORT_TYPED_CSV = "SELECT * FROM flight_facts"
+
+LOAD_TYPED_LEGS = """
+    SELECT leg_id, flight_date, carrier, flight_number, tail_number, origin, dest, origin_city,
+           dep_delay::SMALLINT AS dep_delay, arr_delay::SMALLINT AS arr_delay, coalesce(distance, 0)::DECIMAL(8, 2) AS distance,
+           (CASE WHEN cancelled THEN 1 ELSE 0 END)::SMALLINT AS cancelled, NULL::VARCHAR AS cancellation_code,
+           coalesce(delay_codes, []::VARCHAR[]) AS delay_codes, reported_at, year(flight_date)::INTEGER AS flight_year,
+           origin || '-' || dest AS route, 'bulk' AS load_note
+    FROM flight_facts
+"""
+
+MONTHLY_PARTS = over_conformed("SELECT strftime(flight_date, '%Y%m') AS partition_id, * FROM conformed")
+
+MONTHLY_COUNTS = over_conformed("SELECT strftime(flight_date, '%Y%m') AS partition_id, count(*)::BIGINT AS row_count FROM conformed GROUP BY 1")
+
+TWICE_MONTHLY_COUNTS = over_conformed(
+    "SELECT strftime(flight_date, '%Y%m') AS partition_id, (2 * count(*))::BIGINT AS row_count FROM conformed GROUP BY 1"
+)
+
+SORTED_MONTHLY_PARTS = over_conformed(
+    "SELECT strftime(flight_date, '%Y%m') AS partition_id, count(*)::BIGINT AS row_count, true AS sorted FROM conformed GROUP BY 1"
+)
+
+VERIFY_LOAD_COUNTS = over_conformed(
+    """
+    SELECT strftime(flight_date, '%Y%m') AS partition_id, count(*)::BIGINT AS source_rows, count(*)::BIGINT AS target_rows,
+           true AS matched
+    FROM conformed GROUP BY 1
+    """
+)
+
+CONFORMED_COLUMNS = [
+    "flight_date", "carrier", "flight_number", "tail_number", "origin", "dest", "origin_city", "dep_delay", "arr_delay",
+    "distance", "cancelled", "cancellation_code", "delay_codes", "reported_at", "flight_year", "route", "load_note",
+]
+
+DAILY_TOTALS_FROM_DROPS = f"""
+    WITH cast_legs AS ({CAST_LEGS}),
+    good AS (
+        SELECT * FROM cast_legs
+        WHERE list_filter(bad_columns, lambda x: x IN ('flight_date', 'carrier', 'origin', 'arr_delay', 'cancelled')) = []
+    )
+    SELECT coalesce(flight_date, DATE '1970-01-01') AS flight_date, coalesce(carrier, '') AS carrier, coalesce(origin, '') AS origin,
+           count(*)::BIGINT AS flights, sum(coalesce(arr_delay, 0))::BIGINT AS arr_delay, sum(coalesce(cancelled, 0))::BIGINT AS cancelled
+    FROM good GROUP BY 1, 2, 3
+"""
+
+RECENT_LEGS = f"""
+    WITH cast_legs AS ({CAST_LEGS}),
+    good AS (
+        SELECT * FROM cast_legs
+        WHERE list_filter(bad_columns, lambda x: x IN ('carrier', 'flight_number', 'flight_date', 'dep_delay', 'arr_delay', 'reported_at')) = []
+    )
+    SELECT coalesce(carrier, '') AS carrier, coalesce(flight_number, 0) AS flight_number,
+           coalesce(flight_date, DATE '1970-01-01') AS flight_date, coalesce(dep_delay, 0)::SMALLINT AS dep_delay, arr_delay,
+           reported_at, CAST(reported_at AS DATE) AS ingest_day
+    FROM good
+    WHERE reported_at + INTERVAL 30 DAYS > TIMESTAMP '2024-06-30 00:00:00'
+"""
+
+LOAD_NEW_DROP_FILES = f"""
+    WITH lines AS (
+        SELECT source_file, line_no, count(*) AS copies FROM flight_legs GROUP BY 1, 2
+    ),
+    cast_legs AS (SELECT DISTINCT source_file, line_no, len(bad_columns) = 0 AS good FROM ({CAST_LEGS}))
+    SELECT source_file, count(*)::BIGINT AS lines, count(*) FILTER (WHERE good)::BIGINT AS loaded,
+           count(*) FILTER (WHERE NOT good)::BIGINT AS quarantined, max(copies)::BIGINT AS deliveries
+    FROM lines JOIN cast_legs USING (source_file, line_no) GROUP BY 1
+"""
+
+RAW_TEXT_COLUMNS = [
+    "flight_date", "carrier", "tail_number", "flight_number", "origin", "origin_city", "dest", "dest_city", "crs_dep_time",
+    "dep_time", "dep_delay", "arr_delay", "cancelled", "cancellation_code", "distance", "delay_codes",
+]
+
+# The drops as read back from CSV: an empty field and an empty quoted string both read as null.
+DROPS_AS_READ = (
+    "flight_legs AS (SELECT source_file, line_no, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in RAW_TEXT_COLUMNS)
+    + ", reported_at FROM read_parquet_view_flight_legs)"
+)
+
+LOADED_DROPS = (
+    f"WITH read_parquet_view_flight_legs AS (SELECT * FROM flight_legs), {DROPS_AS_READ}, "
+    f"cast_legs AS ({CAST_LEGS}), conformed AS ({_sql('conformed_legs')}) "
+    "SELECT strftime(flight_date, '%Y%m') AS partition_id, * FROM conformed"
+)
