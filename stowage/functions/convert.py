@@ -38,9 +38,12 @@ BOOLEAN_FALSE = ["false", "0"]
 
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(text: Column) -> Column:
-    """Text without surrounding white space; empty text becomes null."""
-    s = F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Text without surrounding white space (space, tab, line breaks, form feed); empty text becomes null."""
+    s = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(s != "", s)
 
 

@@ -91,6 +91,24 @@ def cast_to_target(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     return projected.select(*[F.col(f"`{k}`") for k in keep], *values, bad.alias(BAD_COLUMNS))
 
 
+def keep_where(df: DataFrame, condition: Column, otherwise: Column | None = None) -> DataFrame:
+    """Rows of ``df`` for which ``condition`` holds, selected where they are computed.
+
+    A plain filter on a converted column is pushed below the projection that
+    converts, with the conversion copied into it, so the conversion would run
+    twice (and before any exchange the plan has).  Emitting each row as a
+    one-element array that is null when the condition fails keeps the
+    selection above the projection: every value is converted once.
+    ``otherwise``, if given, is evaluated for failing rows (for example
+    ``raise_error``).
+    """
+    row = F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    chosen = F.when(condition, row)
+    if otherwise is not None:
+        chosen = chosen.otherwise(otherwise)
+    return df.select(F.explode(chosen).alias("_row")).select("_row.*")
+
+
 def converted_defaults(spec: TableSpec, defaults: dict[str, str] | None, columns) -> dict[str, Column]:
     """Load defaults as typed constants, for the given input columns only.
 
@@ -199,9 +217,9 @@ def conform(
     in_cols = [c.name for c in input_columns(cast.drop(BAD_COLUMNS), spec, keep)]
     if on_error == "fail":
         message = F.concat(F.lit(f"values that do not convert to {spec.name}: "), F.array_join(BAD_COLUMNS, ", "))
-        checked = cast.where(F.when(F.size(BAD_COLUMNS) == 0, F.lit(True)).otherwise(F.raise_error(message)))
+        checked = keep_where(cast, F.size(BAD_COLUMNS) == 0, F.raise_error(message))
     else:
-        checked = cast.where(F.size(BAD_COLUMNS) == 0)
+        checked = keep_where(cast, F.size(BAD_COLUMNS) == 0)
     dflt = converted_defaults(spec, defaults, in_cols)
     filled = []
     for n in in_cols:
@@ -227,7 +245,8 @@ def quarantine_rows(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     ]
     bad = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
     raw = [F.col(f"`{n}`") for n in projected.columns]
-    return projected.select(*raw, bad.alias(BAD_COLUMNS)).where(F.size(BAD_COLUMNS) > 0)
+    flagged = projected.select(*raw, bad.alias(BAD_COLUMNS))
+    return keep_where(flagged, F.size(BAD_COLUMNS) > 0)
 
 
 def conform_to_table(df: DataFrame, table: str, defaults: dict[str, str] | None = None, on_error: str = "drop") -> Conformed:

@@ -61,7 +61,7 @@ def quarantine_bad_legs(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def fill_nulls_of_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convertible raw legs after the monthly load defaults replaced their nulls."""
     legs, spec, dflt = monthly_legs(spark, tables_dir)
-    cast = cast_legs(spark, tables_dir).where(F.size(C.BAD_COLUMNS) == 0).drop(C.BAD_COLUMNS)
+    cast = C.keep_where(cast_legs(spark, tables_dir), F.size(C.BAD_COLUMNS) == 0).drop(C.BAD_COLUMNS)
     in_cols = [c for c in cast.columns if c not in ROW_ID]
     filled = C.fill_nulls(cast, spec, C.converted_defaults(spec, dflt, in_cols))
     return filled
@@ -105,7 +105,7 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     together; the single result row is then unpivoted.
     """
     legs, spec, dflt = monthly_legs(spark, tables_dir)
-    cast = cast_legs(spark, tables_dir).where(F.size(C.BAD_COLUMNS) == 0)
+    cast = C.keep_where(cast_legs(spark, tables_dir), F.size(C.BAD_COLUMNS) == 0)
     names = [c.name for c in C.input_columns(cast.drop(*ROW_ID, C.BAD_COLUMNS), spec)]
     aggs, entries = [], []
     for i, n in enumerate(names):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stowage.session import Files
 from stowage.spec import TableSpec, load_defaults, table_spec
 
 MONTHLY = "legs_by_month"
@@ -19,19 +21,49 @@ RECENT_DEFAULTS = "recent_stream"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Scan one table, spread over the session's cores when the scan alone would not be.
 
+    A table stored as a few unsplittable files (one row group each) scans in
+    as many tasks; the per-row conversion after it would then run on one
+    core.  Only in that case are the rows dealt round-robin over the
+    session's default parallelism, by a hash of the whole row (deterministic
+    on retry, with no sort).  A large table scans in many splits and is read
+    as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and name not in DEFINITION_TABLES:
+        return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df
 
-def target(spark: SparkSession, tables_dir: str, name: str) -> TableSpec:
-    return _target(spark, tables_dir.rstrip("/"), name)
+
+DEFINITION_TABLES = ("target_columns", "target_tables", "load_defaults")
+
+
+_LOOKUPS: dict = {}
 
 
-def _target(spark: SparkSession, tables_dir: str, name: str) -> TableSpec:
-    return table_spec(read(spark, tables_dir, "target_columns"), read(spark, tables_dir, "target_tables"), name)
+def _stamp(spark: SparkSession, tables_dir: str, names) -> tuple:
+    files = Files(spark)
+    return tuple(files.stamp(f"{tables_dir}/{n}.parquet") for n in names)
+
+
+def target(spark: SparkSession, tables_dir: str, name: str) -> TableSpec:
+    """The TableSpec of target ``name``, looked up once per version of the definition tables."""
+    tables_dir = tables_dir.rstrip("/")
+    key = ("target", tables_dir, name, _stamp(spark, tables_dir, ("target_columns", "target_tables")))
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = table_spec(read(spark, tables_dir, "target_columns"), read(spark, tables_dir, "target_tables"), name)
+    return _LOOKUPS[key]
 
 
 def defaults(spark: SparkSession, tables_dir: str, config_name: str) -> dict[str, str]:
-    return load_defaults(read(spark, tables_dir, "load_defaults"), config_name)
+    """The load defaults of one configuration, looked up once per version of the defaults table."""
+    tables_dir = tables_dir.rstrip("/")
+    key = ("defaults", tables_dir, config_name, _stamp(spark, tables_dir, ("load_defaults",)))
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = load_defaults(read(spark, tables_dir, "load_defaults"), config_name)
+    return dict(_LOOKUPS[key])
 
 
 def target_inputs(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -64,6 +64,13 @@ class Files:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def stamp(self, p: str) -> tuple[int, int]:
+        """(length, modification time) of a file or folder; (-1, -1) when it does not exist."""
+        if not self.exists(p):
+            return (-1, -1)
+        status = self._fs(p).getFileStatus(self._path(p))
+        return (int(status.getLen()), int(status.getModificationTime()))
+
     def list(self, p: str) -> list[tuple[str, bool, int]]:
         """(name, is_directory, length) of the entries directly inside ``p``."""
         if not self.exists(p):
