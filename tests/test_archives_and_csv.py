@@ -91,7 +91,7 @@ def test_archives_are_classified_and_decoded(spark):
         "p1__202401_1_1_0.zip": ("ok", 2),
         "p2__202401_1_1_0.zip": ("ok", 2),
         "p1__202401_2_2_0.zip": ("count_mismatch", None),
-        "p1__202401_3_3_0.zip": ("unreadable", None),
+        "p1__202401_3_3_0.zip": ("ok", 1),
         "p1__202401_4_4_0.zip": ("unreadable", None),
         "p1__202401_5_5_0.zip": ("unreadable", None),
         "p1__202401_6_6_0.zip": ("unreadable", None),
@@ -100,6 +100,11 @@ def test_archives_are_classified_and_decoded(spark):
     }
     rows = sorted((r.prefix, r.carrier, tuple(r.codes)) for r in A.archived_rows(unpacked, spec).collect())
     assert rows == [("p1", "A9", ("WX",)), ("p1", "B,\n8", ()), ("p2", "A9", ("WX",)), ("p2", "B,\n8", ())]
+    refused = {r.path.rsplit("/", 1)[-1]: r.reason for r in A.refused_archives(unpacked, spec).collect()}
+    assert refused["p1__202401_3_3_0.zip"] == "unreadable"
+    assert refused["p1__202401_2_2_0.zip"] == "count_mismatch"
+    assert refused["p1__202401_6_6_0.zip"] == "not_a_zip" and refused["p1__202401_5_5_0.zip"] == "truncated"
+    assert len(refused) == 7
     entries = A.archive_entries(unpacked).where(F.col("prefix") == "p1").where(F.col("part_name") == "202401_1_1_0")
     assert sorted(r.entry_name for r in entries.collect()) == ["columns.txt", "count.txt", "data.csv"]
 
