@@ -20,11 +20,11 @@ from stowage.sinks import parts as P
 class TargetLoad:
     """A run's staging root, live table and catalog database for one target table."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, name: str, table: str = MONTHLY, root: str | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, name: str, table: str = MONTHLY, root: str | None = None, spec=None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root or work_dir(spark, name)
-        self.spec = target(spark, tables_dir, table)
+        self.spec = spec or target(spark, tables_dir, table)
         self.staging = f"{self.root}/staging/{table}"
         self.database = new_database(spark, self.root)
         self.table = f"{self.database}.{table}"

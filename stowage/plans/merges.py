@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stowage.operators import conform as C
 from stowage.operators.layout import PARTITION_ID, merge_replacing, merge_summing, partition_rows
 from stowage.plans.conforming import conformed_legs
 from stowage.plans.loads import TargetLoad
+from stowage.spec import ColumnSpec, TableSpec
 from stowage.plans.tables import DAILY_TOTALS, DAILY_TOTALS_DEFAULTS, LATEST, defaults, read, target, target_inputs
 
 FLIGHT_KEY = ["flight_date", "carrier", "flight_number", "origin"]
@@ -60,14 +62,29 @@ def latest_reports(rows: DataFrame) -> DataFrame:
     ).select(*FLIGHT_KEY, "source_file", "line_no", "arr_delay", "reported_at")
 
 
+PROVENANCE = (
+    ColumnSpec(name="source_file", store_type="Nullable(String)", data_type=T.StringType(), nullable=True),
+    ColumnSpec(name="line_no", store_type="Nullable(Int64)", data_type=T.LongType(), nullable=True),
+)
+
+
+def latest_with_provenance(spark: SparkSession, tables_dir: str) -> TableSpec:
+    """legs_latest's columns and layout plus the drop file and line of each row, the version's tie-break."""
+    return target(spark, tables_dir, LATEST).with_columns(PROVENANCE)
+
+
 def latest_leg_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert raw corrections: keep each flight's latest convertible report, load it into legs_latest."""
+    """Upsert raw corrections: keep each flight's latest convertible report, load it into legs_latest.
+
+    The kept rows are published as a new load of legs_latest (with their
+    drop file and line) and attached; the result is read from the live table.
+    """
     rows = conformed_legs(spark, tables_dir, keep=("source_file", "line_no"))
-    load = TargetLoad(spark, tables_dir, "latest_leg_reports", table=LATEST)
+    load = TargetLoad(spark, tables_dir, "latest_leg_reports", table=LATEST, spec=latest_with_provenance(spark, tables_dir))
     kept = merge_replacing(rows, FLIGHT_KEY, "reported_at", tie_break=["source_file", "line_no"])
     load.build("u1", kept.select(*load.spec.column_names))
     load.attach("u1")
-    return kept.select(*FLIGHT_KEY, "source_file", "line_no", "arr_delay", "reported_at")
+    return load.live().select(*FLIGHT_KEY, "source_file", "line_no", "arr_delay", "reported_at")
 
 
 def hot_partition_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
