@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.functions.convert import convert_value, type_zero
+from stowage.functions.convert import convert_value, strip_space, type_zero
 from stowage.spec import ColumnSpec, TableSpec
 
 BAD_COLUMNS = "bad_columns"
@@ -73,6 +73,52 @@ def input_columns(df: DataFrame, spec: TableSpec, keep=()) -> list[ColumnSpec]:
     return [c for c in spec.columns if c.name in present]
 
 
+CONVERSIONS_PER_STAGE = 3
+
+
+def _staged_cast(projected: DataFrame, spec: TableSpec, keep=(), raw: bool = False) -> DataFrame:
+    """Converted values and the unconvertible column names, computed in small stages.
+
+    One projection holding every conversion compiles to a method too large
+    for the JIT, so the work is cut into stages: text prepared once
+    (stripped of white space for non-string targets), then a few columns
+    converted per projection, then ``bad_columns``.  A value does not convert
+    exactly when its prepared input is not null and the converted value is,
+    so each stage flags the columns of the previous one; referring to those
+    values twice keeps the optimizer from merging the stages back.
+    """
+    types = dict((f.name, f.dataType) for f in projected.schema.fields)
+    cols = input_columns(projected, spec, keep)
+    kept = [F.col(f"`{k}`") for k in keep]
+    originals = [F.col(f"`{c.name}`").alias(f"_raw_{i}") for i, c in enumerate(cols)] if raw else []
+    prepared = []
+    for i, c in enumerate(cols):
+        col = F.col(f"`{c.name}`")
+        if isinstance(types[c.name], T.StringType) and not isinstance(c.data_type, T.StringType):
+            col = strip_space(col)
+        prepared.append(col.alias(f"_in_{i}"))
+    step = projected.select(*kept, *originals, *prepared)
+
+    def flag(i):
+        return F.when(F.col(f"_in_{i}").isNotNull() & F.col(f"_v_{i}").isNull(), F.lit(cols[i].name)).alias(f"_bad_{i}")
+
+    pending: list[int] = []
+    groups = [list(range(i, min(i + CONVERSIONS_PER_STAGE, len(cols)))) for i in range(0, len(cols), CONVERSIONS_PER_STAGE)]
+    for group in groups:
+        converted = [
+            convert_value(F.col(f"_in_{i}"), types[cols[i].name], cols[i], stripped=True)[0].alias(f"_v_{i}") for i in group
+        ]
+        step = step.select("*", *[flag(i) for i in pending], *converted)
+        pending = group
+    step = step.select("*", *[flag(i) for i in pending])
+    names = [F.col(f"_bad_{i}") for i in range(len(cols))]
+    bad = F.filter(F.array(*names), lambda x: x.isNotNull()) if names else F.array().cast("array<string>")
+    values = [F.col(f"_v_{i}").alias(c.name) for i, c in enumerate(cols)]
+    if raw:
+        values = [F.col(f"_raw_{i}").alias(c.name) for i, c in enumerate(cols)]
+    return step.select(*kept, *values, bad.alias(BAD_COLUMNS))
+
+
 def cast_to_target(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     """Convert every target column of the input; list the ones that do not convert.
 
@@ -80,15 +126,7 @@ def cast_to_target(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     (null where a value does not convert) and ``bad_columns``, the names of
     unconvertible columns in target position order (empty when all convert).
     """
-    projected = project_by_name(df, spec, keep)
-    types = dict((f.name, f.dataType) for f in projected.schema.fields)
-    values, flags = [], []
-    for c in input_columns(projected, spec, keep):
-        value, ok = convert_value(F.col(f"`{c.name}`"), types[c.name], c)
-        values.append(value.alias(c.name))
-        flags.append(F.when(~ok, F.lit(c.name)))
-    bad = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
-    return projected.select(*[F.col(f"`{k}`") for k in keep], *values, bad.alias(BAD_COLUMNS))
+    return _staged_cast(project_by_name(df, spec, keep), spec, keep)
 
 
 def keep_where(df: DataFrame, condition: Column, otherwise: Column | None = None) -> DataFrame:
@@ -237,15 +275,7 @@ def conform(
 
 def quarantine_rows(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     """Rows with at least one value that does not convert: raw values plus ``bad_columns``."""
-    projected = project_by_name(df, spec, keep)
-    types = dict((f.name, f.dataType) for f in projected.schema.fields)
-    flags = [
-        F.when(~convert_value(F.col(f"`{c.name}`"), types[c.name], c)[1], F.lit(c.name))
-        for c in input_columns(projected, spec, keep)
-    ]
-    bad = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
-    raw = [F.col(f"`{n}`") for n in projected.columns]
-    flagged = projected.select(*raw, bad.alias(BAD_COLUMNS))
+    flagged = _staged_cast(project_by_name(df, spec, keep), spec, keep, raw=True)
     return keep_where(flagged, F.size(BAD_COLUMNS) > 0)
 
 
