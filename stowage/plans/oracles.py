@@ -376,3 +376,58 @@ LOADED_DROPS = (
     f"cast_legs AS ({CAST_LEGS}), conformed AS ({_sql('conformed_legs')}) "
     "SELECT strftime(flight_date, '%Y%m') AS partition_id, * FROM conformed"
 )
+
+HEADER_CHECK = """
+    WITH input AS (SELECT column_name AS n FROM (DESCRIBE flight_legs)),
+    tc AS (SELECT DISTINCT table_name, column_name, default_expression FROM target_columns),
+    tables AS (SELECT DISTINCT table_name FROM tc),
+    input_rows AS (
+        SELECT t.table_name, i.n AS column_name,
+               CASE WHEN EXISTS (SELECT 1 FROM tc WHERE tc.table_name = t.table_name AND tc.column_name = i.n) THEN 'matched'
+                    WHEN EXISTS (SELECT 1 FROM tc WHERE tc.table_name = t.table_name AND lower(tc.column_name) = lower(i.n))
+                        THEN 'case_mismatch'
+                    ELSE 'unknown' END AS status
+        FROM tables t CROSS JOIN input i
+    ),
+    target_rows AS (
+        SELECT table_name, column_name,
+               CASE WHEN default_expression IS NOT NULL THEN 'omitted_default' ELSE 'omitted' END AS status
+        FROM tc WHERE column_name NOT IN (SELECT n FROM input)
+    )
+    SELECT * FROM input_rows UNION ALL SELECT * FROM target_rows
+"""
+
+
+def _quoted(column: str) -> str:
+    return f"""coalesce('"' || replace({column}, '"', '""') || '"', '')"""
+
+
+EXPORT_CONFORMED_CSV = over_conformed(
+    "SELECT concat_ws(',', "
+    + ", ".join(
+        [
+            "strftime(flight_date, '%Y-%m-%d')",
+            _quoted("carrier"),
+            "CAST(flight_number AS VARCHAR)",
+            _quoted("tail_number"),
+            _quoted("origin"),
+            _quoted("dest"),
+            _quoted("origin_city"),
+            "coalesce(CAST(dep_delay AS VARCHAR), '')",
+            "coalesce(CAST(arr_delay AS VARCHAR), '')",
+            "CAST(distance AS VARCHAR)",
+            "CAST(cancelled AS VARCHAR)",
+            _quoted("cancellation_code"),
+            _quoted(
+                "'[' || array_to_string(list_transform(delay_codes, lambda x: CASE WHEN x IS NULL THEN 'NULL' "
+                "ELSE '''' || replace(replace(x, '\\', '\\\\'), '''', '\\''') || '''' END), ',') || ']'"
+            ),
+            "CASE WHEN microsecond(reported_at) % 1000000 = 0 THEN strftime(reported_at, '%Y-%m-%d %H:%M:%S') "
+            "ELSE strftime(reported_at, '%Y-%m-%d %H:%M:%S.%f') END",
+            "CAST(flight_year AS VARCHAR)",
+            _quoted("route"),
+            _quoted("load_note"),
+        ]
+    )
+    + ") AS record FROM conformed"
+)

@@ -27,17 +27,22 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     as many tasks; the per-row conversion after it would then run on one
     core.  Only in that case are the rows dealt round-robin over the
     session's default parallelism, by a hash of the whole row (deterministic
-    on retry, with no sort).  A large table scans in many splits and is read
-    as it is.
+    on retry, with no sort).  Small tables and tables that scan in many
+    splits are read as they are.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if name in DEFINITION_TABLES or Files(spark).stamp(path)[0] < SPREAD_MIN_BYTES:
+        return df
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and name not in DEFINITION_TABLES:
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     return df
 
 
 DEFINITION_TABLES = ("target_columns", "target_tables", "load_defaults")
+# Below this size a table is cheaper to process in the tasks its scan gives.
+SPREAD_MIN_BYTES = 1 << 20
 
 
 _LOOKUPS: dict = {}
