@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.convert import convert_value
 from stowage.operators import conform as C
 from stowage.plans.tables import MONTHLY, MONTHLY_DEFAULTS, defaults, read, target, target_inputs
 from stowage.session import work_dir
