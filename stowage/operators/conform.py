@@ -290,6 +290,19 @@ def conform_to_table(df: DataFrame, table: str, defaults: dict[str, str] | None
     return conform(df, spec, defaults, on_error)
 
 
+def conform_to_jdbc_table(
+    df: DataFrame, url: str, table: str, properties: dict | None = None, defaults: dict[str, str] | None = None, on_error: str = "drop"
+) -> Conformed:
+    """Conform ``df`` to a table of a JDBC database, taking its columns and types from the database.
+
+    Only the table's schema is read (Spark's JDBC source asks for no rows
+    when just the schema is needed).
+    """
+    spark = df.sparkSession
+    schema = spark.read.jdbc(url, table, properties=properties or {}).schema
+    return conform(df, spec_from_schema(table, schema), defaults, on_error)
+
+
 def spec_from_schema(name: str, schema: T.StructType) -> TableSpec:
     """A target described only by a Spark schema (for catalog and JDBC tables)."""
     columns = tuple(

@@ -89,6 +89,11 @@ def publish(
 publish_or_rollback = publish
 
 
+def write_compressed(df: DataFrame, path: str, codec: str = DEFAULT_CODEC, mode: str = "errorifexists") -> None:
+    """Write Parquet with every column chunk compressed by ``codec`` (LZ4 without framing by default)."""
+    df.write.mode(mode).option("compression", codec).parquet(path)
+
+
 def publish_many(df: DataFrame, root: str, load_column: str = LOAD_ID, *, codec: str = DEFAULT_CODEC, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> list[str]:
     """Publish several loads, named by ``load_column``, in one write job.
 

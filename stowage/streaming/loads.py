@@ -79,6 +79,21 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, name: str) -> Stream
     return query
 
 
+def stream_load(
+    stream: DataFrame,
+    spec: TableSpec,
+    staging: str,
+    table: str,
+    checkpoint: str,
+    name: str,
+    defaults: dict | None = None,
+    quarantine_root: str | None = None,
+) -> StreamingQuery:
+    """Conform, publish and attach every micro-batch of ``stream`` as load ``<name>-<batch id>``."""
+    handler = BatchLoad(spec, staging, table, name, defaults or {}, quarantine_root)
+    return run_stream(stream, handler, checkpoint, name)
+
+
 def complete_batches(spark, root: str) -> list[str]:
     """Folders of the batches published under ``root`` (each with its completion marker)."""
     from stowage.session import Files

@@ -59,3 +59,16 @@ def test_conform_to_a_catalog_table(spark, scratch):
     result = conform_to_table(raw, f"{db}.live")
     assert [tuple(r) for r in result.rows.collect()] == [(1, dt.date(2024, 1, 2), Decimal("3.50"))]
     assert sorted(tuple(r.bad_columns) for r in result.quarantine.collect()) == [("day",), ("id",)]
+
+
+def test_conform_to_a_jdbc_table(spark, scratch):
+    import uuid
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.createDataFrame([(1, "a")], "id int, name string").write.jdbc(url, "LIVE", properties=driver)
+    from stowage.operators.conform import conform_to_jdbc_table
+
+    raw = spark.createDataFrame([(" 7 ", "x"), ("7.5", "y")], "id string, name string")
+    result = conform_to_jdbc_table(raw, url, "LIVE", driver)
+    assert [tuple(r) for r in result.rows.collect()] == [(7, "x")]
