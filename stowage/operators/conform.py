@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +77,24 @@ def input_columns(df: DataFrame, spec: TableSpec, keep=()) -> list[ColumnSpec]:
 CONVERSIONS_PER_STAGE = 3
 
 
+_EXPRESSIONS: dict = {}
+
+
+def _memo(key, build):
+    """Column expressions built once per Spark context and key.
+
+    Conversion expressions are unresolved (they name columns, not a plan),
+    so the ones for a target and a set of input types can serve every batch
+    and every job of the session; building them costs thousands of calls to
+    the JVM.
+    """
+    sc = SparkContext._active_spark_context
+    full = (id(sc), sc.applicationId if sc is not None else None) + key
+    if full not in _EXPRESSIONS:
+        _EXPRESSIONS[full] = build()
+    return _EXPRESSIONS[full]
+
+
 def _staged_cast(projected: DataFrame, spec: TableSpec, keep=(), raw: bool = False) -> DataFrame:
     """Converted values and the unconvertible column names, computed in small stages.
 
@@ -87,8 +106,17 @@ def _staged_cast(projected: DataFrame, spec: TableSpec, keep=(), raw: bool = Fal
     so each stage flags the columns of the previous one; referring to those
     values twice keeps the optimizer from merging the stages back.
     """
-    types = dict((f.name, f.dataType) for f in projected.schema.fields)
-    cols = input_columns(projected, spec, keep)
+    types = tuple((f.name, f.dataType) for f in projected.schema.fields)
+    stages = _memo(("cast", spec, types, tuple(keep), raw), lambda: _cast_stages(dict(types), projected.columns, spec, keep, raw))
+    step = projected
+    for stage in stages:
+        step = step.select(*stage)
+    return step
+
+
+def _cast_stages(types: dict, columns, spec: TableSpec, keep, raw: bool) -> list[list]:
+    present = set(columns) - set(keep)
+    cols = [c for c in spec.columns if c.name in present]
     kept = [F.col(f"`{k}`") for k in keep]
     originals = [F.col(f"`{c.name}`").alias(f"_raw_{i}") for i, c in enumerate(cols)] if raw else []
     prepared = []
@@ -97,7 +125,7 @@ def _staged_cast(projected: DataFrame, spec: TableSpec, keep=(), raw: bool = Fal
         if isinstance(types[c.name], T.StringType) and not isinstance(c.data_type, T.StringType):
             col = strip_space(col)
         prepared.append(col.alias(f"_in_{i}"))
-    step = projected.select(*kept, *originals, *prepared)
+    stages = [[*kept, *originals, *prepared]]
 
     def flag(i):
         return F.when(F.col(f"_in_{i}").isNotNull() & F.col(f"_v_{i}").isNull(), F.lit(cols[i].name)).alias(f"_bad_{i}")
@@ -108,15 +136,16 @@ def _staged_cast(projected: DataFrame, spec: TableSpec, keep=(), raw: bool = Fal
         converted = [
             convert_value(F.col(f"_in_{i}"), types[cols[i].name], cols[i], stripped=True)[0].alias(f"_v_{i}") for i in group
         ]
-        step = step.select("*", *[flag(i) for i in pending], *converted)
+        stages.append(["*", *[flag(i) for i in pending], *converted])
         pending = group
-    step = step.select("*", *[flag(i) for i in pending])
+    stages.append(["*", *[flag(i) for i in pending]])
     names = [F.col(f"_bad_{i}") for i in range(len(cols))]
     bad = F.filter(F.array(*names), lambda x: x.isNotNull()) if names else F.array().cast("array<string>")
     values = [F.col(f"_v_{i}").alias(c.name) for i, c in enumerate(cols)]
     if raw:
         values = [F.col(f"_raw_{i}").alias(c.name) for i, c in enumerate(cols)]
-    return step.select(*kept, *values, bad.alias(BAD_COLUMNS))
+    stages.append([*kept, *values, bad.alias(BAD_COLUMNS)])
+    return stages
 
 
 def cast_to_target(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
@@ -200,14 +229,23 @@ def fill_omitted_columns(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     the filled row, in declared order, so that an expression may use a column
     computed before it; any other column is null or its type's zero.
     """
-    present = set(df.columns)
+    stages = _memo(("omitted", spec, tuple(df.columns), tuple(keep)), lambda: _omitted_stages(df.columns, spec, keep))
+    for stage in stages:
+        df = df.select(*stage)
+    return df
+
+
+def _omitted_stages(columns, spec: TableSpec, keep) -> list[list]:
+    stages = []
+    present = set(columns)
     pending: dict[str, Column] = {}
     for c in spec.columns:
         if c.name in present:
             continue
         if c.default_expression:
             if any(re.search(rf"\b{re.escape(p)}\b", c.default_expression) for p in pending):
-                df = df.select("*", *[v.alias(k) for k, v in pending.items()])
+                stages.append(["*", *[v.alias(k) for k, v in pending.items()]])
+                present |= set(pending)
                 pending = {}
             value = F.expr(c.default_expression).cast(c.data_type)
         else:
@@ -218,7 +256,8 @@ def fill_omitted_columns(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     out = [F.col(f"`{k}`") for k in keep]
     for n in spec.column_names:
         out.append(pending[n].alias(n) if n in pending else F.col(f"`{n}`"))
-    return df.select(*out)
+    stages.append(out)
+    return stages
 
 
 class Conformed:
@@ -258,17 +297,21 @@ def conform(
         checked = keep_where(cast, F.size(BAD_COLUMNS) == 0, F.raise_error(message))
     else:
         checked = keep_where(cast, F.size(BAD_COLUMNS) == 0)
-    dflt = converted_defaults(spec, defaults, in_cols)
-    filled = []
-    for n in in_cols:
-        c = spec.column(n)
-        value = F.col(f"`{n}`")
-        if n in dflt:
-            value = F.coalesce(value, dflt[n])
-        if not c.nullable:
-            value = F.coalesce(value, type_zero(c))
-        filled.append(value.alias(n))
-    typed = checked.select(*[F.col(f"`{k}`") for k in keep], *filled)
+    def fill():
+        dflt = converted_defaults(spec, defaults, in_cols)
+        out = [F.col(f"`{k}`") for k in keep]
+        for n in in_cols:
+            c = spec.column(n)
+            value = F.col(f"`{n}`")
+            if n in dflt:
+                value = F.coalesce(value, dflt[n])
+            if not c.nullable:
+                value = F.coalesce(value, type_zero(c))
+            out.append(value.alias(n))
+        return out
+
+    default_key = tuple(sorted((defaults or {}).items()))
+    typed = checked.select(*_memo(("fill", spec, tuple(in_cols), default_key, tuple(keep)), fill))
     rows = fill_omitted_columns(typed, spec, keep)
     return Conformed(df, spec, rows, keep)
 
