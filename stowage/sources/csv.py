@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.functions.convert import convert_value
 from stowage.functions.decode import csv_records
-from stowage.operators.conform import check_names
-from stowage.spec import ColumnSpec, TableSpec
+from stowage.operators.conform import BAD_COLUMNS, cast_to_target, check_names, keep_where
+from stowage.spec import TableSpec
 
 # Stands for null while reading load-dialect CSV, so that an unquoted empty
 # field (null) and a quoted "" (empty string) stay apart.
@@ -63,21 +62,10 @@ def read_typed_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("_file"))
     )
-    values, oks = [], []
-    for c in spec.columns:
-        value, ok = _decode_field(F.col(f"`{c.name}`"), c)
-        values.append(value.alias(c.name))
-        oks.append(F.when(~ok, F.lit(c.name)))
-    bad = F.filter(F.array(*oks), lambda x: x.isNotNull())
-    message = F.concat(F.lit("malformed record in "), F.col("_file"), F.lit(": "), F.array_join(bad, ", "))
-    guarded = raw.where(F.when(F.size(bad) == 0, F.lit(True)).otherwise(F.raise_error(message)))
-    return guarded.select(*values)
-
-
-def _decode_field(text, c: ColumnSpec):
-    if isinstance(c.data_type, T.StringType):
-        return text, F.lit(True)
-    return convert_value(text, T.StringType(), c)
+    cast = cast_to_target(raw, spec, keep=("_file",))
+    message = F.concat(F.lit("malformed record in "), F.col("_file"), F.lit(": "), F.array_join(BAD_COLUMNS, ", "))
+    checked = keep_where(cast, F.size(BAD_COLUMNS) == 0, F.raise_error(message))
+    return checked.select(*spec.column_names)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
