@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stowage.session import Files
 from stowage.spec import TableSpec, load_defaults, table_spec
@@ -26,9 +25,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     A table stored as a few unsplittable files (one row group each) scans in
     as many tasks; the per-row conversion after it would then run on one
     core.  Only in that case are the rows dealt round-robin over the
-    session's default parallelism, by a hash of the whole row (deterministic
-    on retry, with no sort).  Small tables and tables that scan in many
-    splits are read as they are.
+    session's default parallelism, round-robin, which names no column, so
+    the scan still reads only the columns a job uses.  Small tables and
+    tables that scan in many splits are read as they are.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
@@ -36,7 +35,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+        return df.repartition(cores)
     return df
 
 
