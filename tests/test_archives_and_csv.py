@@ -116,6 +116,6 @@ def test_parts_pack_into_archives_and_unpack_again(spark, scratch):
     P.build_parts(df, spec, f"{scratch}/parts", "b1")
     packed = {r.archive_name: (r.entry_count, r.row_count) for r in archive_parts(spark, f"{scratch}/parts", "b1", f"{scratch}/zips").collect()}
     assert packed == {"b1__202401.zip": (1, 25), "b1__202402.zip": (1, 25)}
-    staged = spark.read.format("binaryFile").load(f"{scratch}/zips/*.zip").select("path", "content")
+    staged = A.read_archive_files(spark, f"{scratch}/zips")
     entries = A.archive_entries(A.unpack_archives(staged))
     assert entries.count() == 2 and all(r.entry_name.endswith(".parquet") for r in entries.collect())
