@@ -151,7 +151,19 @@ def publish_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.live().groupBy(PARTITION_ID).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
+def detach_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back out a load: attach loads 'd1' and 'd2' of the conformed legs, detach 'd2', count what stays visible."""
+    load = TargetLoad(spark, tables_dir, "detach_load")
+    rows = load.rows()
+    for load_id in ("d1", "d2"):
+        load.build(load_id, rows)
+        load.attach(load_id)
+    P.detach_load(spark, load.table, "d2")
+    return load.live().groupBy(PARTITION_ID).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
 __all__ = [
+    "detach_load",
     "TargetLoad",
     "build_parts",
     "count_built_rows",

@@ -270,6 +270,25 @@ def attach_loads(spark: SparkSession, table: str, root: str, load_ids) -> list[t
     return [(i, p) for i, p, _ in parts]
 
 
+def detach_load(spark: SparkSession, table: str, load_id: str) -> list[str]:
+    """Unregister every partition of one load from the live table; its files stay where they are.
+
+    The partitions come from the catalog, so a load can be detached even if
+    its folder has moved.  Returns the detached partition ids.
+    """
+    listed = spark.sql(f"SHOW PARTITIONS {table} PARTITION (`{LOAD_ID}` = {_sql_text(load_id)})").collect()
+    parts = []
+    for row in listed:
+        values = dict(item.split("=", 1) for item in row[0].split("/"))
+        parts.append(unquote(values[PARTITION_ID]))
+    if parts:
+        clauses = ", ".join(
+            f"PARTITION (`{LOAD_ID}` = {_sql_text(load_id)}, `{PARTITION_ID}` = {_sql_text(p)})" for p in parts
+        )
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
+    return parts
+
+
 def stage_like(spark: SparkSession, rows: DataFrame, spec: TableSpec, table: str, location: str) -> str:
     """Write rows to a staging table with the target's columns and layout, but its own location.
 

@@ -129,3 +129,16 @@ def test_layout_uses_one_exchange(spark):
     plan = lay_out(rows(spark), spec)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_detach_removes_one_load_and_keeps_its_files(spark, scratch):
+    spec = spec_for(spark)
+    db = new_database(spark, scratch)
+    table = P.create_live_table(spark, f"{db}.t", spec, f"{scratch}/live")
+    for load_id in ("a", "b"):
+        P.build_parts(rows(spark), spec, scratch, load_id)
+        P.attach_load(spark, table, scratch, load_id)
+    assert sorted(P.detach_load(spark, table, "b")) == ["202401", "202402", "202403"]
+    assert spark.table(table).count() == 210
+    assert P.is_complete(spark, scratch, "b")
+    assert P.detach_load(spark, table, "b") == []
