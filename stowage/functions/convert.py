@@ -50,8 +50,6 @@ def strip_space(text: Column) -> Column:
 def _as_text(c: Column, source: T.DataType) -> Column:
     if isinstance(source, T.StringType):
         return c
-    if isinstance(source, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     return c.cast("string")
 
 

@@ -30,10 +30,16 @@ def encode_decimal(c: Column) -> Column:
 
 
 def encode_timestamp(c: Column) -> Column:
-    """yyyy-MM-dd HH:mm:ss, plus .ffffff when the sub-second part is not zero."""
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(c, "SSSSSS")
-    return F.when(fraction == "000000", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    """yyyy-MM-dd HH:mm:ss, plus .ffffff when the sub-second part is not zero.
+
+    Built from the text of the wall-clock value rather than ``date_format``,
+    which passes through the session time zone and would move times that
+    fall into a daylight-saving gap.
+    """
+    text = c.cast("timestamp_ntz").cast("string")
+    whole = F.substring(text, 1, 19)
+    fraction = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def encode_scalar(c: Column, dt: T.DataType) -> Column:
@@ -41,7 +47,7 @@ def encode_scalar(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
         return encode_timestamp(c)
     if isinstance(dt, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return c.cast("string")
     if isinstance(dt, T.DecimalType):
         return encode_decimal(c)
     if isinstance(dt, (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)):

@@ -105,3 +105,13 @@ def test_unclosed_quote_is_incomplete(spark):
     df = spark.createDataFrame([('a,"open\nb,c\n',)], "t string")
     _, complete = csv_records(F.col("t"))
     assert df.select(complete).first()[0] is False
+
+
+def test_timestamps_keep_wall_clock_in_any_session_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 5),)], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert df.select(E.encode_timestamp(F.col("ts"))).first()[0] == "2024-03-10 02:30:00.000005"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
