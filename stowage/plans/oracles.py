@@ -431,3 +431,35 @@ EXPORT_CONFORMED_CSV = over_conformed(
     )
     + ") AS record FROM conformed"
 )
+
+TARGET_SCHEMA_LOOKUP = """
+    WITH c AS (SELECT DISTINCT table_name, position, column_name, column_type FROM target_columns),
+    inner_type AS (
+        SELECT *, regexp_replace(regexp_replace(column_type, '^Nullable\\((.*)\\)$', '\\1'), '^LowCardinality\\((.*)\\)$', '\\1') AS t
+        FROM c
+    ),
+    mapped AS (
+        SELECT *,
+            CASE
+                WHEN t IN ('String', 'UUID') OR t LIKE 'FixedString(%' OR t LIKE 'Enum%' OR t = 'LowCardinality(String)' THEN 'string'
+                WHEN t = 'Int8' THEN 'tinyint' WHEN t = 'Int16' THEN 'smallint' WHEN t = 'Int32' THEN 'int' WHEN t = 'Int64' THEN 'bigint'
+                WHEN t = 'UInt8' THEN 'smallint' WHEN t = 'UInt16' THEN 'int' WHEN t = 'UInt32' THEN 'bigint'
+                WHEN t = 'UInt64' THEN 'decimal(20,0)'
+                WHEN t = 'Float32' THEN 'float' WHEN t = 'Float64' THEN 'double'
+                WHEN regexp_full_match(t, 'Decimal\\(\\s*[0-9]+\\s*,\\s*[0-9]+\\s*\\)')
+                    THEN 'decimal(' || regexp_extract(t, '([0-9]+)\\s*,', 1) || ',' || regexp_extract(t, ',\\s*([0-9]+)', 1) || ')'
+                WHEN t = 'Date' THEN 'date'
+                WHEN t = 'DateTime' OR t LIKE 'DateTime64(%' THEN 'timestamp_ntz'
+                WHEN t IN ('Array(String)', 'Array(LowCardinality(String))') THEN 'array<string>'
+                WHEN t = 'Array(Int32)' THEN 'array<int>'
+            END AS spark_type
+        FROM inner_type
+    )
+    SELECT table_name, position, column_name, spark_type, column_type LIKE 'Nullable(%' AS nullable,
+        CASE WHEN column_type IN ('String', 'Nullable(String)', 'LowCardinality(String)') THEN 'STRING'
+             WHEN column_type IN ('Decimal', 'Nullable(Decimal)') THEN 'DECIMAL'
+             WHEN column_type IN ('Array(String)', 'Array(LowCardinality(String))') THEN 'ARRAY_STRING'
+             WHEN column_type LIKE 'Array(%' THEN 'ARRAY_OTHER'
+             ELSE 'OTHER' END AS encoding_class
+    FROM mapped
+"""
