@@ -463,3 +463,38 @@ TARGET_SCHEMA_LOOKUP = """
              ELSE 'OTHER' END AS encoding_class
     FROM mapped
 """
+
+PROJECT_BY_NAME = """
+    SELECT flight_date, carrier, flight_number, tail_number, origin, dest, origin_city, dep_delay, arr_delay, distance,
+           cancelled, cancellation_code, delay_codes, reported_at
+    FROM flight_legs
+"""
+
+READ_DROP_CSV = (
+    "SELECT source_file, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in RAW_TEXT_COLUMNS)
+    + ", strftime(reported_at, '%Y-%m-%d %H:%M:%S') AS reported_at FROM flight_legs"
+)
+
+FIRST_HALF_FILES_COUNTS = f"""
+    WITH cast_legs AS ({CAST_LEGS}),
+    names AS (SELECT DISTINCT source_file FROM flight_legs),
+    ranked AS (SELECT source_file, row_number() OVER (ORDER BY source_file) AS rn, count(*) OVER () AS n FROM names),
+    first_half AS (SELECT source_file FROM ranked WHERE rn <= n // 2)
+    SELECT strftime(coalesce(flight_date, DATE '1970-01-01'), '%Y%m') AS partition_id, count(*)::BIGINT AS row_count
+    FROM cast_legs JOIN first_half USING (source_file)
+    WHERE len(bad_columns) = 0
+    GROUP BY 1
+"""
+
+FACT_LOAD_HISTORY = """
+    SELECT load_id, count(DISTINCT strftime(flight_date, '%Y%m'))::BIGINT AS partitions, count(*)::BIGINT AS rows,
+           min(strftime(flight_date, '%Y%m')) AS first_partition, max(strftime(flight_date, '%Y%m')) AS last_partition,
+           true AS complete
+    FROM flight_facts GROUP BY 1
+"""
+
+COMPACTED_FACTS = """
+    SELECT strftime(flight_date, '%Y%m') AS partition_id, count(*)::BIGINT AS row_count, 1::BIGINT AS file_count, true AS sorted
+    FROM flight_facts GROUP BY 1
+"""
