@@ -344,3 +344,55 @@ def swap_in_compacted(spark: SparkSession, table: str, root: str, compacted_load
             f"PARTITION (`{LOAD_ID}` = {_sql_text(l)}, `{PARTITION_ID}` = {_sql_text(p)})" for l, p in replaced
         )
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
+
+
+def compact_fragmented(
+    spark: SparkSession,
+    table: str,
+    spec: TableSpec,
+    root: str,
+    load_id: str,
+    *,
+    min_files: int = 2,
+    codec: str = DEFAULT_CODEC,
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+) -> DataFrame:
+    """Compact only the partitions of a live table spread over ``min_files`` or more files.
+
+    File counts come from one scan that reads no data columns, grouped per
+    catalog partition (load id, partition id); that small table is the only
+    thing brought to the driver, as the catalog statements need it anyway.
+    The rows of the fragmented partitions are read with a partition filter,
+    so untouched partitions are not scanned, rewritten into a new load and
+    swapped in.  Returns, per partition id, the files before and after, the
+    rows after and whether it was compacted.
+    """
+    live = spark.table(table)
+    per_part = (
+        live.select(LOAD_ID, PARTITION_ID, F.col("_metadata.file_path").alias("file_path"))
+        .groupBy(LOAD_ID, PARTITION_ID)
+        .agg(F.countDistinct("file_path").cast("bigint").alias("files"))
+        .collect()
+    )
+    before: dict[str, int] = {}
+    for row in per_part:
+        before[row[PARTITION_ID]] = before.get(row[PARTITION_ID], 0) + row["files"]
+    chosen = sorted(p for p, n in before.items() if n >= min_files)
+    if chosen:
+        rows = live.where(F.col(PARTITION_ID).isin(chosen))
+        compact_parts(spark, rows, spec, root, load_id, codec=codec, max_rows_per_file=max_rows_per_file)
+        picked = set(chosen)
+        replaced = [(r[LOAD_ID], r[PARTITION_ID]) for r in per_part if r[PARTITION_ID] in picked]
+        swap_in_compacted(spark, table, root, load_id, replaced)
+    counts = T.StructType(
+        [T.StructField(PARTITION_ID, T.StringType()), T.StructField("files_before", T.LongType()), T.StructField("compacted", T.BooleanType())]
+    )
+    picked = set(chosen)
+    listed = spark.createDataFrame([(p, n, p in picked) for p, n in sorted(before.items())], counts)
+    after = (
+        spark.table(table)
+        .select(PARTITION_ID, F.col("_metadata.file_path").alias("file_path"))
+        .groupBy(PARTITION_ID)
+        .agg(F.countDistinct("file_path").cast("bigint").alias("files_after"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    )
+    return listed.join(after, PARTITION_ID, "left").select(PARTITION_ID, "files_before", "files_after", "row_count", "compacted")

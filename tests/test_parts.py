@@ -142,3 +142,34 @@ def test_detach_removes_one_load_and_keeps_its_files(spark, scratch):
     assert spark.table(table).count() == 210
     assert P.is_complete(spark, scratch, "b")
     assert P.detach_load(spark, table, "b") == []
+
+
+def test_fragmented_compaction_rewrites_only_partitions_with_many_files(spark, scratch):
+    spec = spec_for(spark)
+    df = rows(spark)
+    P.build_parts(df.where("month(day) <= 2"), spec, scratch, "f0")
+    P.build_parts(df.where("month(day) = 1"), spec, scratch, "f1")
+    P.build_parts(df.where("month(day) = 3").coalesce(1), spec, scratch, "f2")
+    db = new_database(spark, scratch)
+    table = P.create_live_table(spark, f"{db}.t", spec, f"{scratch}/live")
+    P.attach_loads(spark, table, scratch, ["f0", "f1", "f2"])
+    files = F.col("_metadata.file_path")
+    before = {
+        r[0]: (r[1], set(r[2]), r[3])
+        for r in spark.table(table).groupBy(PARTITION_ID).agg(F.countDistinct(files), F.collect_set(files), F.count(F.lit(1))).collect()
+    }
+    assert before["202401"][0] >= 2
+    report = {r.partition_id: r for r in P.compact_fragmented(spark, table, spec, scratch, "fc").collect()}
+    assert set(report) == set(before)
+    after = {
+        r[0]: set(r[1]) for r in spark.table(table).groupBy(PARTITION_ID).agg(F.collect_set(files)).collect()
+    }
+    for part, (n, paths, count) in before.items():
+        got = report[part]
+        assert got.files_before == n and got.row_count == count
+        assert got.compacted == (n >= 2)
+        if got.compacted:
+            assert got.files_after == 1 and not (after[part] & paths)
+        else:
+            assert after[part] == paths
+    assert spark.table(table).count() == sum(count for _, _, count in before.values())
