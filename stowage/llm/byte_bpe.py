@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -26,7 +27,8 @@ from stowage.llm.tables import read, shipped, text_of
 
 # How the rank files of this vocabulary expect a text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PRETOKENS = 400_000
+# About 200 bytes each, in every Python worker.
+CACHED_PRETOKENS = 1_500_000
 PART_CHARS = 1 << 18
 
 
@@ -35,10 +37,9 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-# Ranks per word of the bitmap's lower level, as a power of two, and the words' single bits.
+# Ranks per word of the bitmap's lower level, as a power of two.
 WORD_SHIFT = 8
-BITS = [1 << i for i in range(1 << WORD_SHIFT)]
-IN_WORD = len(BITS) - 1
+IN_WORD = (1 << WORD_SHIFT) - 1
 
 
 def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -53,35 +54,31 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     buckets: dict[int, list[int]] = {}
     words: dict[int, int] = {}
     summary = 0
-    found = [(rank_of(data[i : i + 2]), i) for i in range(n - 1)]
+    waiting = [(rank_of(data[i : i + 2]), i) for i in range(n - 1)]
     while True:
-        for rank, i in found:
-            if rank is None:
-                continue
+        for rank, i in waiting:
             if rank in buckets:
                 heappush(buckets[rank], i)
-                continue
-            buckets[rank] = [i]
-            word = rank >> WORD_SHIFT
-            if word in words:
-                words[word] |= BITS[rank & IN_WORD]
-            else:
-                words[word] = BITS[rank & IN_WORD]
+            elif rank is not None:
+                buckets[rank] = [i]
+                word = rank >> WORD_SHIFT
+                words[word] = words.get(word, 0) | 1 << (rank & IN_WORD)
                 summary |= 1 << word
         while summary:  # the leftmost position of the lowest rank whose pair is still there
-            word = (summary & -summary).bit_length() - 1
+            low = summary & -summary
+            word = low.bit_length() - 1
             bits = words[word]
-            rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
+            bit = bits & -bits
+            rank = (word << WORD_SHIFT) + bit.bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                i = heappop(bucket)
+            else:
+                i = bucket[0]
                 del buckets[rank]
-                bits &= bits - 1
-                if bits:
-                    words[word] = bits
-                else:
-                    del words[word]
-                    summary &= summary - 1
+                words[word] = bits = bits ^ bit
+                if not bits:
+                    summary ^= low
             middle = end[i]
             if middle and middle < n and rank_of(data[i : end[middle]]) == rank:
                 break
@@ -91,9 +88,9 @@ def merge(data: bytes, ranks: dict[bytes, int]) -> list[int]:
         end[middle] = 0
         before[stop] = i
         left = before[i]
-        found = [(rank_of(data[left:stop]), left)] if left >= 0 else []
+        waiting = [(rank_of(data[left:stop]), left)] if left >= 0 else []
         if stop < n:
-            found.append((rank_of(data[i : end[stop]]), i))
+            waiting.append((rank_of(data[i : end[stop]]), i))
     ids, i = [], 0
     while i < n:
         ids.append(ranks[data[i : end[i]]])
@@ -140,7 +137,7 @@ class Encoding:
     def _packed(self, pretoken: str) -> bytes:
         if len(self.known) >= CACHED_PRETOKENS:
             self.known.clear()
-        ids = np.array(merge(pretoken.encode(), self.ranks), np.int32).tobytes()
+        ids = array("i", merge(pretoken.encode(), self.ranks)).tobytes()
         if len(pretoken) <= 64:
             self.known[pretoken] = ids
         return ids

@@ -6,6 +6,9 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +59,36 @@ def shipped(spark: SparkSession) -> SparkSession:
         spark.sparkContext.addPyFile(str(archive))
         spark.conf.set("stowage.shipped", spark.sparkContext.applicationId)
     return spark
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a storage URI or a plain path."""
+    if uri.startswith("file:"):
+        uri = "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
+
+
+def for_tasks(df: DataFrame, name: str) -> str:
+    """Store rows for the tasks that scan a table, by ``task``; returns the folder for ``task_rows``.
+
+    The task of a row numbered by ``numbered`` is ``task_of("_row")``.  This
+    brings to each task what concerns its own rows, without shuffling texts.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.repartition("task").write.partitionBy("task").parquet(folder)
+    return folder
+
+
+def task_of(row: str) -> Column:
+    return F.shiftright(F.col(row), 33)
+
+
+def task_rows(folder: str, task: int, columns: list[str]) -> pa.Table:
+    """In a task: its own rows of what ``for_tasks`` stored."""
+    system, root = file_system(f"{folder}/task={task}")
+    files = [f.path for f in system.get_file_info(fs.FileSelector(root, allow_not_found=True)) if f.path.endswith(".parquet")]
+    found = []
+    for path in files:
+        with system.open_input_file(path) as f:
+            found.append(pq.ParquetFile(f).read(columns))
+    return pa.concat_tables(found) if found else pa.table({c: [] for c in columns})

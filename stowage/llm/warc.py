@@ -16,11 +16,10 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.tables import numbered, read, shipped, stored, text_of
+from stowage.llm.tables import file_system, numbered, read, shipped, stored, text_of
 from stowage.session import work_dir
 
 CHUNK_BYTES = 1 << 16
@@ -33,13 +32,6 @@ CHUNKS = (
 )
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a storage URI or a plain path."""
-    if uri.startswith("file:"):
-        uri = "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-
-
 def _header(row) -> bytes:
     """A record's header and its HTTP header; a revisit keeps the length its payload had."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row.payload_bytes}\r\n\r\n".encode()
