@@ -32,6 +32,7 @@ PART_BYTES = 1 << 20
 MARGIN = 2 * RUN
 # Cores with more different surroundings than this are settled by counting their strings instead.
 MAX_TEXTS = 1000
+FOUND = "_row bigint, start bigint, starts bigint"
 
 _BASE = 0xD6E8FEB86659FD93
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -111,6 +112,7 @@ def _find_runs(anchors: str):
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, repeated = None, None
+        before = np.zeros((2, 0), np.int64)  # the runs of the part before, which may reach into this one
         for batch in batches:
             if task is None and len(batch):
                 task = int(batch["_row"].iloc[0]) >> 33
@@ -129,15 +131,20 @@ def _find_runs(anchors: str):
                 first = last - RUN + 1
                 low = np.maximum(first, part.at[piece] - part.begin[piece])
                 high = np.minimum(last + MIN_BYTES, part.at[piece] - part.begin[piece] + part.length[piece])
+                row, start = rows[part.text[piece]], first - part.at[piece] + part.begin[piece]
+                new = np.ones(len(row), bool)
+                if before.shape[1] and len(row) and before[0, -1] == row[0]:
+                    new = (row != row[0]) | ~np.isin(start, before[1, before[0] == row[0]])
+                before = np.stack([row, start])
                 whole = part.hash(low, high) + (low - first).astype(np.uint64) * np.uint64(_BASE) + (high - low).astype(np.uint64)
                 yield pd.DataFrame(
                     {
-                        "_row": rows[part.text[piece]],
-                        "start": first - part.at[piece] + part.begin[piece],
+                        "_row": row,
+                        "start": start,
                         "core": part.hash(last, first + MIN_BYTES).view(np.int64),
                         "whole": mix(whole).view(np.int64),
                     }
-                )
+                )[new]
 
     return find
 
@@ -172,21 +179,30 @@ def repeated_strings(texts: list[bytes], least: int) -> np.ndarray:
     """
     symbols = np.frombuffer(b"".join(t + b"\0" for t in texts), np.uint8).astype(np.int64) + 1
     n = len(symbols)
+    if n >= 1 << 21:
+        raise ValueError("at most two million bytes at a time")
     symbols[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
-    # Suffixes in order of their first ``least`` symbols or more, by doubling.
-    rank, length = symbols, 1
+    # Suffixes in order of their first ``least`` symbols or more: of four at first, then of twice as many each time.
+    # A key holds the ranks of both halves and the suffix's place, 21 bits each.
+    place, length = np.arange(n), 4
+    keys = np.zeros(n, np.int64)
+    for i in range(4):
+        keys[: max(n - i, 0)] += symbols[i:] << (9 * (3 - i))
+    order = np.argsort(keys)
+    keys = keys[order]
     while True:
-        keys = rank * (n + 258)
-        keys[: max(n - length, 0)] += rank[length:] + 1
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]]))
-        length *= 2
+        rank[order] = np.cumsum(np.concatenate([[1], keys[1:] != keys[:-1]]))
         if length >= least + 1:
             break
+        keys = (rank << 42) | place
+        keys[: max(n - length, 0)] |= rank[length:] << 21
+        keys.sort()
+        order = keys & 0x1FFFFF
+        keys >>= 21
+        length *= 2
     before = symbols[order - 1]  # the transform: the symbol before each suffix
-    steps = np.argsort(before, kind="stable")
+    steps = np.sort((before << 32) | place) & 0xFFFFFFFF
     to = np.empty(n, np.int64)  # where the suffix that is longer by that symbol stands
     to[steps] = np.arange(n)
     first = before[steps]
@@ -198,9 +214,9 @@ def repeated_strings(texts: list[bytes], least: int) -> np.ndarray:
         interval = np.repeat(np.arange(len(low)), sizes)
         inside = np.arange(len(interval)) - np.repeat(np.cumsum(sizes) - sizes - low, sizes)
         keys = np.sort((interval << 32) | to[inside])
-        place = keys & 0xFFFFFFFF
-        new = np.flatnonzero((keys[1:] >> 32 != keys[:-1] >> 32) | (first[place[1:]] != first[place[:-1]])) + 1
-        low, high = place[np.concatenate([[0], new])], place[np.concatenate([new - 1, [len(place) - 1]])] + 1
+        stands = keys & 0xFFFFFFFF
+        new = np.flatnonzero((keys[1:] >> 32 != keys[:-1] >> 32) | (first[stands[1:]] != first[stands[:-1]])) + 1
+        low, high = stands[np.concatenate([[0], new])], stands[np.concatenate([new - 1, [len(stands) - 1]])] + 1
         fresh = ~divided[high]
         low, high = low[fresh], high[fresh]
         if not len(low):
@@ -211,35 +227,36 @@ def repeated_strings(texts: list[bytes], least: int) -> np.ndarray:
     return numbers
 
 
-def _settle(group: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
-    """Of runs with one core, as row, first start, skipped starts and text: which of their starts begin a repeated string."""
-    numbers = repeated_strings([g[3] for g in group], MIN_BYTES)
-    found, at = [], 0
-    for row, start, skip, text in group:
-        k = np.arange(max(len(text) - MIN_BYTES + 1, 0))
-        found.append(np.stack([numbers[at + k], k + skip, np.full(len(k), row), np.full(len(k), start)]))
-        at += len(text) + 1
-    found = np.concatenate(found, axis=1)
-    # Equal strings stand at the same place of their runs; one that a run shares with itself does not count.
-    _, back, times = np.unique(found[0] * RUN + found[1], return_inverse=True, return_counts=True)
-    found = found[1:, times[back] > 1]
-    return [(int(row), int(start), int(k)) for k, row, start in found.T]
+def _settle(runs: list[tuple[int, int, int, bytes]]) -> pd.DataFrame:
+    """Which starts of runs, given as row, first start, skipped starts and text, begin a string that repeats among them."""
+    row, first, skip, texts = zip(*runs, strict=True)
+    numbers = repeated_strings(texts, MIN_BYTES)
+    sizes = np.array([len(t) for t in texts])
+    n = np.maximum(sizes - MIN_BYTES + 1, 0)
+    run = np.repeat(np.arange(len(runs)), n)
+    k = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    string = numbers[np.repeat(np.cumsum(sizes + 1) - sizes - 1, n) + k]
+    k += np.array(skip)[run]
+    # Equal strings stand at the same place of their runs; one that overlapping runs share does not count.
+    _, back, times = np.unique(string * RUN + k, return_inverse=True, return_counts=True)
+    again = times[back] > 1
+    starts = np.bincount(run[again], 2.0 ** k[again], len(runs)).astype(np.int64)
+    return pd.DataFrame({"_row": row, "start": first, "starts": starts})[starts > 0]
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Settle the groups of runs in a task's rows, which are sorted by core."""
-    core, group, found = None, [], []
+    """Settle the groups of runs in a task's rows, which are sorted by core, many groups at a time."""
+    core, runs, held = None, [], 0
     for batch in batches:
         for key, *run in zip(batch["core"], batch["_row"], batch["start"], batch["skip"], batch["text"], strict=True):
-            if key != core and group:
-                found += _settle(group)
-                group = []
+            if key != core and held > PART_BYTES:
+                yield _settle(runs)
+                runs, held = [], 0
             core = key
-            group.append(run)
-        yield pd.DataFrame(found, columns=["_row", "start", "k"], dtype="int64")
-        found = []
-    if group:
-        yield pd.DataFrame(_settle(group), columns=["_row", "start", "k"], dtype="int64")
+            runs.append(run)
+            held += len(run[-1])
+    if runs:
+        yield _settle(runs)
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,7 +271,7 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_starts(rows: DataFrame) -> DataFrame:
-    """Where repeated strings start: ``_row``, ``start`` and ``k`` for the byte ``start + k``; a null ``k`` for a whole run.
+    """Where repeated strings start: runs of 32 bytes from ``start`` in ``_row``, with a bit in ``starts`` for each that does.
 
     ``rows`` has ``_row`` and ``text``.
     """
@@ -262,26 +279,26 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
     again = stored(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     near = for_tasks(anchors.select("task", "anchor").join(again, "anchor", "left_semi"), "task-anchors")
     runs = rows.mapInPandas(_find_runs(near), "_row bigint, start bigint, core bigint, whole bigint")
-    # The parts of a long text may each have found the run between them.
-    runs = stored(stored(runs, "found-runs").distinct(), "runs")
-    one = F.min(F.struct("_row", "start")).alias("one")
-    wholes = stored(runs.groupBy("core", "whole").agg(F.count("*").alias("n"), one), "wholes")
-    copies = runs.join(wholes.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
+    runs = stored(runs, "runs")
+    one = [F.min("_row").alias("_row"), F.min_by("start", "_row").alias("start")]
+    wholes = stored(runs.groupBy("whole").agg(F.count("*").alias("n"), F.min("core").alias("core"), *one), "wholes")
+    copies = runs.select("_row", "start", "whole").join(wholes.where("n > 1").select("whole"), "whole", "left_semi")
     cores = stored(wholes.groupBy("core").agg(F.count("*").alias("wholes")).where("wholes > 1"), "divided-cores")
     wanted = wholes.join(cores, "core").select(
-        task_of("one._row").alias("task"), "one._row", "one.start", "core", (F.col("wholes") > MAX_TEXTS).alias("many")
+        task_of("_row").alias("task"), "_row", "start", "core", (F.col("wholes") > MAX_TEXTS).alias("many")
     )
     schema = "_row bigint, start bigint, core bigint, many boolean, skip bigint, text binary"
     texts = stored(rows.mapInPandas(_fetch(for_tasks(wanted, "wanted-runs")), schema), "run-texts")
-    few = texts.where("not many").repartition("core").sortWithinPartitions("core").mapInPandas(_expand, "_row bigint, start bigint, k bigint")
+    few = texts.where("not many").repartition("core").sortWithinPartitions("core").mapInPandas(_expand, FOUND)
     strings = texts.where("many").mapInPandas(_strings, "_row bigint, start bigint, k bigint, string binary")
     strings = stored(strings, "strings")
     # Overlapping runs hold the same string of the same place more than once.
     place = F.struct("_row", (F.col("start") + F.col("k")).alias("at"))
     twice = strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     twice = stored(twice.select("string"), "repeated-strings")
-    many = strings.join(twice, "string", "left_semi").select("_row", "start", "k")
-    whole = copies.select("_row", "start", F.lit(None).cast("bigint").alias("k"))
+    many = strings.join(twice, "string", "left_semi").groupBy("_row", "start")
+    many = many.agg(F.bit_or(F.expr("shiftleft(1L, cast(k as int))")).alias("starts"))
+    whole = copies.select("_row", "start", F.lit((1 << RUN) - 1).alias("starts"))
     return whole.unionByName(few).unionByName(many)
 
 
@@ -305,17 +322,21 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         for batch in batches:
             if task is None and len(batch):
                 task = int(batch["_row"].iloc[0]) >> 33
-                table = task_rows(marked, task, ["_row", "start", "k"]).to_pandas().sort_values("_row", kind="stable")
-                whole = table["k"].isna().to_numpy()
-                first = np.where(whole, table["start"], table["start"] + table["k"].fillna(0)).astype(np.int64)
-                marks = table["_row"].to_numpy(), first, np.where(whole, first + RUN, first + 1)
+                table = task_rows(marked, task, ["_row", "start", "starts"]).to_pandas().sort_values("_row", kind="stable")
+                bits = table["starts"].to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4)
+                run, k = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
+                # One stretch for each row of neighbouring starts in a run.
+                low = np.concatenate([[True], (run[1:] != run[:-1]) | (k[1:] != k[:-1] + 1)])[: len(run)]
+                high = np.concatenate([low[1:], [True]])[: len(run)]
+                first = table["start"].to_numpy()[run] + k
+                marks = table["_row"].to_numpy()[run[low]], first[low], first[high] + MIN_BYTES
             found = []
             ends = np.searchsorted(marks[0], batch["_row"], "right") if len(batch) else []
             for begin, end, content in zip(np.searchsorted(marks[0], batch["_row"]), ends, batch["text"], strict=True):
                 data = np.frombuffer(content.encode("utf-8", "replace"), np.uint8)
                 change = np.zeros(len(data) + 1, np.int32)
                 low = np.maximum(marks[1][begin:end], 0)
-                high = np.minimum(marks[2][begin:end] - 1 + MIN_BYTES, len(data))
+                high = np.minimum(marks[2][begin:end], len(data))
                 np.add.at(change, low, 1)
                 np.add.at(change, high, -1)
                 gone = np.cumsum(change[:-1]) > 0
