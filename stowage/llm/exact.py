@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stowage.llm.tables import BLANKS, numbered, read, stored, text_of
+from stowage.llm.tables import BLANKS, numbered, only_rows, read, stored, text_of
 
 BLOCK_CHARS = 4096
 _hash = F.xxhash64
@@ -99,8 +99,7 @@ def exact_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", bl
 
 def without_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    kept = exact_duplicates(docs, id, text).where("kept").select("_row")
-    return numbered(docs).join(kept, "_row", "left_semi").drop("_row")
+    return only_rows(docs, exact_duplicates(docs, id, text).where("kept"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

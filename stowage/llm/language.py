@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.llm.tables import read, shipped, text_of
+from stowage.llm.tables import free_name, read, shipped, text_of
 
 BUCKETS = 1 << 15
 GRAMS = (1, 2, 3)
@@ -82,7 +82,8 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[s
                 total = totals.setdefault(name, np.zeros(BUCKETS, np.int64))
                 for _, group in parts(texts):
                     total += np.bincount(_grams(group)[0].ravel(), minlength=BUCKETS)
-        yield pd.DataFrame({"language": list(totals), "counts": list(totals.values())}, columns=["language", "counts"])
+        if totals:
+            yield pd.DataFrame({"language": list(totals), "counts": list(totals.values())})
 
     labelled = docs.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text")).dropna()
     counts = labelled.mapInPandas(count, COUNTS).select("language", F.posexplode("counts").alias("bucket", "n"))
@@ -154,8 +155,9 @@ def identify(docs: DataFrame, id: str = "doc_id", text: str = "text", language:
 def with_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The rows whose text has letters and one language likelier than ``min_score``, with all their columns."""
     model = train(docs.where(~held_out("doc_id")))
-    found = docs.withColumn("_found", predict(model, text_of("text"), docs.sparkSession))
-    return found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= min_score)).drop("_found")
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, predict(model, text_of("text"), docs.sparkSession))
+    return found.where((F.col(name)["lang_pred"] != UNKNOWN) & (F.col(name)["score"] >= min_score)).drop(name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

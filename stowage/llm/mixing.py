@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stowage.llm.tables import numbered, read, stored, text_of
+from stowage.llm.tables import free_name, numbered, read, stored, text_of
 
 BLOCK_BYTES = 1 << 18
 CYCLE_SLOTS = 1000
@@ -109,9 +109,10 @@ def schedule(
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All rows and columns of ``docs`` in the order of the mixture, also across the files it is written to."""
-    places = stored(schedule(docs, weights).select("_row", F.col("slot").alias("_slot"), F.col("start").alias("_start")), "places")
-    ordered = numbered(docs).join(places, "_row").repartitionByRange("_slot", "_start", "_row")
-    return ordered.sortWithinPartitions("_slot", "_start", "_row").drop("_slot", "_start", "_row")
+    row, slot, start = (free_name(docs, name) for name in ("_row", "_slot", "_start"))
+    places = schedule(docs, weights).select(F.col("_row").alias(row), F.col("slot").alias(slot), F.col("start").alias(start))
+    ordered = numbered(docs, row).join(stored(places, "places"), row).repartitionByRange(slot, start, row)
+    return ordered.sortWithinPartitions(slot, start, row).drop(slot, start, row)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.components import components
-from stowage.llm.tables import numbered, read, shipped, stored, text_of
+from stowage.llm.tables import numbered, only_rows, read, shipped, stored, text_of
 from stowage.llm.words import mix, shingles, words_of
 
 SHINGLE_WORDS = 5
@@ -200,8 +200,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class of near duplicates, with all its columns."""
-    kept = near_duplicates(docs).where("kept").select("_row")
-    return numbered(docs).join(kept, "_row", "left_semi").drop("_row")
+    return only_rows(docs, near_duplicates(docs).where("kept"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

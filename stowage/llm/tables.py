@@ -43,6 +43,20 @@ def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose numbers are in the column ``_row`` of ``kept``."""
+    row = free_name(docs, "_row")
+    return numbered(docs, row).join(kept.select(F.col("_row").alias(row)), row, "left_semi").drop(row)
+
+
 def text_of(column: str) -> Column:
     """The text of a column, a null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
