@@ -77,7 +77,7 @@ def oversize_parts(listing: DataFrame, root: str, limit: int = SIZE_LIMIT) -> Da
 
 def check_part_sizes(listing: DataFrame, root: str, limit: int = SIZE_LIMIT) -> None:
     """Refuse a load when any finished part reaches the size limit, naming the files."""
-    bad = oversize_parts(listing, root, limit).select("path").limit(20).collect()
+    bad = oversize_parts(listing, root, limit).select("path").orderBy("path").collect()
     if bad:
         raise ValueError(f"files of {limit} bytes or more: {', '.join(r.path for r in bad)}")
 

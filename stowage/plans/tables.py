@@ -22,26 +22,19 @@ RECENT_DEFAULTS = "recent_stream"
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table, spread over the session's cores when the scan alone would not be.
 
-    A table stored as a few unsplittable files (one row group each) scans in
-    as many tasks; the per-row conversion after it would then run on one
-    core.  Only in that case are the rows dealt round-robin over the
-    session's default parallelism, round-robin, which names no column, so
-    the scan still reads only the columns a job uses.  Small tables and
-    tables that scan in many splits are read as they are.
+    A table of a few splits scans in as many tasks, and the per-row conversion
+    after it would keep to them.  Only such a table, a few hundred megabytes at
+    most, is dealt out over the session's default parallelism, round-robin,
+    which names no column, so the scan still reads only the columns a job uses.
     """
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if name in DEFINITION_TABLES or Files(spark).stamp(path)[0] < SPREAD_MIN_BYTES:
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in DEFINITION_TABLES or df.rdd.getNumPartitions() > FEW_SPLITS:
         return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 DEFINITION_TABLES = ("target_columns", "target_tables", "load_defaults")
-# Below this size a table is cheaper to process in the tasks its scan gives.
-SPREAD_MIN_BYTES = 1 << 20
+FEW_SPLITS = 4
 
 
 _LOOKUPS: dict = {}

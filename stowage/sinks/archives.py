@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators.layout import PARTITION_ID
-from stowage.sinks.parts import load_path
+from stowage.sinks.parts import load_folder
 
 MAX_ENTRY_BYTES = 2_147_483_647
 RESULT = "archive_name string, partition_id string, entry_count bigint, row_count bigint"
@@ -77,7 +77,7 @@ def archive_parts(spark: SparkSession, root: str, load_id: str, dst: str) -> Dat
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", True)
-        .load(load_path(root, load_id))
+        .load(load_folder(spark, root, load_id))
         .select("path", "length")
         .withColumn(PARTITION_ID, F.regexp_extract("path", rf"/{PARTITION_ID}=([^/]+)/[^/]+$", 1))
     )

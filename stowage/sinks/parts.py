@@ -10,13 +10,18 @@ temporary folder and the job commit moves the files into place, then writes
 ``_SUCCESS``.  A load id is published at most once: a repeat of a complete
 load is skipped, so a retried job adds no duplicates, and distinct load ids
 never share files.  If the write fails, the folder this run created is
-removed and the error is raised again.  Attaching registers each partition
+removed and the error is raised again.  A folder without ``_SUCCESS``, left by
+a job that was killed, is neither attached nor touched: the load is written
+anew under ``<root>/retry-<n>/``.  Attaching registers each partition
 folder of a complete load with the live table; rows are never re-inserted.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,16 +42,21 @@ class LoadNotPublishedError(RuntimeError):
     """A load without its completion marker."""
 
 
-class IncompleteLoadError(RuntimeError):
-    """A load folder left by an earlier attempt that did not complete."""
-
-
 def load_path(root: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/{LOAD_ID}={load_id}"
 
 
+def load_folder(spark: SparkSession, root: str, load_id: str) -> str:
+    """The folder of a load's complete attempt or, before there is one, of its next."""
+    files = Files(spark)
+    for attempt in count():
+        path = load_path(f"{root.rstrip('/')}/retry-{attempt}" if attempt else root, load_id)
+        if files.exists(f"{path}/{COMPLETE_MARKER}") or not files.exists(path):
+            return path
+
+
 def is_complete(spark: SparkSession, root: str, load_id: str) -> bool:
-    return Files(spark).exists(f"{load_path(root, load_id)}/{COMPLETE_MARKER}")
+    return Files(spark).exists(f"{load_folder(spark, root, load_id)}/{COMPLETE_MARKER}")
 
 
 def publish(
@@ -62,18 +72,15 @@ def publish(
     """Write ``df`` as load ``load_id`` under ``root``, once.
 
     Returns False when the load is already complete (nothing is written and
-    its files stay unchanged), True after a successful write.  A folder of
-    an earlier attempt without a completion marker is refused rather than
-    overwritten.  On failure the folder created by this call is removed and
+    its files stay unchanged), True after a successful write.  What a killed
+    attempt left behind is passed over.  On failure the folder created by this call is removed and
     the original error is raised again; other loads are untouched.
     """
     spark = df.sparkSession
     files = Files(spark)
-    path = load_path(root, load_id)
+    path = load_folder(spark, root, load_id)
     if files.exists(f"{path}/{COMPLETE_MARKER}"):
         return False
-    if files.exists(path):
-        raise IncompleteLoadError(f"{path} exists without {COMPLETE_MARKER}; remove it or use another load id")
     writer = df.write.mode("errorifexists").option("compression", codec).option("maxRecordsPerFile", max_rows_per_file)
     if partitioned:
         writer = writer.partitionBy(PARTITION_ID)
@@ -94,30 +101,44 @@ def write_compressed(df: DataFrame, path: str, codec: str = DEFAULT_CODEC, mode:
     df.write.mode(mode).option("compression", codec).parquet(path)
 
 
-def publish_many(df: DataFrame, root: str, load_column: str = LOAD_ID, *, codec: str = DEFAULT_CODEC, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> list[str]:
+def publish_many(
+    df: DataFrame,
+    root: str,
+    load_column: str = LOAD_ID,
+    *,
+    order_by: tuple[str, ...] = (),
+    codec: str = DEFAULT_CODEC,
+    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+) -> list[str]:
     """Publish several loads, named by ``load_column``, in one write job.
 
-    Loads that are already complete are left out; the rest are written
-    together and each gets its completion marker only after the job commit.
-    Returns the load ids written now.  The list of load ids is small (one
+    Every file holds the rows of one load and partition, sorted by
+    ``order_by``.  Loads that are already complete are left out; the rest are
+    written together and each gets its completion marker only after the job
+    commit.  A load that a killed job left incomplete is written again on its
+    own.  Returns the load ids written now.  The list of load ids is small (one
     entry per load), so it is fetched to the driver.
     """
     spark = df.sparkSession
     files = Files(spark)
     ids = sorted(r[0] for r in df.select(load_column).distinct().collect())
-    done = [i for i in ids if files.exists(f"{load_path(root, i)}/{COMPLETE_MARKER}")]
-    stale = [i for i in ids if i not in done and files.exists(load_path(root, i))]
-    if stale:
-        raise IncompleteLoadError(f"incomplete loads under {root}: {stale}")
-    todo = [i for i in ids if i not in done]
+    done = [i for i in ids if is_complete(spark, root, i)]
+    again = [i for i in ids if i not in done and files.exists(load_path(root, i))]
+    todo = [i for i in ids if i not in done and i not in again]
+    rows = df.withColumnRenamed(load_column, LOAD_ID)
+    # The sort starts with the columns that split the files, so the writer has no need to sort again.
+    order = [F.col(LOAD_ID), F.col(PARTITION_ID), *[F.expr(k) for k in order_by]]
+    for i in again:
+        one = rows.where(F.col(LOAD_ID) == i).sortWithinPartitions(*order).drop(LOAD_ID)
+        publish(one, root, i, codec=codec, max_rows_per_file=max_rows_per_file)
     if not todo:
-        return []
-    rows = df.where(~F.col(load_column).isin(done)) if done else df
-    if load_column != LOAD_ID:
-        rows = rows.withColumnRenamed(load_column, LOAD_ID)
+        return again
+    if done or again:
+        rows = rows.where(~F.col(LOAD_ID).isin(done + again))
     try:
         (
-            rows.write.mode("append")
+            rows.sortWithinPartitions(*order)
+            .write.mode("append")
             .option("compression", codec)
             .option("maxRecordsPerFile", max_rows_per_file)
             .partitionBy(LOAD_ID, PARTITION_ID)
@@ -131,7 +152,7 @@ def publish_many(df: DataFrame, root: str, load_column: str = LOAD_ID, *, codec:
     for i in todo:
         files.mkdirs(load_path(root, i))
         files.touch(f"{load_path(root, i)}/{COMPLETE_MARKER}")
-    return todo
+    return sorted(todo + again)
 
 
 @dataclass
@@ -161,8 +182,8 @@ def build_parts(
     seen = Observation(f"build_{load_id}")
     laid_out = laid_out.observe(seen, F.count(F.lit(1)).alias("rows"))
     written = publish(laid_out, root, load_id, codec=codec, max_rows_per_file=max_rows_per_file)
-    count = seen.get.get("rows") if written else None
-    return BuildResult(path=load_path(root, load_id), written=written, rows_written=count)
+    n_rows = seen.get.get("rows") if written else None
+    return BuildResult(path=load_folder(spark=rows.sparkSession, root=root, load_id=load_id), written=written, rows_written=n_rows)
 
 
 def parts_schema(spec: TableSpec) -> T.StructType:
@@ -171,7 +192,7 @@ def parts_schema(spec: TableSpec) -> T.StructType:
 
 def read_load(spark: SparkSession, spec: TableSpec, root: str, load_id: str) -> DataFrame:
     """The rows of one published load, with ``partition_id`` (always read with the target's schema)."""
-    path = load_path(root, load_id)
+    path = load_folder(spark, root, load_id)
     return spark.read.schema(parts_schema(spec)).option("basePath", path).parquet(path)
 
 
@@ -243,7 +264,7 @@ def _sql_text(value: str) -> str:
 
 def load_partitions(spark: SparkSession, root: str, load_id: str) -> list[tuple[str, str]]:
     """(partition id, folder) of every partition folder of a load."""
-    path = load_path(root, load_id)
+    path = load_folder(spark, root, load_id)
     out = []
     for name, is_dir, _ in Files(spark).list(path):
         if is_dir and name.startswith(f"{PARTITION_ID}="):
@@ -315,26 +336,27 @@ def stage_like(spark: SparkSession, rows: DataFrame, spec: TableSpec, table: str
     return table
 
 
+def rows_of_parts(live: DataFrame, parts: list[tuple[str, str]]) -> DataFrame:
+    """The rows of exactly the given (load id, partition id) pairs of a live table, read from their folders alone."""
+    loads: dict[str, list[str]] = {}
+    for load_id, partition in parts:
+        loads.setdefault(partition, []).append(load_id)
+    chosen = [(F.col(PARTITION_ID) == p) & F.col(LOAD_ID).isin(ids) for p, ids in loads.items()]
+    return live.where(reduce(or_, chosen, F.lit(False)))
+
+
 def compact_parts(
-    spark: SparkSession,
-    rows: DataFrame,
-    spec: TableSpec,
-    root: str,
-    load_id: str,
-    *,
-    codec: str = DEFAULT_CODEC,
-    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
+    spark: SparkSession, rows: DataFrame, spec: TableSpec, root: str, load_id: str, *, codec: str = DEFAULT_CODEC
 ) -> BuildResult:
-    """Rewrite the parts of each partition, across loads, as one sorted run of files in a new load.
+    """Rewrite the parts of each partition, across loads, as one sorted file in a new load.
 
-    A global sort by (partition id, sort key) range-partitions the rows, so a
-    large partition is spread over several tasks whose files follow each
-    other in key order, and small partitions end up as one file each.  The
-    new load never overwrites attached files.
+    One file per partition means one task per partition; a task may write
+    several.  The new load never overwrites attached files.
     """
-    ordered = rows.select(*spec.column_names, PARTITION_ID).orderBy(F.col(PARTITION_ID), *[F.expr(k) for k in spec.order_by])
-    written = publish(ordered, root, load_id, codec=codec, max_rows_per_file=max_rows_per_file)
-    return BuildResult(path=load_path(root, load_id), written=written, rows_written=None)
+    rows = rows.select(*spec.column_names, PARTITION_ID).repartition(PARTITION_ID)
+    ordered = rows.sortWithinPartitions(PARTITION_ID, *[F.expr(k) for k in spec.order_by])
+    written = publish(ordered, root, load_id, codec=codec, max_rows_per_file=0)
+    return BuildResult(path=load_folder(spark, root, load_id), written=written, rows_written=None)
 
 
 def swap_in_compacted(spark: SparkSession, table: str, root: str, compacted_load_id: str, replaced: list[tuple[str, str]]) -> None:
@@ -360,7 +382,6 @@ def compact_fragmented(
     *,
     min_files: int = 2,
     codec: str = DEFAULT_CODEC,
-    max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
 ) -> DataFrame:
     """Compact only the partitions of a live table spread over ``min_files`` or more files.
 
@@ -384,10 +405,9 @@ def compact_fragmented(
         before[row[PARTITION_ID]] = before.get(row[PARTITION_ID], 0) + row["files"]
     chosen = sorted(p for p, n in before.items() if n >= min_files)
     if chosen:
-        rows = live.where(F.col(PARTITION_ID).isin(chosen))
-        compact_parts(spark, rows, spec, root, load_id, codec=codec, max_rows_per_file=max_rows_per_file)
         picked = set(chosen)
         replaced = [(r[LOAD_ID], r[PARTITION_ID]) for r in per_part if r[PARTITION_ID] in picked]
+        compact_parts(spark, rows_of_parts(live, replaced), spec, root, load_id, codec=codec)
         swap_in_compacted(spark, table, root, load_id, replaced)
     counts = T.StructType(
         [T.StructField(PARTITION_ID, T.StringType()), T.StructField("files_before", T.LongType()), T.StructField("compacted", T.BooleanType())]

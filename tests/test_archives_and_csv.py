@@ -12,6 +12,7 @@ from stowage.operators.conform import spec_from_schema
 from stowage.sinks.archives import archive_parts
 from stowage.sinks.csv import write_csv
 from stowage.sinks import parts as P
+from stowage.plans.archives import decoded_once
 from stowage.sources import archives as A
 from stowage.sources.csv import read_records, read_typed_csv
 
@@ -85,7 +86,7 @@ def archives(spark):
 
 def test_archives_are_classified_and_decoded(spark):
     unpacked = A.unpack_archives(archives(spark)).cache()
-    spec = A.archive_layout(spark, A.by_archive(unpacked), "t")
+    spec = A.archive_layouts(spark, A.by_archive(unpacked), "t")[0]
     report = {r.path.rsplit("/", 1)[-1]: (r.status, r.rows) for r in A.integrity_report(unpacked, spec).collect()}
     assert report == {
         "p1__202401_1_1_0.zip": ("ok", 2),
@@ -119,3 +120,28 @@ def test_parts_pack_into_archives_and_unpack_again(spark, scratch):
     staged = A.read_archive_files(spark, f"{scratch}/zips")
     entries = A.archive_entries(A.unpack_archives(staged))
     assert entries.count() == 2 and all(r.entry_name.endswith(".parquet") for r in entries.collect())
+
+
+def test_each_archive_is_decoded_by_its_own_layout(spark, scratch):
+    newer = "columns format version: 1\n2 columns:\n`day` Date\n`stops` Int32\n"
+    other = zip_bytes([("columns.txt", newer), ("count.txt", "1"), ("data.csv", "2024-02-02,7\n")])
+    mixed = archives(spark).union(spark.createDataFrame([("/s/t/p9__202402_1_1_0.zip", other)], "path string, content binary"))
+    unpacked = A.unpack_archives(mixed)
+    default = spec_from_schema("t", spark.createDataFrame([], "day date").schema)
+    rows = decoded_once(spark, unpacked, default, scratch).collect()
+    assert sorted((r.prefix, r.carrier, r.stops) for r in rows if r.prefix in ("p1", "p9")) == [("p1", "A9", None), ("p1", "B,\n8", None), ("p9", None, 7)]
+    assert spark.read.parquet(f"{scratch}/refused").count() == 7
+    damaged = A.unpack_archives(archives(spark).where("path like '%7_7_0.zip'"))
+    assert decoded_once(spark, damaged, default, f"{scratch}/none").count() == 0
+
+
+def test_damaged_archives_are_refused_by_path(spark):
+    # Deliberately corrupted: one byte of a deflated archive changed at a time.
+    good = io.BytesIO()
+    with zipfile.ZipFile(good, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("data.csv", "".join(f"{i},{i * i}\n" for i in range(40)))
+    good = good.getvalue()
+    rows = [(f"/s/t/p{i}__202401_1_1_0.zip", good[:i] + bytes([good[i] ^ 0x55]) + good[i + 1 :]) for i in range(len(good))]
+    found = A.unpack_archives(spark.createDataFrame(rows, "path string, content binary")).collect()
+    assert len(found) == len(rows)
+    assert sum(r.reason is not None for r in found) > len(rows) // 2

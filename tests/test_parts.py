@@ -2,8 +2,10 @@
 
 import datetime as dt
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.conform import spec_from_schema
@@ -79,8 +81,42 @@ def test_attach_refuses_a_load_without_its_marker(spark, scratch):
     with pytest.raises(P.LoadNotPublishedError):
         P.attach_load(spark, table, scratch, "m1")
     assert spark.table(table).count() == 0
-    with pytest.raises(P.IncompleteLoadError):
-        P.build_parts(rows(spark), spec, scratch, "m1")
+    # What looks like a killed attempt is passed over: the load is written again and attached once.
+    expected = rows(spark).count()
+    assert P.build_parts(rows(spark), spec, scratch, "m1").written
+    assert not P.build_parts(rows(spark), spec, scratch, "m1").written
+    P.attach_load(spark, table, scratch, "m1")
+    P.attach_load(spark, table, scratch, "m1")
+    assert spark.table(table).count() == expected
+
+
+def test_many_loads_are_sorted_and_survive_a_killed_job(spark, scratch):
+    spec = spec_for(spark)
+    both = reduce(DataFrame.unionByName, [lay_out(rows(spark), spec).withColumn(P.LOAD_ID, F.lit(i)) for i in ("a", "b")])
+    assert P.publish_many(both, scratch, order_by=spec.order_by) == ["a", "b"]
+    Files(spark).remove_file(f"{P.load_path(scratch, 'b')}/{P.COMPLETE_MARKER}")
+    assert P.publish_many(both, scratch, order_by=spec.order_by) == ["b"]
+    for load in ("a", "b"):
+        found = P.read_load(spark, spec, scratch, load)
+        assert found.count() == rows(spark).count()
+        assert all(r.sorted for r in files_sorted(found, spec.order_by).collect())
+
+
+def test_compaction_reads_only_listed_parts_and_is_done_once(spark, scratch):
+    spec = spec_for(spark)
+    db = new_database(spark, scratch)
+    table = P.create_live_table(spark, f"{db}.c", spec, f"{scratch}/live")
+    for load in ("a", "b"):
+        P.build_parts(rows(spark), spec, scratch, load)
+        P.attach_load(spark, table, scratch, load)
+    expected = spark.table(table).count()
+    listed = [("a", p) for p, _ in P.load_partitions(spark, scratch, "a")]
+    assert P.rows_of_parts(spark.table(table), listed).count() == rows(spark).count()
+    first = P.compact_fragmented(spark, table, spec, scratch, "c1").collect()
+    assert all(r.compacted and r.files_after == 1 for r in first)
+    again = P.compact_fragmented(spark, table, spec, scratch, "c2").collect()
+    assert not any(r.compacted for r in again)
+    assert spark.table(table).count() == expected
 
 
 def test_empty_input_gives_an_empty_load(spark, scratch):
