@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from stowage.operators import staging as S
 
 ROOT = "/staging/build/flights"
@@ -61,3 +63,10 @@ def test_volume_placement_is_stable(spark):
         part = path.rsplit("__", 1)[1][: -len(".zip")]
         index = int(hashlib.md5(part.encode()).hexdigest()[:8], 16) % 3
         assert volume == f"/v{index}/"
+
+
+def test_every_oversize_file_is_named(spark):
+    rows = [(f"{ROOT}/t1/p{i:02}__202401_{i}_{i}_0.zip", 2_147_483_647, T0) for i in range(21)]
+    with pytest.raises(ValueError) as refused:
+        S.check_part_sizes(spark.createDataFrame(rows, "path string, length bigint, modification_time timestamp_ntz"), ROOT)
+    assert all(path in str(refused.value) for path, _, _ in rows)
