@@ -22,8 +22,9 @@ in one codegen stage next to the scan and prunes unread columns.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark import SparkContext
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ from stowage.functions.convert import convert_value, strip_space, type_zero
 from stowage.spec import ColumnSpec, TableSpec
 
 BAD_COLUMNS = "bad_columns"
+RAW_VALUES = "_raw"
 
 
 class UnknownColumnError(ValueError):
@@ -148,6 +150,15 @@ def _cast_stages(types: dict, columns, spec: TableSpec, keep, raw: bool) -> list
     return stages
 
 
+def _cast_with_raw(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
+    """Converted values and ``bad_columns``, with the raw values of the rows that have any bad column."""
+    projected = project_by_name(df, spec, keep)
+    names = [c for c in projected.columns if c not in keep]
+    raw = projected.select("*", F.struct(*[F.col(f"`{c}`") for c in names]).alias(RAW_VALUES))
+    cast = _staged_cast(raw, spec, (*keep, RAW_VALUES))
+    return cast.withColumn(RAW_VALUES, F.when(F.size(BAD_COLUMNS) > 0, F.col(RAW_VALUES)))
+
+
 def cast_to_target(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
     """Convert every target column of the input; list the ones that do not convert.
 
@@ -263,15 +274,19 @@ def _omitted_stages(columns, spec: TableSpec, keep) -> list[list]:
 class Conformed:
     """The result of conforming: rows to load, and (lazily) the rows that do not convert."""
 
-    def __init__(self, source: DataFrame, spec: TableSpec, rows: DataFrame, keep=()):
-        self._source = source
-        self._spec = spec
-        self._keep = tuple(keep)
+    def __init__(self, rows: DataFrame, quarantine: Callable[[], DataFrame], stored: DataFrame | None = None):
         self.rows = rows
+        self._quarantine = quarantine
+        self._stored = stored
 
     @property
     def quarantine(self) -> DataFrame:
-        return quarantine_rows(self._source, self._spec, self._keep)
+        return self._quarantine()
+
+    def release(self) -> None:
+        """Give up the converted rows that ``conform_once`` holds on the executors' disks."""
+        if self._stored is not None:
+            self._stored.unpersist()
 
 
 def conform(
@@ -297,6 +312,25 @@ def conform(
         checked = keep_where(cast, F.size(BAD_COLUMNS) == 0, F.raise_error(message))
     else:
         checked = keep_where(cast, F.size(BAD_COLUMNS) == 0)
+    return Conformed(_complete(checked, spec, defaults, in_cols, keep), lambda: quarantine_rows(df, spec, keep))
+
+
+def conform_once(df: DataFrame, spec: TableSpec, defaults: dict[str, str] | None = None, keep=()) -> Conformed:
+    """Conform ``df`` for a job that uses both results: every row is read and converted once.
+
+    The converted rows are held on the executors' disks until ``release`` is
+    called; what a lost executor held is computed again.
+    """
+    cast = _cast_with_raw(df, spec, keep).persist(StorageLevel.DISK_ONLY)
+    in_cols = [c.name for c in input_columns(cast.drop(BAD_COLUMNS, RAW_VALUES), spec, keep)]
+    good = cast.where(F.size(BAD_COLUMNS) == 0).drop(RAW_VALUES)
+    bad = cast.where(F.size(BAD_COLUMNS) > 0).select(*[F.col(f"`{k}`") for k in keep], f"{RAW_VALUES}.*", BAD_COLUMNS)
+    return Conformed(_complete(good, spec, defaults, in_cols, keep), lambda: bad, cast)
+
+
+def _complete(cast: DataFrame, spec: TableSpec, defaults: dict[str, str] | None, in_cols: list[str], keep) -> DataFrame:
+    """Converted rows with their nulls filled and the omitted columns added."""
+
     def fill():
         dflt = converted_defaults(spec, defaults, in_cols)
         out = [F.col(f"`{k}`") for k in keep]
@@ -311,9 +345,8 @@ def conform(
         return out
 
     default_key = tuple(sorted((defaults or {}).items()))
-    typed = checked.select(*_memo(("fill", spec, tuple(in_cols), default_key, tuple(keep)), fill))
-    rows = fill_omitted_columns(typed, spec, keep)
-    return Conformed(df, spec, rows, keep)
+    typed = cast.select(*_memo(("fill", spec, tuple(in_cols), default_key, tuple(keep)), fill))
+    return fill_omitted_columns(typed, spec, keep)
 
 
 def quarantine_rows(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:

@@ -11,6 +11,8 @@ path once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +135,11 @@ def volume_index(part_name: Column, volumes: Column) -> Column:
     return F.pmod(number, F.size(volumes))
 
 
+def volume_number(part_name: str, volumes: int) -> int:
+    """The same choice as ``volume_index``, for one part name."""
+    return int(hashlib.md5(part_name.encode()).hexdigest()[:8], 16) % volumes
+
+
 def place_parts(listing: DataFrame, root: str, tables: DataFrame) -> DataFrame:
     """Assign every finished part of a known table to one of its volumes, the same way on every retry.
 

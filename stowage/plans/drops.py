@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.loading import FILE, FileLedger, load_rows
 from stowage.operators import conform as C
 from stowage.plans.conforming import ROW_ID
 from stowage.plans.loads import TargetLoad
 from stowage.plans.tables import MONTHLY, MONTHLY_DEFAULTS, defaults, read, target, target_inputs
-from stowage.session import Files
 
 
 def header_status(input_names, target_columns: DataFrame) -> DataFrame:
@@ -61,36 +61,40 @@ def load_typed_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.conform(inputs, spec, None, on_error="fail", keep=("leg_id",)).rows
 
 
-def load_new_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load drop files once each, keeping a ledger of what every file contributed.
+def load_new_lines(load: TargetLoad, ledger: FileLedger, legs: DataFrame, load_defaults: dict[str, str]) -> DataFrame:
+    """Load the lines of the drop files that the ledger does not have, each once, and return the ledger's entries.
 
-    Lines are identified by (source_file, line_no); a redelivered line is
-    loaded once.  Files already in the ledger are skipped.  The ledger is a
-    Parquet table appended per load, and the result is the ledger read back.
+    A file is known by ``source_file``, a line by that and ``line_no``.  Where
+    copies of a line differ, the greatest one counts, taken as a whole.
     """
+    spark = load.spark
+    values = target_inputs(legs.drop(*ROW_ID), load.spec).columns
+
+    def load_files(load_id: str, files: DataFrame) -> DataFrame:
+        new = legs.join(files.withColumnRenamed(FILE, "source_file"), "source_file", "left_semi")
+        line = F.max(F.struct(*values)).alias("_line")
+        lines = new.groupBy(*ROW_ID).agg(F.count(F.lit(1)).alias("_copies"), line).select(*ROW_ID, "_copies", "_line.*")
+        conformed = C.conform_once(lines, load.spec, load_defaults, keep=(*ROW_ID, "_copies"))
+        load_rows(spark, load.target, load_id, conformed.rows, conformed.quarantine)
+        good = conformed.rows.select("source_file", "_copies", F.lit(1).alias("_good"))
+        both = good.unionByName(conformed.quarantine.select("source_file", "_copies", F.lit(0).alias("_good")))
+        return both.groupBy("source_file").agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.sum("_good").cast("bigint").alias("loaded"),
+            F.sum(1 - F.col("_good")).cast("bigint").alias("quarantined"),
+            F.max("_copies").cast("bigint").alias("deliveries"),
+        )
+
+    ledger.load_new(legs.select(F.col("source_file").alias(FILE)), load_files)
+    return ledger.entries()
+
+
+def load_new_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load drop files once each, keeping a ledger of what every file contributed; the ledger is the result."""
     load = TargetLoad(spark, tables_dir, "load_new_drop_files")
-    ledger_path = f"{load.root}/ledger"
+    ledger = FileLedger(spark, f"{load.root}/ledger")
     legs = read(spark, tables_dir, "flight_legs")
-    lines = legs.groupBy(*ROW_ID).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.any_value(c).alias(c) for c in legs.columns if c not in ROW_ID]
-    )
-    if Files(spark).exists(ledger_path):
-        done = spark.read.parquet(ledger_path).select("source_file")
-        lines = lines.join(done, "source_file", "left_anti")
-    inputs = lines.select(*ROW_ID, "_copies", *target_inputs(lines, load.spec).columns)
-    cast = C.cast_to_target(inputs, load.spec, keep=(*ROW_ID, "_copies"))
-    ledger = cast.groupBy("source_file").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(F.size(C.BAD_COLUMNS) == 0).cast("bigint").alias("loaded"),
-        F.count_if(F.size(C.BAD_COLUMNS) > 0).cast("bigint").alias("quarantined"),
-        F.max("_copies").cast("bigint").alias("deliveries"),
-    )
-    conformed = C.conform(inputs, load.spec, defaults(spark, tables_dir, MONTHLY_DEFAULTS), keep=(*ROW_ID, "_copies"))
-    load_id = "files-1"
-    load.build(load_id, conformed.rows.drop(*ROW_ID, "_copies"))
-    load.attach(load_id)
-    ledger.write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(ledger_path)
+    return load_new_lines(load, ledger, legs, defaults(spark, tables_dir, MONTHLY_DEFAULTS)).drop("load_id")
 
 
-__all__ = ["header_check", "header_status", "load_new_drop_files", "load_typed_legs"]
+__all__ = ["header_check", "header_status", "load_new_drop_files", "load_new_lines", "load_typed_legs"]

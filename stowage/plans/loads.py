@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stowage.loading import LiveTarget
 from stowage.operators.layout import PARTITION_ID
 from stowage.plans.conforming import conformed_legs
 from stowage.plans.tables import MONTHLY, target
@@ -30,6 +31,8 @@ class TargetLoad:
         self.table = f"{self.database}.{table}"
         P.create_live_table(spark, self.table, self.spec, f"{self.root}/live/{table}")
 
+        self.target = LiveTarget(self.spec, self.table, self.staging, f"{self.root}/quarantine")
+
     def rows(self) -> DataFrame:
         return conformed_legs(self.spark, self.tables_dir)
 

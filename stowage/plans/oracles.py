@@ -498,3 +498,50 @@ COMPACTED_FACTS = """
     SELECT strftime(flight_date, '%Y%m') AS partition_id, count(*)::BIGINT AS row_count, 1::BIGINT AS file_count, true AS sorted
     FROM flight_facts GROUP BY 1
 """
+
+
+def _one_target(name: str, columns: list[str], merged: str, partitions: str) -> str:
+    """The report on one target that has no checks: its convertible rows, and how many remain once merged."""
+    listed = ", ".join(f"'{c}'" for c in columns)
+    return f"""
+    SELECT '{name}' AS table_name, 'loaded' AS status, count(*) FILTER (WHERE NOT good)::BIGINT AS quarantined_rows,
+           count(*) FILTER (WHERE good)::BIGINT AS loaded_rows,
+           coalesce(sum(arr_delay) FILTER (WHERE good), 0)::BIGINT AS arr_delay_total,
+           {merged}::BIGINT AS merged_rows, {partitions}::BIGINT AS partitions
+    FROM (SELECT *, list_filter(bad_columns, lambda x: x IN ({listed})) = [] AS good FROM filled)
+    """
+
+
+# What a load of the raw legs into every target reports.
+LOAD_EVERY_TARGET = f"""
+    WITH cast_legs AS ({CAST_LEGS}),
+    filled AS (
+        SELECT bad_columns, coalesce(flight_date, DATE '1970-01-01') AS flight_date, coalesce(carrier, '') AS carrier,
+               coalesce(flight_number, 0) AS flight_number, coalesce(origin, '') AS origin, arr_delay,
+               coalesce(dep_delay, 0) AS dep_delay, reported_at
+        FROM cast_legs
+    ),
+    recent AS (
+        SELECT *, list_filter(bad_columns, lambda x: x IN
+                   ('carrier', 'flight_number', 'flight_date', 'dep_delay', 'arr_delay', 'reported_at')) = [] AS good,
+               dep_delay NOT BETWEEN -120 AND 1800 OR coalesce(arr_delay NOT BETWEEN -120 AND 1800, false) AS broken,
+               reported_at + INTERVAL 30 DAYS > TIMESTAMP '2024-06-30 00:00:00' AS lasting
+        FROM filled
+    ),
+    refusal AS (SELECT coalesce(bool_or(good AND broken), false) AS refused FROM recent)
+    {_one_target("legs_by_month", CONFORMED_COLUMNS, "count(*) FILTER (WHERE good)",
+                 "count(DISTINCT strftime(flight_date, '%Y%m')) FILTER (WHERE good)")}
+    UNION ALL {_one_target("legs_latest", CONFORMED_COLUMNS,
+                           "count(DISTINCT (flight_date, carrier, flight_number, origin)) FILTER (WHERE good)",
+                           "count(DISTINCT strftime(flight_date, '%Y%m')) FILTER (WHERE good)")}
+    UNION ALL {_one_target("legs_daily_totals", ["flight_date", "carrier", "origin", "arr_delay", "cancelled"],
+                           "count(DISTINCT (flight_date, carrier, origin)) FILTER (WHERE good)",
+                           "count(DISTINCT strftime(flight_date, '%Y%m')) FILTER (WHERE good)")}
+    UNION ALL
+    SELECT 'legs_recent', if(any_value(refused), 'refused', 'loaded'), count(*) FILTER (WHERE NOT good)::BIGINT,
+           if(any_value(refused), 0, count(*) FILTER (WHERE good))::BIGINT,
+           if(any_value(refused), 0, coalesce(sum(arr_delay) FILTER (WHERE good), 0))::BIGINT,
+           if(any_value(refused), 0, count(*) FILTER (WHERE good AND lasting))::BIGINT,
+           if(any_value(refused) OR count(*) FILTER (WHERE good AND lasting) = 0, 0, 1)::BIGINT
+    FROM recent, refusal
+"""

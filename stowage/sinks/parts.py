@@ -21,14 +21,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from operator import or_
+from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.operators.layout import PARTITION_ID, lay_out
+from stowage.operators.layout import PARTITION_ID, lay_out, merge_replacing
+from stowage.operators.staging import SIZE_LIMIT, volume_number
 from stowage.session import Files
 from stowage.spec import TableSpec
 
@@ -55,6 +56,17 @@ def load_folder(spark: SparkSession, root: str, load_id: str) -> str:
             return path
 
 
+def complete_loads(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of every complete load under ``root``, by load id."""
+    files = Files(spark)
+    found = {}
+    for base in [root, *[f"{root}/{name}" for name, is_dir, _ in files.list(root) if is_dir and name.startswith("retry-")]]:
+        for name, is_dir, _ in files.list(base):
+            if is_dir and name.startswith(f"{LOAD_ID}=") and files.exists(f"{base}/{name}/{COMPLETE_MARKER}"):
+                found[name[len(LOAD_ID) + 1 :]] = f"{base}/{name}"
+    return found
+
+
 def is_complete(spark: SparkSession, root: str, load_id: str) -> bool:
     return Files(spark).exists(f"{load_folder(spark, root, load_id)}/{COMPLETE_MARKER}")
 
@@ -230,13 +242,27 @@ def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def audit_load(spark: SparkSession, audit_path: str, spec: TableSpec, root: str, load_id: str) -> None:
-    """Record a published load in the audit table: rows per partition and whether it is complete."""
-    complete = is_complete(spark, root, load_id)
-    rows = read_load(spark, spec, root, load_id).groupBy(PARTITION_ID).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    entry = rows.select(
-        F.lit(load_id).alias(LOAD_ID), PARTITION_ID, "rows", F.lit(complete).alias("complete"), F.current_timestamp().alias("recorded_at")
-    )
+def refuse_oversize_files(spark: SparkSession, path: str, limit: int = SIZE_LIMIT) -> None:
+    """Fail when a file of a load reaches the size limit, naming every such file."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    bad = [r.path for r in listed.where(F.col("length") >= limit).orderBy("path").collect()]
+    if bad:
+        raise ValueError(f"files of {limit} bytes or more: {', '.join(bad)}")
+
+
+def audit_loads(spark: SparkSession, audit_path: str, spec: TableSpec, root: str, load_ids) -> None:
+    """Record complete loads in the audit table, all in one job: rows per load and partition."""
+    folders = complete_loads(spark, root)
+    paths = [folders[i] for i in load_ids]
+    if not paths:
+        return
+    rows = spark.read.schema(parts_schema(spec)).option("recursiveFileLookup", True).parquet(*paths)
+    path = F.col("_metadata.file_path")
+    entry = rows.groupBy(
+        F.regexp_extract(path, rf"/{LOAD_ID}=([^/]+)/", 1).alias(LOAD_ID),
+        F.regexp_extract(path, rf"/{PARTITION_ID}=([^/]+)/", 1).alias(PARTITION_ID),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    entry = entry.select(LOAD_ID, PARTITION_ID, "rows", F.lit(True).alias("complete"), F.current_timestamp().alias("recorded_at"))
     entry.write.mode("append").parquet(audit_path)
 
 
@@ -373,6 +399,127 @@ def swap_in_compacted(spark: SparkSession, table: str, root: str, compacted_load
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
 
 
+def replace_partitions(spark: SparkSession, table: str, root: str, load_id: str, replaced: list[tuple[str, str]]) -> None:
+    """Put the partitions of a complete load in the place of the (load id, partition id) pairs it replaces.
+
+    A partition's old and new rows are never live together.  Where one pair
+    holds the old rows, the catalog moves it to the new files in one step; of
+    several, all but the first are detached before that step.  A partition
+    without old rows is attached.  Called again with the same arguments, for
+    example after a crash between two steps, it ends in the same state.  The
+    old files stay where they are.
+    """
+    if not is_complete(spark, root, load_id):
+        raise LoadNotPublishedError(f"load {load_id} under {root} is not complete, nothing is replaced")
+    old: dict[str, list[str]] = {}
+    for i, p in sorted(replaced):
+        old.setdefault(p, []).append(i)
+    for partition, folder in load_partitions(spark, root, load_id):
+        key = f"`{PARTITION_ID}` = {_sql_text(partition)}"
+        first, *others = old.get(partition, [load_id])
+        if others:
+            clauses = ", ".join(f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, {key})" for i in others)
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
+        place = f"PARTITION (`{LOAD_ID}` = {_sql_text(first)}, {key})"
+        if partition in old:
+            spark.sql(f"ALTER TABLE {table} {place} SET LOCATION {_sql_text(folder)}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {place} LOCATION {_sql_text(folder)}")
+
+
+def replace_corrected(
+    spark: SparkSession, table: str, spec: TableSpec, root: str, load_id: str, corrections: DataFrame, key, version: str, tie_break=()
+) -> list[str]:
+    """Rebuild the partitions that ``corrections`` touch and put them in the place of the old ones.
+
+    A rebuilt partition keeps, of its live rows and its corrections, the
+    latest row of each ``key``: the greatest ``version``, then ``tie_break``.
+    ``corrections`` has the target's columns and ``partition_id``.  Until a
+    partition is rebuilt its old rows stay live, and other partitions keep their files.
+    Returns the ids of the partitions replaced.
+    """
+    touched = {r[0] for r in corrections.select(PARTITION_ID).distinct().collect()}
+    replaced = [(i, p) for i, p in live_parts(spark, table) if p in touched]
+    columns = [*spec.column_names, PARTITION_ID]
+    rows = rows_of_parts(spark.table(table), replaced).select(*columns).unionByName(corrections.select(*columns))
+    latest = merge_replacing(rows, [PARTITION_ID, *key], version, tie_break)
+    publish(lay_out(latest.select(*columns), spec), root, load_id)
+    replace_partitions(spark, table, root, load_id, replaced)
+    return sorted(touched)
+
+
+def live_parts(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """(load id, partition id) of every part attached to a live table, as the catalog lists them."""
+    listed = [dict(item.split("=", 1) for item in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    return sorted((unquote(v[LOAD_ID]), unquote(v[PARTITION_ID])) for v in listed)
+
+
+def remove_copies(spark: SparkSession, table: str, spec: TableSpec, root: str, load_id: str, row_id: str) -> DataFrame:
+    """Leave one of all live rows that agree in every column but ``row_id`` and the load: the one with the smallest id.
+
+    ``row_id`` is unique and not null.  Nulls are equal to each other, and text and arrays compare exactly.  Copies
+    are reduced to one row a group before the shuffle, and only groups of two
+    or more are joined with the table again.  Partitions without copies are
+    not rewritten.  Returns the removed rows: their id, load and partition and
+    the id of the copy that stays, stored beside the loads.
+    """
+    values = [c for c in spec.column_names if c != row_id]
+    parts = live_parts(spark, table)
+    live = rows_of_parts(spark.table(table), parts)
+    groups = (
+        live.groupBy(PARTITION_ID, *values)
+        .agg(F.min(row_id).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+        .where("_copies > 1")
+        .select("_kept", *[F.col(f"`{c}`").alias(f"_{n}") for n, c in enumerate([PARTITION_ID, *values])])
+    )
+    same = reduce(and_, [F.col(f"`{c}`").eqNullSafe(F.col(f"_{n}")) for n, c in enumerate([PARTITION_ID, *values])])
+    removed = live.join(groups, same).where(F.col(row_id) != F.col("_kept"))
+    publish(
+        removed.select(row_id, LOAD_ID, PARTITION_ID, F.col("_kept").alias(f"kept_{row_id}")),
+        f"{root}/removed", load_id, partitioned=False,
+    )
+    removed = spark.read.parquet(load_folder(spark, f"{root}/removed", load_id))
+    touched = {r[0] for r in removed.select(PARTITION_ID).distinct().collect()}
+    replaced = [(i, p) for i, p in parts if p in touched]
+    if replaced:
+        rest = rows_of_parts(live, replaced).join(removed.select(row_id), row_id, "left_anti")
+        publish(lay_out(rest.select(*spec.column_names, PARTITION_ID), spec), root, load_id)
+        replace_partitions(spark, table, root, load_id, replaced)
+    return removed
+
+
+def attach_on_volumes(spark: SparkSession, table: str, root: str, load_ids, volumes: list[str]) -> list[tuple[str, str, int]]:
+    """Move every part of complete loads to its volume and attach it from there.
+
+    ``volumes`` are folders of the file system that holds ``root``.  A part
+    moves by renaming its folder, so a volume never holds half a part, and
+    its volume follows from its name, so a repeated call finds it where the
+    first one put it.  Returns load id, partition id and the volume's number
+    for every part.
+    """
+    files = Files(spark)
+    placed = []
+    for load_id in load_ids:
+        if not is_complete(spark, root, load_id):
+            raise LoadNotPublishedError(f"load {load_id} under {root} is not complete, not attached")
+        for partition, folder in load_partitions(spark, root, load_id):
+            volume = volumes[volume_number(f"{load_id}__{partition}", len(volumes))]
+            files.mkdirs(load_path(volume, load_id))
+            if not files.rename(folder, f"{load_path(volume, load_id)}/{folder.rsplit('/', 1)[1]}"):
+                raise OSError(f"{folder} cannot be moved to {volume}")
+        for n, volume in enumerate(volumes):
+            for name, is_dir, _ in files.list(load_path(volume, load_id)):
+                if is_dir and name.startswith(f"{PARTITION_ID}="):
+                    placed.append((load_id, unquote(name[len(PARTITION_ID) + 1 :]), n, f"{load_path(volume, load_id)}/{name}"))
+    if placed:
+        clauses = " ".join(
+            f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, `{PARTITION_ID}` = {_sql_text(p)}) LOCATION {_sql_text(loc)}"
+            for i, p, _, loc in placed
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
+    return [(i, p, n) for i, p, n, _ in placed]
+
+
 def compact_fragmented(
     spark: SparkSession,
     table: str,

@@ -36,6 +36,47 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, view: str | No
     return df
 
 
+def read_headers(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """The header of every CSV file whose path is in ``file``: ``file`` and ``header``, its names in order.
+
+    Only the first bytes of a file are read, by the task that holds its path.
+    """
+
+    def first_records(batches):
+        import csv
+        import io
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            headers = []
+            for path in batch["file"]:
+                if "://" in path:
+                    fs, name = pafs.FileSystem.from_uri(path)
+                else:
+                    fs, name = pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+                with fs.open_input_stream(name, compression="gzip" if name.endswith(".gz") else None) as f:
+                    headers.append(next(csv.reader(io.TextIOWrapper(f, "utf-8", newline="")), []))
+            yield pd.DataFrame({"file": batch["file"], "header": headers})
+
+    spread = files.repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInPandas(first_records, "file string, header array<string>")
+
+
+def read_with_header(spark: SparkSession, paths: list[str], header) -> DataFrame:
+    """Scan CSV files that all have the given header; every field is text, an empty one null."""
+    return (
+        spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in header]))
+        .option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(paths)
+    )
+
+
 def check_header(df: DataFrame, spec: TableSpec, ignore=()) -> None:
     """Refuse a drop whose header names a column the target lacks (or spells it in another case)."""
     check_names([c for c in df.columns if c not in set(ignore)], spec)

@@ -41,7 +41,7 @@ class BatchLoad:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load_id = self.load_id(batch_id)
-        conformed = C.conform(batch, self.spec, self.defaults, keep=self.keep)
+        conformed = C.conform_once(batch, self.spec, self.defaults, keep=self.keep)
         if self.quarantine_root:
             P.publish(conformed.quarantine, self.quarantine_root, load_id, partitioned=False)
         rows = conformed.rows
@@ -50,6 +50,7 @@ class BatchLoad:
         if self.expire_as_of:
             rows = C.expire_rows(rows, self.spec.ttl, self.expire_as_of)
         P.build_parts(rows, self.spec, self.staging, load_id)
+        conformed.release()
         P.attach_load(spark, self.table, self.staging, load_id)
 
 
@@ -96,11 +97,4 @@ def stream_load(
 
 def complete_batches(spark, root: str) -> list[str]:
     """Folders of the batches published under ``root`` (each with its completion marker)."""
-    from stowage.session import Files
-
-    files = Files(spark)
-    out = []
-    for name, is_dir, _ in files.list(root):
-        if is_dir and name.startswith(f"{P.LOAD_ID}=") and files.exists(f"{root}/{name}/{P.COMPLETE_MARKER}"):
-            out.append(f"{root}/{name}")
-    return sorted(out)
+    return sorted(P.complete_loads(spark, root).values())
