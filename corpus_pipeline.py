@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stowage.llm import byte_bpe, exact, language, mixing, near
-from stowage.llm.tables import read, stored
+from stowage.llm.tables import place_in_files, read, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text they decode to."""
+    """Token ids of every document, with digests of the ids and of the text they decode to.
+
+    The stored documents are in the order of the mixture, which a later reading
+    does not keep: sorting by ``position`` restores it.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.round_trip(docs, ranks, with_ids=True)
+    return byte_bpe.round_trip(docs, ranks, with_ids=True, beside=[place_in_files().alias("position")])
 
 
 STAGES = [

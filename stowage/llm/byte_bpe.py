@@ -13,14 +13,14 @@ import base64
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.llm.tables import read, shipped, text_of
@@ -201,7 +201,9 @@ def decode_texts(docs: DataFrame, ranks: str, ids: str = "ids", data: str = "dec
     return docs.withColumn(data, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
 
-def round_trip(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+def round_trip(
+    docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text", with_ids: bool = False, beside: Sequence[Column] = ()
+) -> DataFrame:
     """Encode every text, decode its ids again and return digests of both.
 
     Per row of ``docs``: the id, ``n_tokens``, ``ids_sha256`` (of the ids in
@@ -209,7 +211,7 @@ def round_trip(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "tex
     equal to the digest of the text itself).  A text passes through in parts, so
     ids and bytes of a very long one are never held whole.  A null text counts
     as empty; null and repeated ids are returned as they are.  ``with_ids`` adds
-    the ids themselves as the array ``ids``.
+    the ids themselves as the array ``ids``, and ``beside`` further columns of ``docs``.
     """
     shared = _broadcast(docs.sparkSession, ranks)
 
@@ -231,8 +233,8 @@ def round_trip(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "tex
         found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "ids"])
         return found if with_ids else found.drop(columns="ids")
 
-    found = docs.select(F.col(id).alias("_id"), digests(text_of(text)).alias("_found"))
-    return found.select(F.col("_id").alias(id), "_found.*")
+    found = docs.select(F.col(id).alias("_id"), digests(text_of(text)).alias("_found"), *beside)
+    return found.select(F.col("_id").alias(id), "_found.*", *found.columns[2:])
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,17 @@ def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def place_in_files() -> Column:
+    """Where a row stands in the stored files it is read from: sorting by this gives the order in which they were written.
+
+    Spark reads large files first, whatever their names.  The names tell the
+    writing task and, if it wrote several, the number of the file.
+    """
+    name = F.col("_metadata.file_name")
+    part, file = (F.regexp_extract(name, pattern, 1).try_cast("bigint") for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+    return F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from stowage.llm import byte_bpe, exact, language, mixing, near, perplexity, quality_rules, repeats, token_counts, warc
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, _row string, hash string, start int, slot int"
@@ -183,6 +184,16 @@ def test_mixing_keeps_to_its_shares(spark, docs):
     assert whole.columns == docs.columns and whole.exceptAll(docs).isEmpty() and docs.exceptAll(whole).isEmpty()
 
 
+def test_tokens_can_be_put_in_mixture_order(spark, scratch):
+    """Later files are larger here, and larger files are read first."""
+    docs = spark.range(600).selectExpr("id as doc_id", "repeat(sha2(string(id), 256), int(id / 100) * 20 + 1) as text")
+    docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 40).parquet(f"{scratch}/mixed")
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).write.parquet(f"{scratch}/tokens")
+    tokens = spark.read.parquet(f"{scratch}/tokens")
+    assert [r.doc_id for r in tokens.select("doc_id").collect()] != list(range(600))
+    assert [r.doc_id for r in tokens.orderBy("position").select("doc_id").collect()] == list(range(600))
+
+
 def test_warc_round_trip(spark, scratch):
     long = "é<p>" * 50_000
     pages = [(3, "http://a", long), (2, "http://b c", long), (1, "http://c", "short"), (4, None, "short"), (5, "u", None), (None, "u", long)]
