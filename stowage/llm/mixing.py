@@ -1,15 +1,21 @@
-"""Mixing sources to target weights by proportionate fair scheduling.
-
-Each source is cut into blocks of equal text size.  In a cycle of slots, the
-k-th block of a source with share a of the cycle's Q slots may start at slot
-floor((k - 1) Q / a) and must be placed before slot ceil(k Q / a).  Giving each
-slot to the waiting block with the earliest deadline meets all deadlines, so at
-any point every source is less than one block away from its share.  The cycle
-depends on the weights alone and repeats over any amount of text.
+"""Mixing sources to target weights, each block's slot computed on its own.
+
+Each source is cut into blocks of equal text size.  The sources are the leaves
+of a binary tree that joins the two lightest nodes first.  Of the first m blocks
+of a node, its first child gets m times its part of the node's weight, rounded,
+and the other child the rest.  So the place of a block among those of its source
+gives its place among those of the next node up, and at the root its slot.
+
+A node is at most half a block off its part of what its parent has.  Weights grow
+towards the root at least like Fibonacci numbers, so a source's roundings add up to
+less than two blocks, however long the mixture and however many the sources.
 """
 
 from __future__ import annotations
 
+import math
+from heapq import heapify, heappop, heappush
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -17,54 +23,53 @@ from pyspark.sql import functions as F
 from stowage.llm.tables import free_name, numbered, read, stored, text_of
 
 BLOCK_BYTES = 1 << 18
-CYCLE_SLOTS = 1000
+# Weights are whole parts of this: fine enough for a hundred million slots, and products of two fit into 64 bits.
+WHOLE = 1 << 30
+PATHS = "source string, path array<struct<own bigint, all bigint, first int>>"
+# From a block's place in its source, node by node, to its slot; whole numbers only.
+SLOT = """aggregate(path, {block}, (k, p) -> (2 * k + 1) div (2 * p.own) * p.all
+    + ((2 * k + 1) % (2 * p.own) * p.all - p.first) div (2 * p.own))"""
 
 
-def shares(sources: DataFrame, weights: dict[str, float] | None = None, slots: int = CYCLE_SLOTS) -> DataFrame:
-    """``sources`` (``source``, ``bytes``) with each one's ``share``: its whole number of slots in a cycle.
+def whole_weights(sizes: dict[str, int], weights: dict[str, float] | None = None) -> dict[str, int]:
+    """The target weight of each source in ``sizes`` (its bytes), in parts of ``WHOLE``.
 
     Without ``weights``, a source weighs the square root of its size, which
     lifts small sources.  A source that ``weights`` does not name, or with a
-    weight of nought, still gets one slot: mixing leaves nothing out.
+    weight of nought, gets the least weight there is and so comes after the
+    others: mixing leaves nothing out.
     """
-    if weights is None:
-        weight = F.sqrt(F.greatest("bytes", F.lit(1)))
-    else:
-        named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
-        weight = F.coalesce(F.try_element_at(named, F.col("source")).cast("double"), F.lit(0.0))
-    total = F.greatest(F.sum("weight").over(W.partitionBy()), F.lit(1e-300))
-    return sources.withColumn("weight", weight).withColumn("share", F.greatest(F.lit(1), F.round(slots * F.col("weight") / total).cast("int"))).drop("weight")
+    found = {s: math.sqrt(max(n, 1)) if weights is None else float(weights.get(s) or 0) for s, n in sizes.items()}
+    total = sum(found.values()) or 1.0
+    return {s: max(1, round(WHOLE * w / total)) for s, w in found.items()}
+
+
+def paths(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
+    """For each source its ``path`` through the tree: the weights of a node and of its parent, and if it is the first child."""
+    nodes = [(weight, i) for i, (_, weight) in enumerate(sorted(weights.items()))]
+    above: dict[int, tuple[int, int, int, int]] = {}
+    heapify(nodes)
+    for parent in range(len(nodes), 2 * len(nodes) - 1):
+        pair = heappop(nodes), heappop(nodes)
+        total = pair[0][0] + pair[1][0]
+        for first, (weight, node) in zip((1, 0), pair, strict=True):
+            above[node] = (parent, weight, total, first)
+        heappush(nodes, (total, parent))
+    rows = []
+    for node, source in enumerate(sorted(weights)):
+        path = []
+        while node in above:
+            node, *step = above[node]
+            path.append(tuple(step))
+        rows.append((source, path))
+    return spark.createDataFrame(rows, PATHS)
 
 
 def cycle(shared: DataFrame) -> DataFrame:
-    """One cycle's slots by earliest deadline first: ``source``, ``k`` (its k-th block, from 0), ``slot``, ``share``, ``slots``."""
-    one = shared.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("s"))
-    one = one.select("s", F.aggregate("s", F.lit(0), lambda n, s: n + s["share"]).alias("slots"))
-
-    def place(state, slot):
-        """Give ``slot`` to the source whose next block is released and due first."""
-        due = F.transform(
-            state["placed"],
-            lambda k, i: F.when(
-                (k < F.get("s", i)["share"]) & (F.floor(k * F.col("slots") / F.get("s", i)["share"]) <= slot),
-                F.struct(F.ceil((k + 1) * F.col("slots") / F.get("s", i)["share"]).alias("deadline"), i.alias("i")),
-            ),
-        )
-        # An array of one element binds the choice to a name, so that it is made once.
-        chosen = F.transform(
-            F.array(F.array_min(due)["i"]),
-            lambda c: F.struct(
-                F.transform(state["placed"], lambda k, i: F.when(i == c, k + 1).otherwise(k)).alias("placed"),
-                F.concat(state["order"], F.array(c)).alias("order"),
-            ),
-        )
-        return chosen[0]
-
-    start = F.struct(F.transform("s", lambda _: F.lit(0)).alias("placed"), F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), F.col("slots") - 1), start, place, lambda state: state["order"])
-    placed = one.where("slots > 0").select("s", "slots", F.posexplode(order).alias("slot", "i"))
-    placed = placed.select(F.get("s", F.col("i"))["source"].alias("source"), F.get("s", F.col("i"))["share"].alias("share"), "slot", "slots")
-    return placed.withColumn("k", F.row_number().over(W.partitionBy("source").orderBy("slot")) - 1)
+    """The slots after which sources with whole-number shares (``source``, ``share``) start again: ``source``, ``k`` (its k-th block, from 0), ``slot``."""
+    found = paths(shared.sparkSession, {r["source"]: r["share"] for r in shared.collect()}).join(shared, "source")
+    found = found.select("source", "path", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("share").cast("bigint") - 1)).alias("k"))
+    return found.select("source", "k", F.expr(SLOT.format(block="k")).alias("slot"))
 
 
 def schedule(
@@ -80,7 +85,7 @@ def schedule(
     Per row of ``docs``: the id, the source, ``n_bytes``, its ``block`` within
     the source, the ``slot`` of that block in the mixture, and ``start``, where
     in its source the document starts.  Reading by ``slot`` and ``start`` keeps
-    every source within one block of its share until the first runs out; the
+    every source within two blocks of its weight until the first runs out; the
     slots of a source without blocks stay empty, and the others keep their
     proportions.  Documents of a source are in a fixed random order.  All rows
     are placed; a null source is the source with the empty name, a null text has
@@ -89,7 +94,8 @@ def schedule(
     rows = numbered(docs.select(F.col(id).alias("_id"), text_of(source).alias("source"), F.octet_length(text_of(text)).cast("bigint").alias("n_bytes")))
     rows = rows.withColumn("_order", F.xxhash64("_id", "_row"))
     sources = stored(rows.groupBy("source").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n")), "sources")
-    slots = stored(cycle(shares(sources, weights)), "cycle")
+    sizes = {r["source"]: r["bytes"] for r in sources.collect()}
+    routes = stored(paths(docs.sparkSession, whole_weights(sizes, weights)), "paths")
     # Sizes are summed up within pieces of a source, as many as the root of its rows: no task holds a whole source.
     rows = rows.join(sources.select("source", F.ceil(F.sqrt("n")).alias("_pieces")), "source")
     rows = rows.withColumn("_piece", F.pmod("_order", F.col("_pieces"))).drop("_pieces")
@@ -100,11 +106,8 @@ def schedule(
     rows = rows.withColumn("_within", F.coalesce(F.sum("n_bytes").over(before), F.lit(0))).join(pieces, ["source", "_piece"])
     rows = rows.withColumn("start", F.col("_before") + F.col("_within"))
     rows = rows.withColumn("block", F.floor(F.col("start") / block_bytes))
-    lengths = slots.select("source", "share").distinct()
-    rows = rows.join(lengths, "source").withColumn("k", (F.col("block") % F.col("share")).cast("int"))
-    rows = rows.join(slots.drop("share"), ["source", "k"])
-    slot = F.floor(F.col("block") / F.col("share")) * F.col("slots") + F.col("slot")
-    return rows.select("_row", F.col("_id").alias(id), F.col("source").alias(source), "n_bytes", "block", slot.alias("slot"), "start")
+    rows = rows.join(routes, "source").withColumn("slot", F.expr(SLOT.format(block="block")))
+    return rows.select("_row", F.col("_id").alias(id), F.col("source").alias(source), "n_bytes", "block", "slot", "start")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

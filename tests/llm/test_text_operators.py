@@ -184,6 +184,20 @@ def test_mixing_keeps_to_its_shares(spark, docs):
     assert whole.columns == docs.columns and whole.exceptAll(docs).isEmpty() and docs.exceptAll(whole).isEmpty()
 
 
+@pytest.mark.parametrize("small", [8, 1500])
+def test_mixing_keeps_to_exact_weights(spark, scratch, small):
+    """Over thousands of slots, and with more sources than a thousand; every text fills a block."""
+    weights = {"big": 0.3} | {f"s{i}": 0.7 / small for i in range(small)}
+    source = f"if(id < 1800, 'big', concat('s', id % {small}))"
+    spark.range(6000).selectExpr("id as doc_id", "repeat('x', 10) as text", f"{source} as source").write.parquet(f"{scratch}/docs")
+    found = mixing.schedule(spark.read.parquet(f"{scratch}/docs"), weights, block_bytes=10).where("slot < 4000").orderBy("slot").collect()
+    placed = collections.Counter()
+    for r in found:
+        placed[r.source] += 1
+        assert abs(placed[r.source] - (r.slot + 1) * weights[r.source]) < 2
+    assert abs(placed["big"] - 1200) < 2
+
+
 def test_tokens_can_be_put_in_mixture_order(spark, scratch):
     """Later files are larger here, and larger files are read first."""
     docs = spark.range(600).selectExpr("id as doc_id", "repeat(sha2(string(id), 256), int(id / 100) * 20 + 1) as text")
