@@ -80,18 +80,19 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingle set, its digest, and band hashes of each text."""
     for batch in batches:
         for first, hashes, counts in words_of(batch["text"]):
-            found, sizes = shingles(hashes, counts, SHINGLE_WORDS)
+            found, sizes, whole = shingles(hashes, counts, SHINGLE_WORDS)
             times = dart_signatures(found, np.ones(len(found)), sizes, BANDS * BAND_ROWS)
             bands = np.zeros((len(sizes), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(BAND_ROWS):
                 bands = mix(bands + times.view(np.uint64)[:, i::BAND_ROWS])
             ends = np.cumsum(sizes)
             totals = np.concatenate([[np.uint64(0)], np.cumsum(mix(found.astype(np.uint64) + np.uint64(1)))])
+            digests = np.where(sizes == 1, whole, totals[ends] - totals[ends - sizes])
             yield pd.DataFrame(
                 {
                     "_row": batch["_row"].to_numpy()[first : first + len(sizes)],
                     "n": sizes.astype(np.int32),
-                    "digest": (totals[ends] - totals[ends - sizes]).view(np.int64),
+                    "digest": digests.view(np.int64),
                     "bands": list(bands.view(np.int64)),
                     "shingles": [found[e - n : e].tobytes() for e, n in zip(ends, sizes, strict=True)],
                 }
@@ -116,6 +117,8 @@ def _links(rows: np.ndarray, sets: list[np.ndarray], least: float) -> Iterator[t
         present[owner[a:b], column[a:b] - start] = 1
         common += present @ present.T
     similar = common >= least * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+    # Equal sets are represented by one row, so two sets of one shingle differ, even if their short hashes do not.
+    similar[np.ix_(sizes == 1, sizes == 1)] = False
     left = np.argsort(rows, kind="stable")
     while len(left):
         reached = np.zeros(len(sets), bool)
@@ -152,6 +155,7 @@ def _compare(least: float):
 def similar_pairs(signed: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` between the rows of ``signed`` whose sets are at least ``least`` similar.
 
+    No two rows may have the same ``n`` and ``digest``.
     All rows of a bucket are compared with each other, a large bucket block by
     block, each pair of blocks on its own.  Of the pairs found similar, as many
     are returned as hold them together.  Buckets with the same rows in them are

@@ -88,9 +88,11 @@ MARK = "\x00end-of-text\x00"
 MARK_HASH = word_hashes(MARK)[0]
 
 
-def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The set of word shingles of each text: 32-bit hashes in order of text and value, and how many each text has.
 
+    Third comes the 64-bit hash of each text's first shingle, nought for a text without any: where a set
+    has only one, 32 bits do not tell it from all others.
     A text of fewer words than ``size`` has one shingle of all its words, a text without words none.
     """
     texts = np.repeat(np.arange(len(counts)), counts)
@@ -103,4 +105,6 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndar
         mixed[there] += hashes[there + i] * np.uint64(2 * i + 3)
         mixed = mix(mixed)
     keys = np.unique((texts[whole].astype(np.uint64) << np.uint64(32)) | (mixed[whole] >> np.uint64(32)))
-    return keys.astype(np.uint32), np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(counts))
+    first = np.zeros(len(counts), np.uint64)
+    first[counts > 0] = mixed[(ends - counts)[counts > 0]]
+    return keys.astype(np.uint32), np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=len(counts)), first

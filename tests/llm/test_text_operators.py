@@ -88,6 +88,14 @@ def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
     assert sorted((str(r.doc_id), r.class_id) for r in near.near_duplicates(docs).collect()) == whole
 
 
+def test_short_texts_with_colliding_hashes_are_no_copies(spark, scratch):
+    """The shingles of the first two texts have the same 32-bit hash."""
+    texts = ["item 43986", "item 165482", "Item  43986"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/docs")
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(spark.read.parquet(f"{scratch}/docs")).collect()}
+    assert found == {0: 0, 1: 1, 2: 0}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     np = near.np
     a, b = np.array([1.0, 2, 3, 0.5, 7]), np.array([2.0, 1, 3, 1.5, 4])
