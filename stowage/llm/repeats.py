@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ PART_BYTES = 1 << 20
 MARGIN = 2 * RUN
 # Cores with more different surroundings than this are settled by counting their strings instead.
 MAX_TEXTS = 1000
+TEXTS_AT_ONCE = 500
 FOUND = "_row bigint, start bigint, starts bigint"
 
 _BASE = 0xD6E8FEB86659FD93
@@ -302,56 +304,78 @@ def repeated_starts(rows: DataFrame) -> DataFrame:
     return whole.unionByName(few).unionByName(many)
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def _spans(first: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches that marked runs cover: each one's run, where it begins and where it ends."""
+    full = starts == (1 << RUN) - 1  # every string of the run repeats: one stretch
+    some = np.flatnonzero(~full)
+    bits = starts[some].astype("<u4").view(np.uint8).reshape(-1, 4)
+    run, k = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
+    # One stretch for each row of neighbouring starts in a run.
+    low = np.concatenate([[True], (run[1:] != run[:-1]) | (k[1:] != k[:-1] + 1)])[: len(run)]
+    high = np.concatenate([low[1:], [True]])[: len(run)]
+    full = np.flatnonzero(full)
+    runs = np.concatenate([full, some[run[low]]])
+    begin = np.concatenate([first[full], first[some[run[low]]] + k[low]])
+    end = np.concatenate([first[full] + RUN - 1, first[some[run[high]]] + k[high]]) + MIN_BYTES
+    return runs, begin, end
+
+
+def _without_spans(text: str, begin: np.ndarray, end: np.ndarray) -> tuple[int, int, int, bytes]:
+    """A text's bytes, how many of them the stretches cover, how many stretches that makes, and what is left."""
+    data = text.encode("utf-8", "replace")
+    order = np.argsort(begin, kind="stable")
+    begin, end = np.maximum(begin[order], 0), np.maximum.accumulate(np.minimum(end[order], len(data)))
+    new = np.flatnonzero(np.concatenate([[True], begin[1:] > end[:-1]])[: len(begin)])
+    begin, end = begin[new], end[np.append(new[1:], len(end)) - 1] if len(new) else end
+    kept = [data[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(data)], strict=True)]
+    return len(data), int((end - begin).sum()), len(begin), b"".join(kept)
+
+
+def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", with_kept: bool = True) -> DataFrame:
     """Take out every byte that a repeated string of 200 bytes covers.
 
     A string is repeated if it also starts at another byte of any document, the
     same one included.  All occurrences go; strings are judged on the input,
     and never reach from one document into the next.  Returns per row of
     ``docs``: the id, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches taken
-    out), ``kept_sha256`` and ``kept`` (digest of the bytes left, and the bytes
-    themselves).  Null texts are empty; repeated rows repeat each other.
+    out), ``kept_sha256`` (digest of the bytes left) and, if asked for,
+    ``kept``, the bytes themselves.  Null texts are empty; repeated rows repeat
+    each other.
     """
     shipped(docs.sparkSession)
     rows = numbered(docs.select(F.col(id).alias("_id"), text_of(text).alias("text")))
     starts = repeated_starts(rows.select("_row", "text"))
     marked = for_tasks(starts.select(task_of("_row").alias("task"), "*"), "repeated-starts")
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, marks = None, None
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = None
         for batch in batches:
-            if task is None and len(batch):
-                task = int(batch["_row"].iloc[0]) >> 33
-                table = task_rows(marked, task, ["_row", "start", "starts"]).to_pandas().sort_values("_row", kind="stable")
-                bits = table["starts"].to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4)
-                run, k = np.nonzero(np.unpackbits(bits, axis=1, bitorder="little"))
-                # One stretch for each row of neighbouring starts in a run.
-                low = np.concatenate([[True], (run[1:] != run[:-1]) | (k[1:] != k[:-1] + 1)])[: len(run)]
-                high = np.concatenate([low[1:], [True]])[: len(run)]
-                first = table["start"].to_numpy()[run] + k
-                marks = table["_row"].to_numpy()[run[low]], first[low], first[high] + MIN_BYTES
-            found = []
-            ends = np.searchsorted(marks[0], batch["_row"], "right") if len(batch) else []
-            for begin, end, content in zip(np.searchsorted(marks[0], batch["_row"]), ends, batch["text"], strict=True):
-                data = np.frombuffer(content.encode("utf-8", "replace"), np.uint8)
-                change = np.zeros(len(data) + 1, np.int32)
-                low = np.maximum(marks[1][begin:end], 0)
-                high = np.minimum(marks[2][begin:end], len(data))
-                np.add.at(change, low, 1)
-                np.add.at(change, high, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-                kept = data[~gone].tobytes()
-                found.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-            found = pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-            yield pd.concat([batch[["_id"]].reset_index(drop=True), found], axis=1)
+            numbers = batch["_row"].to_numpy()
+            if marks is None and len(batch):
+                table = task_rows(marked, int(numbers[0]) >> 33, ["_row", "start", "starts"]).sort_by("_row")
+                marks = [table[c].to_numpy() for c in ("_row", "start", "starts")]
+            # A few texts at a time, so that neither runs nor texts of a whole batch are expanded at once.
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(low, TEXTS_AT_ONCE)
+                own = numbers[low : low + TEXTS_AT_ONCE]
+                here = slice(*np.searchsorted(marks[0], [own[0], own[-1] + 1]))
+                run, begin, end = _spans(marks[1][here], marks[2][here])
+                row = marks[0][here][run]
+                order = np.argsort(row, kind="stable")
+                cuts = np.searchsorted(row[order], own[1:])
+                spans = zip(np.split(begin[order], cuts), np.split(end[order], cuts), strict=True)
+                found = [_without_spans(t.as_py(), *s) for t, s in zip(some["text"], spans, strict=True)]
+                n_bytes, n_removed, n_spans, kept = zip(*found, strict=True)
+                columns = {"_id": some["_id"], "n_bytes": n_bytes, "n_removed": n_removed, "n_spans": n_spans}
+                columns["kept_sha256"] = [hashlib.sha256(k).hexdigest() for k in kept]
+                yield pa.RecordBatch.from_pydict(columns | ({"kept": pa.array(kept, pa.binary())} if with_kept else {}))
 
     fields = [T.StructField("_id", docs.schema[id].dataType)]
     fields += [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
-    schema = T.StructType([*fields, T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.BinaryType())])
-    return rows.mapInPandas(remove, schema).withColumnRenamed("_id", id)
+    fields += [T.StructField("kept_sha256", T.StringType())] + [T.StructField("kept", T.BinaryType())] * with_kept
+    return rows.mapInArrow(remove, T.StructType(fields)).withColumnRenamed("_id", id)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur again."""
-    return remove_repeats(read(spark, folder, "documents")).drop("kept")
+    return remove_repeats(read(spark, folder, "documents"), with_kept=False)

@@ -16,6 +16,7 @@ from stowage.session import work_dir
 
 # Characters that separate words: the space and the five ASCII controls from tab to carriage return.
 BLANKS = r"[\x20\x09-\x0D]"
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,9 +41,21 @@ def numbered(df: DataFrame, name: str = "_row") -> DataFrame:
     The number follows from a row's place in its scan task.  ``df`` must come
     straight from stored files, which give the same places on every reading.
     """
+    keep_splits(df.sparkSession)
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def keep_splits(spark: SparkSession) -> None:
+    """Cut files into the same scan tasks for the rest of the session.
+
+    Spark sizes the tasks by the cores it has when a scan is planned, so an
+    executor lost or added between two scans would otherwise change them.
+    """
+    if not spark.conf.get(MIN_SPLITS, None):
+        cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+        spark.conf.set(MIN_SPLITS, str(cores))
+
+
 def place_in_files() -> Column:
     """Where a row stands in the stored files it is read from: sorting by this gives the order in which they were written.
 

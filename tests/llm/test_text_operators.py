@@ -58,6 +58,39 @@ def bare(text):
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
+@pytest.fixture()
+def changing_cores(spark):
+    """Before every write, Spark believes to have another number of cores, as when executors come and go."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    setting, write, n = "spark.sql.leafNodeDefaultParallelism", DataFrameWriter.parquet, iter(range(2, 10_000))
+
+    def changed(self, *args, **kwargs):
+        spark.conf.set(setting, str(2 + next(n) * 5 % 23))
+        return write(self, *args, **kwargs)
+
+    DataFrameWriter.parquet = changed
+    yield
+    DataFrameWriter.parquet = write
+    spark.conf.unset(setting)
+
+
+def test_changing_cores_lose_no_documents(spark, scratch, changing_cores):
+    """Every third text is a copy of another; the files are small enough to be cut differently each time."""
+    rows = spark.range(6000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> sha2(concat(id div 3 * if(id % 3 = 0, 0, 1), '-', i), 256))) as text", "concat('s', id % 3) as source")
+    rows.repartition(5).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    copies = {r.doc_id: r.keep_id for r in exact.exact_duplicates(docs).collect()}
+    same = {i: 0 if i % 3 == 0 or i < 3 else i - i % 3 + 1 for i in range(6000)}
+    assert copies == same
+    assert {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()} == same
+    kept = {r.doc_id for r in repeats.remove_repeats(docs).where("n_removed = 0").collect()}
+    assert kept == set()
+    assert {r.doc_id for r in mixing.mixed(docs).collect()} == set(range(6000))
+    chunks = warc.read_archives(warc.write_archives(docs.withColumnRenamed("doc_id", "page_id"), f"{scratch}/warc", uri="source", payload="text"))
+    assert chunks.where("last and record_type = 'response'").count() == len(set(same.values()))
+
+
 def test_exact_duplicates(docs, monkeypatch):
     groups = collections.defaultdict(list)
     for i, text, _ in ROWS:
