@@ -14,10 +14,11 @@ that asked for them, so neither texts nor tokens are shuffled.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,88 +29,64 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.llm.tables import for_tasks, read, shipped, stored, task_rows, text_of
+from stowage.llm.word_ids import BYTE_SYMBOLS, LibraryTokenizer, WordIds
 
 BATCH_CHARS = 1 << 20
-SEGMENT_CHARS = 1 << 18
 FACTS = ("n_a", "n_b", "n_groups", "n_links")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+UNSPELLED = (1 << 32) - 1
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 
 
 class Tokens:
-    """A tokenizer that sees a space before every text; ``bytes`` lists what each id stands for."""
+    """A tokenizer that sees a space before every text.
 
-    bytes: list[bytes]
-
-    def index(self):
-        # Where no entry has a space after a visible character, no token spans the cuts that ``encode`` makes.
-        self.divisible = not any(re.search(rb"\S ", e) for e in self.bytes)
-        self.sizes = np.array([len(e) for e in self.bytes], np.int64)
+    ``entries`` are the bytes that each id stands for.  Where none has a space
+    after a visible character, no token reaches over the single space between
+    two words, and texts are encoded word by word, which gives the same ids.
+    A word that its tokens do not spell out has the id ``UNSPELLED`` instead.
+    """
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        raise NotImplementedError
+    def __init__(self, entries: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
+        self.entries = entries
+        self.sizes = np.array([len(e) for e in entries], np.int64)
+        self.by_word = not any(re.search(r"\S ", e.decode("utf-8", "replace")) for e in entries)
+        self.known = WordIds(lambda words: list(map(self._spelled, words, encode(words))), 4)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; a long one is encoded segment by segment, which gives the same ids in less memory."""
-        found = [np.array(ids, np.int64) for ids in self.encode_all([t if len(t) <= SEGMENT_CHARS else "" for t in texts])]
-        for i, text in enumerate(texts):
-            if len(text) > SEGMENT_CHARS:
-                found[i] = np.concatenate([np.array(self.encode_all([s])[0], np.int64) for s in self._segments(text)])
-        return found
+    def _spelled(self, word: str, ids: list[int]) -> list[int]:
+        return ids if b"".join([self.entries[i] for i in ids]) == f" {word}".encode() else [UNSPELLED]
 
-    def _segments(self, text: str) -> Iterator[str]:
-        start = 0
-        while self.divisible and (cut := _CUT.search(text, start + SEGMENT_CHARS)):
-            yield text[start : cut.start()]
-            start = cut.end()
-        yield text[start:]
+    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The ids of each text, given as its words."""
+        words = texts if self.by_word else [[" ".join(t)] for t in texts]
+        return [np.frombuffer(ids, "<u4").astype(np.int64) for ids in self.known.of(words)]
 
 
-class ByteLevelTokens(Tokens):
+def byte_level_tokens(model: bytes) -> Tokens:
     """A byte-level BPE tokenizer of the tokenizers library, from the content of its JSON file."""
+    library = LibraryTokenizer(model, plain_specials=True, lead=" ")
+    symbols = {c: b for b, c in BYTE_SYMBOLS.items()}
+    entries = [library.tokenizer.id_to_token(i) or "" for i in range(library.tokenizer.get_vocab_size())]
+    return Tokens([bytes(symbols[c] for c in e) if all(c in symbols for c in e) else e.encode() for e in entries], library.words)
 
-    def __init__(self, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
-        # Printable bytes stand for themselves, the others in order for the characters from 256 on.
-        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        symbols = dict(zip(map(chr, plain), plain, strict=True))
-        symbols |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in plain)}
-        entries = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.bytes = [bytes(symbols[c] for c in e) if all(c in symbols for c in e) else e.encode() for e in entries]
-        self.index()
-
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
 
-
-class PieceTokens(Tokens):
+def piece_tokens(model: bytes) -> Tokens:
     """A tokenizer of the sentencepiece library that puts a space before every text, from the content of its model file."""
+    from sentencepiece import SentencePieceProcessor
 
-    def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.pieces = SentencePieceProcessor(model_proto=model)
-        n = range(self.pieces.vocab_size())
-        entries = [self.pieces.id_to_piece(i) for i in n]
-        self.bytes = [
-            bytes([int(e[1:-1], 16)]) if self.pieces.is_byte(i) else e.replace("▁", " ").encode()
-            for i, e in zip(n, entries, strict=True)
-        ]
-        self.index()
-
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        return self.pieces.encode(texts, num_threads=1)
+    pieces = SentencePieceProcessor(model_proto=model)
+    entries = []
+    for i in range(pieces.vocab_size()):
+        piece = pieces.id_to_piece(i)
+        entries.append(bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode())
+    return Tokens(entries, lambda words: pieces.encode(words, num_threads=1))
 
 
-def tokenizer_of(kind: str, model: bytes) -> Tokens:
+@functools.lru_cache(maxsize=2)
+def tokens_of(kind: str, model: bytes) -> Tokens:
+    """One for all tasks of a Python worker."""
     if kind not in (".json", ".model"):
         raise ValueError(f"no tokenizer library for {kind} files")
-    return (ByteLevelTokens if kind == ".json" else PieceTokens)(model)
+    return (byte_level_tokens if kind == ".json" else piece_tokens)(model)
 
 
 def irregular_groups(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[tuple[int, int, int, int]]]:
@@ -200,11 +177,9 @@ class Aligned:
 
 def _aligned(tokens_a: Tokens, tokens_b: Tokens, texts: list[str]) -> tuple[np.ndarray, Aligned | None]:
     """Which texts both tokenizers spell out in full, and the aligned tokens of these."""
-    a, b = tokens_a.encode(texts), tokens_b.encode(texts)
-    spelled = [
-        text != "" and all(b"".join(map(t.bytes.__getitem__, ids.tolist())) == f" {text}".encode() for t, ids in ((tokens_a, x), (tokens_b, y)))
-        for text, x, y in zip(texts, a, b, strict=True)
-    ]
+    words = [_BETWEEN_WORDS.split(text) for text in texts]
+    a, b = tokens_a.encode(words), tokens_b.encode(words)
+    spelled = [text != "" and UNSPELLED not in x and UNSPELLED not in y for text, x, y in zip(texts, a, b, strict=True)]
     kept = np.flatnonzero(spelled)
     return kept, Aligned([a[i] for i in kept], [b[i] for i in kept], tokens_a.sizes, tokens_b.sizes) if len(kept) else None
 
@@ -241,10 +216,10 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id: str =
         with open(path, "rb") as f:
             models.append((os.path.splitext(path)[1], f.read()))
     shared = spark.sparkContext.broadcast(models)
-    size_b = len(tokenizer_of(*models[1]).bytes)
+    size_b = len(tokens_of(*models[1]).entries)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = (tokenizer_of(*model) for model in shared.value)
+        a, b = (tokens_of(*model) for model in shared.value)
         task = TaskContext.get().partitionId()
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -254,7 +229,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id: str =
                 kept, x = _aligned(a, b, texts[start:end])
                 if x:
                     found[:, kept] = x.n_a, x.n_b, x.n_groups, x.n_links
-                    for i, groups, (own_pairs, own_times) in zip(kept, x.groups_text(), x.linked_pairs(len(b.bytes)), strict=True):
+                    for i, groups, (own_pairs, own_times) in zip(kept, x.groups_text(), x.linked_pairs(len(b.entries)), strict=True):
                         digests[i] = hashlib.sha256(groups.encode()).hexdigest()
                         pairs[i], times[i] = own_pairs.astype("<i8").tobytes(), own_times.astype("<u4").tobytes()
                 columns = {"_id": batch["_id"].slice(start, n), **dict(zip(FACTS, found, strict=True)), "groups_sha256": digests}

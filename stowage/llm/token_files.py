@@ -11,6 +11,7 @@ written or built.  Files are written front to back and read by ranges.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import uuid
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.llm.tables import file_system, numbered, read, shipped, stored, text_of
+from stowage.llm.word_ids import LibraryTokenizer, WordIds
 from stowage.session import work_dir
 
 MAGIC = b"TOKENIDS"
@@ -34,8 +36,6 @@ MARK_EVERY = 512
 FILE_IDS = 1 << 26
 READ_IDS = 1 << 20
 BATCH_CHARS = 1 << 20
-CACHED_WORDS = 400_000
-CACHED_BYTES = 64
 FILES = "path string, task bigint, number bigint, documents bigint, ids bigint"
 
 
@@ -141,47 +141,34 @@ class TokenFile:
         return np.split(ids, ends[:-1] - start)
 
 
-class WordTokens:
+class PackedTokens:
     """Packed token ids of texts, from the content of a tokenizers JSON file.
 
     If the tokenizer drops white space, as one with word ends does, each word's
-    ids do not depend on its neighbours, and those of common words are kept.
-    Otherwise texts are encoded whole.
+    ids do not depend on its neighbours.  Otherwise texts are encoded whole.
     """
 
     def __init__(self, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model.decode())
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        apart, together = (sum((self._ids([t])[0] for t in texts), []) for texts in (("a", "b", "."), ("\ta\n b  .\r\n",)))
-        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.library = LibraryTokenizer(model)
+        self.width = 2 if self.library.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        apart, together = sum(self.library.whole(["a", "b", "."]), []), self.library.whole(["\ta\n b  .\r\n"])[0]
+        added = self.library.tokenizer.get_added_tokens_decoder().values()
         self.by_word = apart == together and not any(t.lstrip or t.rstrip or len(t.content.split()) != 1 for t in added)
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.known = WordIds(lambda words: self.library.words([w.decode() for w in words]), self.width)
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return [self.pack(ids) for ids in self._ids(texts)]
-        words = [text.encode().split() for text in texts]
-        new = set().union(*words).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = set().union(*words)
-        self.known.update(zip(new, map(self.pack, self._ids([w.decode() for w in new])), strict=True))
-        packed = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        for word in new:
-            if len(word) > CACHED_BYTES:
-                del self.known[word]
-        return packed
+        if self.by_word:
+            return self.known.of([text.encode().split() for text in texts])
+        return [self.pack(ids) for ids in self.library.whole(texts)]
+
+
+@functools.lru_cache(maxsize=1)
+def packed_tokens(model: bytes) -> PackedTokens:
+    """One for all tasks of a Python worker."""
+    return PackedTokens(model)
 
 
 def write_token_files(
@@ -209,7 +196,7 @@ def write_token_files(
             }]).select(["path", "task", "number", "documents", "ids"])
 
         for batch in batches:
-            tokens = tokens or WordTokens(shared.value)
+            tokens = tokens or packed_tokens(shared.value)
             end, start = tokens.pack([end_id]), 0
             while start < len(batch):
                 if writer is None:

@@ -3,6 +3,7 @@
 import base64
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -63,10 +64,10 @@ def changing_cores(spark):
     """Before every write, Spark believes to have another number of cores, as when executors come and go."""
     from pyspark.sql.readwriter import DataFrameWriter
 
-    setting, write, n = "spark.sql.leafNodeDefaultParallelism", DataFrameWriter.parquet, iter(range(2, 10_000))
+    setting, write, cores = "spark.sql.leafNodeDefaultParallelism", DataFrameWriter.parquet, itertools.cycle([1, 2, 3, 5])
 
     def changed(self, *args, **kwargs):
-        spark.conf.set(setting, str(2 + next(n) * 5 % 23))
+        spark.conf.set(setting, str(next(cores)))
         return write(self, *args, **kwargs)
 
     DataFrameWriter.parquet = changed
