@@ -1,8 +1,8 @@
 """Load jobs: rows or drop files into a live table, once each.
 
 A load converts every row once, sets the unconvertible ones aside, writes the
-others as parts away from the live table, attaches them and compares the row
-counts of both sides.  Drop files are matched to the target by their own
+others as parts away from the live table, attaches them and compares the rows
+of both sides.  Drop files are matched to the target by their own
 headers.  For a folder that keeps growing, a ``FileLedger`` records which files
 a run takes before it loads them, so a run that follows a failure first ends
 what was begun, under the same load id, and nothing is lost or doubled.
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.operators import conform as C
-from stowage.operators.audit import compare_partition_counts
+from stowage.operators.audit import compare_partition_rows
+from stowage.operators.layout import partition_rows
 from stowage.sinks import parts as P
 from stowage.sources.csv import read_headers, read_with_header
 from stowage.spec import TableSpec
@@ -44,8 +45,8 @@ def load_rows(spark: SparkSession, target: LiveTarget, load_id: str, rows: DataF
     """Publish and attach conformed rows as one load, and their unconvertible companions beside it.
 
     The load is refused, before it is attached, if one of its files is too
-    large for the store.  If a partition's count then differs from the source,
-    the load is detached again.  A repeated call adds nothing.
+    large for the store.  If a partition's rows then differ from the source in
+    any value, the load is detached again.  A repeated call adds nothing.
     """
     if quarantine is not None:
         P.publish(quarantine, target.quarantine, load_id, partitioned=False)
@@ -53,7 +54,7 @@ def load_rows(spark: SparkSession, target: LiveTarget, load_id: str, rows: DataF
     P.refuse_oversize_files(spark, built.path)
     P.attach_load(spark, target.table, target.staging, load_id)
     live = spark.table(target.table).where(F.col(P.LOAD_ID) == load_id)
-    wrong = compare_partition_counts(rows, live, target.spec).where("NOT matched").collect()
+    wrong = compare_partition_rows(partition_rows(rows, target.spec), live, target.spec.column_names).where("NOT matched").collect()
     if wrong:
         P.detach_load(spark, target.table, load_id)
         raise LoadCountError(f"load {load_id} differs from its source: {[r.asDict() for r in wrong]}")

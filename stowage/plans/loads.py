@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stowage.loading import LiveTarget
-from stowage.operators.layout import PARTITION_ID
-from stowage.plans.conforming import conformed_legs
-from stowage.plans.tables import MONTHLY, target
+from stowage.operators.conform import conform_once
+from stowage.operators.layout import PARTITION_ID, partition_rows
+from stowage.operators.ranges import lay_out_in_ranges
+from stowage.plans.conforming import conformed_legs, monthly_legs
+from stowage.plans.tables import MONTHLY, target, target_inputs
 from stowage.session import new_database, work_dir
 from stowage.sinks import parts as P
 
@@ -178,3 +180,27 @@ __all__ = [
     "stage_like_target",
     "write_compressed_parts",
 ]
+
+
+def split_hot_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month of the monthly table loaded as eight files or fewer with separate key ranges; the range of every file."""
+    load = TargetLoad(spark, tables_dir, "split_hot_partitions")
+    key = list(load.spec.order_by)
+    legs, spec, nulls = monthly_legs(spark, tables_dir)
+    conformed = conform_once(target_inputs(legs, spec), spec, nulls)
+    laid_out = lay_out_in_ranges(partition_rows(conformed.rows, spec), key, ranges=8)
+    P.publish(laid_out, load.staging, "r1", max_rows_per_file=0)
+    conformed.release()
+    load.attach("r1")
+    return file_ranges(load.live(), key)
+
+
+def file_ranges(live: DataFrame, key: list[str]) -> DataFrame:
+    """Each file's first and last key and its rows; files are numbered in key order within their partition."""
+    ends = F.struct(*[F.col(f"`{k}`") for k in key])
+    files = live.groupBy(PARTITION_ID, F.col("_metadata.file_path").alias("file")).agg(
+        F.min(ends).alias("first"), F.max(ends).alias("last"), F.count(F.lit(1)).alias("row_count")
+    )
+    number = F.row_number().over(Window.partitionBy(PARTITION_ID).orderBy("first", "file")) - 1
+    names = [F.col(f"{end}.{k}").alias(f"{end}_{k}") for end in ("first", "last") for k in key]
+    return files.select(PARTITION_ID, number.cast("bigint").alias("file_no"), *names, "row_count")

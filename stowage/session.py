@@ -95,3 +95,22 @@ class Files:
 
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), True).close()
+
+    def write_text(self, p: str, text: str) -> None:
+        """Write a small new file under a temporary name and rename it, so that no reader sees half of it."""
+        temporary = f"{p}.{uuid.uuid4().hex}.tmp"
+        out = self._fs(p).create(self._path(temporary), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+        if not self.rename(temporary, p):
+            raise FileExistsError(p)
+
+    def read_text(self, p: str) -> str:
+        """The content of a small file."""
+        source = self._fs(p).open(self._path(p))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()

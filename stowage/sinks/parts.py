@@ -8,8 +8,8 @@ Layout on storage::
 A load is written through Spark's commit protocol: tasks write under a
 temporary folder and the job commit moves the files into place, then writes
 ``_SUCCESS``.  A load id is published at most once: a repeat of a complete
-load is skipped, so a retried job adds no duplicates, and distinct load ids
-never share files.  If the write fails, the folder this run created is
+load is skipped, so a retried job adds no duplicates, other rows under its id
+are refused, and distinct load ids never share files.  If the write fails, the folder this run created is
 removed and the error is raised again.  A folder without ``_SUCCESS``, left by
 a job that was killed, is neither attached nor touched: the load is written
 anew under ``<root>/retry-<n>/``.  Attaching registers each partition
@@ -19,22 +19,23 @@ folder of a complete load with the live table; rows are never re-inserted.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
-from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.operators.layout import PARTITION_ID, lay_out, merge_replacing
+from stowage.functions.fingerprint import rows_fingerprint
+from stowage.operators.layout import PARTITION_ID, lay_out
 from stowage.operators.staging import SIZE_LIMIT, volume_number
 from stowage.session import Files
 from stowage.spec import TableSpec
 
 LOAD_ID = "load_id"
 COMPLETE_MARKER = "_SUCCESS"
+FINGERPRINT = "_ROWS"
+CATALOG_BATCH = 500
 DEFAULT_CODEC = "lz4_raw"
 DEFAULT_MAX_ROWS_PER_FILE = 5_000_000
 
@@ -43,6 +44,10 @@ class LoadNotPublishedError(RuntimeError):
     """A load without its completion marker."""
 
 
+class LoadIdUsedError(ValueError):
+    """A load id that an earlier load of other rows has."""
+
+
 def load_path(root: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/{LOAD_ID}={load_id}"
 
@@ -56,11 +61,25 @@ def load_folder(spark: SparkSession, root: str, load_id: str) -> str:
             return path
 
 
+def new_load_id(spark: SparkSession, root: str, name: str) -> str:
+    """``name``, or the first of ``name-2``, ``name-3`` and so on, that no attempt at a load has had."""
+    files, n, load_id = Files(spark), 1, name
+    while files.exists(load_path(root, load_id)):
+        n += 1
+        load_id = f"{name}-{n}"
+    return load_id
+
+
+def load_roots(spark: SparkSession, root: str) -> list[str]:
+    """The folders whose entries are loads: ``root`` and those of repeated attempts."""
+    return [root, *[f"{root}/{name}" for name, is_dir, _ in Files(spark).list(root) if is_dir and name.startswith("retry-")]]
+
+
 def complete_loads(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder of every complete load under ``root``, by load id."""
     files = Files(spark)
     found = {}
-    for base in [root, *[f"{root}/{name}" for name, is_dir, _ in files.list(root) if is_dir and name.startswith("retry-")]]:
+    for base in load_roots(spark, root):
         for name, is_dir, _ in files.list(base):
             if is_dir and name.startswith(f"{LOAD_ID}=") and files.exists(f"{base}/{name}/{COMPLETE_MARKER}"):
                 found[name[len(LOAD_ID) + 1 :]] = f"{base}/{name}"
@@ -83,17 +102,23 @@ def publish(
 ) -> bool:
     """Write ``df`` as load ``load_id`` under ``root``, once.
 
-    Returns False when the load is already complete (nothing is written and
-    its files stay unchanged), True after a successful write.  What a killed
-    attempt left behind is passed over.  On failure the folder created by this call is removed and
-    the original error is raised again; other loads are untouched.
+    Returns True after a successful write, and False when the load is already
+    complete with the same rows, each as often, in whatever order: nothing is
+    written then.  Other rows under a used id are refused.  The fingerprint
+    that tells is taken while the rows are written.  What a killed attempt left
+    behind is passed over.  On failure the folder created by this call is
+    removed and the original error is raised again; other loads are untouched.
     """
     spark = df.sparkSession
     files = Files(spark)
     path = load_folder(spark, root, load_id)
     if files.exists(f"{path}/{COMPLETE_MARKER}"):
+        if df.select(rows_fingerprint(df)).head()[0] != load_fingerprint(spark, path, df.schema, fmt):
+            raise LoadIdUsedError(f"load {load_id} under {root} is complete with other rows, nothing is written")
         return False
-    writer = df.write.mode("errorifexists").option("compression", codec).option("maxRecordsPerFile", max_rows_per_file)
+    seen = Observation()
+    writer = df.observe(seen, rows_fingerprint(df).alias("rows")).write
+    writer = writer.mode("errorifexists").option("compression", codec).option("maxRecordsPerFile", max_rows_per_file)
     if partitioned:
         writer = writer.partitionBy(PARTITION_ID)
     try:
@@ -102,9 +127,19 @@ def publish(
         if files.exists(path):
             files.remove_tree(path)
         raise
+    files.write_text(f"{path}/{FINGERPRINT}", seen.get["rows"])
     return True
 
 
+def load_fingerprint(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> str:
+    """The fingerprint of a complete load's rows; read from the rows themselves if the job was killed before it kept one."""
+    files = Files(spark)
+    if files.exists(f"{path}/{FINGERPRINT}"):
+        return files.read_text(f"{path}/{FINGERPRINT}")
+    rows = spark.read.schema(schema).format(fmt).load(path)
+    return rows.select(rows_fingerprint(rows)).head()[0]
+
+
 publish_or_rollback = publish
 
 
@@ -288,14 +323,32 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(partition id, folder) of every partition folder in a load's folder."""
+    found = [name for name, is_dir, _ in Files(spark).list(path) if is_dir and name.startswith(f"{PARTITION_ID}=")]
+    return sorted((unquote(name[len(PARTITION_ID) + 1 :]), f"{path}/{name}") for name in found)
+
+
 def load_partitions(spark: SparkSession, root: str, load_id: str) -> list[tuple[str, str]]:
     """(partition id, folder) of every partition folder of a load."""
-    path = load_folder(spark, root, load_id)
-    out = []
-    for name, is_dir, _ in Files(spark).list(path):
-        if is_dir and name.startswith(f"{PARTITION_ID}="):
-            out.append((unquote(name[len(PARTITION_ID) + 1 :]), f"{path}/{name}"))
-    return sorted(out)
+    return partition_folders(spark, load_folder(spark, root, load_id))
+
+
+def _part(load_id: str, partition: str) -> str:
+    return f"PARTITION (`{LOAD_ID}` = {_sql_text(load_id)}, `{PARTITION_ID}` = {_sql_text(partition)})"
+
+
+def add_parts(spark: SparkSession, table: str, parts: list[tuple[str, str, str]]) -> None:
+    """Register parts (load id, partition id, folder) with a live table; those it has already stay as they are."""
+    for low in range(0, len(parts), CATALOG_BATCH):
+        clauses = " ".join(f"{_part(i, p)} LOCATION {_sql_text(folder)}" for i, p, folder in parts[low : low + CATALOG_BATCH])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
+
+
+def drop_parts(spark: SparkSession, table: str, parts: list[tuple[str, str]]) -> None:
+    """Unregister parts (load id, partition id) from a live table; their files stay where they are."""
+    for low in range(0, len(parts), CATALOG_BATCH):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_part(i, p) for i, p in parts[low : low + CATALOG_BATCH])}")
 
 
 def attach_load(spark: SparkSession, table: str, root: str, load_id: str) -> list[str]:
@@ -308,17 +361,12 @@ def attach_load(spark: SparkSession, table: str, root: str, load_id: str) -> lis
 
 
 def attach_loads(spark: SparkSession, table: str, root: str, load_ids) -> list[tuple[str, str]]:
-    """Attach several complete loads with one catalog statement; refuses if any lacks its marker."""
+    """Attach several complete loads; refuses all of them if any lacks its marker."""
     missing = [i for i in load_ids if not is_complete(spark, root, i)]
     if missing:
         raise LoadNotPublishedError(f"loads under {root} without {COMPLETE_MARKER}, not attached: {missing}")
     parts = [(i, p, loc) for i in load_ids for p, loc in load_partitions(spark, root, i)]
-    if parts:
-        clauses = " ".join(
-            f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, `{PARTITION_ID}` = {_sql_text(p)}) LOCATION {_sql_text(loc)}"
-            for i, p, loc in parts
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
+    add_parts(spark, table, parts)
     return [(i, p) for i, p, _ in parts]
 
 
@@ -333,11 +381,7 @@ def detach_load(spark: SparkSession, table: str, load_id: str) -> list[str]:
     for row in listed:
         values = dict(item.split("=", 1) for item in row[0].split("/"))
         parts.append(unquote(values[PARTITION_ID]))
-    if parts:
-        clauses = ", ".join(
-            f"PARTITION (`{LOAD_ID}` = {_sql_text(load_id)}, `{PARTITION_ID}` = {_sql_text(p)})" for p in parts
-        )
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
+    drop_parts(spark, table, [(load_id, p) for p in parts])
     return parts
 
 
@@ -362,132 +406,12 @@ def stage_like(spark: SparkSession, rows: DataFrame, spec: TableSpec, table: str
     return table
 
 
-def rows_of_parts(live: DataFrame, parts: list[tuple[str, str]]) -> DataFrame:
-    """The rows of exactly the given (load id, partition id) pairs of a live table, read from their folders alone."""
-    loads: dict[str, list[str]] = {}
-    for load_id, partition in parts:
-        loads.setdefault(partition, []).append(load_id)
-    chosen = [(F.col(PARTITION_ID) == p) & F.col(LOAD_ID).isin(ids) for p, ids in loads.items()]
-    return live.where(reduce(or_, chosen, F.lit(False)))
-
-
-def compact_parts(
-    spark: SparkSession, rows: DataFrame, spec: TableSpec, root: str, load_id: str, *, codec: str = DEFAULT_CODEC
-) -> BuildResult:
-    """Rewrite the parts of each partition, across loads, as one sorted file in a new load.
-
-    One file per partition means one task per partition; a task may write
-    several.  The new load never overwrites attached files.
-    """
-    rows = rows.select(*spec.column_names, PARTITION_ID).repartition(PARTITION_ID)
-    ordered = rows.sortWithinPartitions(PARTITION_ID, *[F.expr(k) for k in spec.order_by])
-    written = publish(ordered, root, load_id, codec=codec, max_rows_per_file=0)
-    return BuildResult(path=load_folder(spark, root, load_id), written=written, rows_written=None)
-
-
-def swap_in_compacted(spark: SparkSession, table: str, root: str, compacted_load_id: str, replaced: list[tuple[str, str]]) -> None:
-    """Attach a compacted load, then detach the (load id, partition id) pairs it replaces.
-
-    Detaching only unregisters partitions; their files stay where they are.
-    The two steps are not atomic: readers in between may see both copies.
-    """
-    attach_load(spark, table, root, compacted_load_id)
-    if replaced:
-        clauses = ", ".join(
-            f"PARTITION (`{LOAD_ID}` = {_sql_text(l)}, `{PARTITION_ID}` = {_sql_text(p)})" for l, p in replaced
-        )
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
-
-
-def replace_partitions(spark: SparkSession, table: str, root: str, load_id: str, replaced: list[tuple[str, str]]) -> None:
-    """Put the partitions of a complete load in the place of the (load id, partition id) pairs it replaces.
-
-    A partition's old and new rows are never live together.  Where one pair
-    holds the old rows, the catalog moves it to the new files in one step; of
-    several, all but the first are detached before that step.  A partition
-    without old rows is attached.  Called again with the same arguments, for
-    example after a crash between two steps, it ends in the same state.  The
-    old files stay where they are.
-    """
-    if not is_complete(spark, root, load_id):
-        raise LoadNotPublishedError(f"load {load_id} under {root} is not complete, nothing is replaced")
-    old: dict[str, list[str]] = {}
-    for i, p in sorted(replaced):
-        old.setdefault(p, []).append(i)
-    for partition, folder in load_partitions(spark, root, load_id):
-        key = f"`{PARTITION_ID}` = {_sql_text(partition)}"
-        first, *others = old.get(partition, [load_id])
-        if others:
-            clauses = ", ".join(f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, {key})" for i in others)
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {clauses}")
-        place = f"PARTITION (`{LOAD_ID}` = {_sql_text(first)}, {key})"
-        if partition in old:
-            spark.sql(f"ALTER TABLE {table} {place} SET LOCATION {_sql_text(folder)}")
-        else:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {place} LOCATION {_sql_text(folder)}")
-
-
-def replace_corrected(
-    spark: SparkSession, table: str, spec: TableSpec, root: str, load_id: str, corrections: DataFrame, key, version: str, tie_break=()
-) -> list[str]:
-    """Rebuild the partitions that ``corrections`` touch and put them in the place of the old ones.
-
-    A rebuilt partition keeps, of its live rows and its corrections, the
-    latest row of each ``key``: the greatest ``version``, then ``tie_break``.
-    ``corrections`` has the target's columns and ``partition_id``.  Until a
-    partition is rebuilt its old rows stay live, and other partitions keep their files.
-    Returns the ids of the partitions replaced.
-    """
-    touched = {r[0] for r in corrections.select(PARTITION_ID).distinct().collect()}
-    replaced = [(i, p) for i, p in live_parts(spark, table) if p in touched]
-    columns = [*spec.column_names, PARTITION_ID]
-    rows = rows_of_parts(spark.table(table), replaced).select(*columns).unionByName(corrections.select(*columns))
-    latest = merge_replacing(rows, [PARTITION_ID, *key], version, tie_break)
-    publish(lay_out(latest.select(*columns), spec), root, load_id)
-    replace_partitions(spark, table, root, load_id, replaced)
-    return sorted(touched)
-
-
 def live_parts(spark: SparkSession, table: str) -> list[tuple[str, str]]:
     """(load id, partition id) of every part attached to a live table, as the catalog lists them."""
     listed = [dict(item.split("=", 1) for item in r[0].split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     return sorted((unquote(v[LOAD_ID]), unquote(v[PARTITION_ID])) for v in listed)
 
 
-def remove_copies(spark: SparkSession, table: str, spec: TableSpec, root: str, load_id: str, row_id: str) -> DataFrame:
-    """Leave one of all live rows that agree in every column but ``row_id`` and the load: the one with the smallest id.
-
-    ``row_id`` is unique and not null.  Nulls are equal to each other, and text and arrays compare exactly.  Copies
-    are reduced to one row a group before the shuffle, and only groups of two
-    or more are joined with the table again.  Partitions without copies are
-    not rewritten.  Returns the removed rows: their id, load and partition and
-    the id of the copy that stays, stored beside the loads.
-    """
-    values = [c for c in spec.column_names if c != row_id]
-    parts = live_parts(spark, table)
-    live = rows_of_parts(spark.table(table), parts)
-    groups = (
-        live.groupBy(PARTITION_ID, *values)
-        .agg(F.min(row_id).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
-        .where("_copies > 1")
-        .select("_kept", *[F.col(f"`{c}`").alias(f"_{n}") for n, c in enumerate([PARTITION_ID, *values])])
-    )
-    same = reduce(and_, [F.col(f"`{c}`").eqNullSafe(F.col(f"_{n}")) for n, c in enumerate([PARTITION_ID, *values])])
-    removed = live.join(groups, same).where(F.col(row_id) != F.col("_kept"))
-    publish(
-        removed.select(row_id, LOAD_ID, PARTITION_ID, F.col("_kept").alias(f"kept_{row_id}")),
-        f"{root}/removed", load_id, partitioned=False,
-    )
-    removed = spark.read.parquet(load_folder(spark, f"{root}/removed", load_id))
-    touched = {r[0] for r in removed.select(PARTITION_ID).distinct().collect()}
-    replaced = [(i, p) for i, p in parts if p in touched]
-    if replaced:
-        rest = rows_of_parts(live, replaced).join(removed.select(row_id), row_id, "left_anti")
-        publish(lay_out(rest.select(*spec.column_names, PARTITION_ID), spec), root, load_id)
-        replace_partitions(spark, table, root, load_id, replaced)
-    return removed
-
-
 def attach_on_volumes(spark: SparkSession, table: str, root: str, load_ids, volumes: list[str]) -> list[tuple[str, str, int]]:
     """Move every part of complete loads to its volume and attach it from there.
 
@@ -511,60 +435,5 @@ def attach_on_volumes(spark: SparkSession, table: str, root: str, load_ids, volu
             for name, is_dir, _ in files.list(load_path(volume, load_id)):
                 if is_dir and name.startswith(f"{PARTITION_ID}="):
                     placed.append((load_id, unquote(name[len(PARTITION_ID) + 1 :]), n, f"{load_path(volume, load_id)}/{name}"))
-    if placed:
-        clauses = " ".join(
-            f"PARTITION (`{LOAD_ID}` = {_sql_text(i)}, `{PARTITION_ID}` = {_sql_text(p)}) LOCATION {_sql_text(loc)}"
-            for i, p, _, loc in placed
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
+    add_parts(spark, table, [(i, p, folder) for i, p, _, folder in placed])
     return [(i, p, n) for i, p, n, _ in placed]
-
-
-def compact_fragmented(
-    spark: SparkSession,
-    table: str,
-    spec: TableSpec,
-    root: str,
-    load_id: str,
-    *,
-    min_files: int = 2,
-    codec: str = DEFAULT_CODEC,
-) -> DataFrame:
-    """Compact only the partitions of a live table spread over ``min_files`` or more files.
-
-    File counts come from one scan that reads no data columns, grouped per
-    catalog partition (load id, partition id); that small table is the only
-    thing brought to the driver, as the catalog statements need it anyway.
-    The rows of the fragmented partitions are read with a partition filter,
-    so untouched partitions are not scanned, rewritten into a new load and
-    swapped in.  Returns, per partition id, the files before and after, the
-    rows after and whether it was compacted.
-    """
-    live = spark.table(table)
-    per_part = (
-        live.select(LOAD_ID, PARTITION_ID, F.col("_metadata.file_path").alias("file_path"))
-        .groupBy(LOAD_ID, PARTITION_ID)
-        .agg(F.countDistinct("file_path").cast("bigint").alias("files"))
-        .collect()
-    )
-    before: dict[str, int] = {}
-    for row in per_part:
-        before[row[PARTITION_ID]] = before.get(row[PARTITION_ID], 0) + row["files"]
-    chosen = sorted(p for p, n in before.items() if n >= min_files)
-    if chosen:
-        picked = set(chosen)
-        replaced = [(r[LOAD_ID], r[PARTITION_ID]) for r in per_part if r[PARTITION_ID] in picked]
-        compact_parts(spark, rows_of_parts(live, replaced), spec, root, load_id, codec=codec)
-        swap_in_compacted(spark, table, root, load_id, replaced)
-    counts = T.StructType(
-        [T.StructField(PARTITION_ID, T.StringType()), T.StructField("files_before", T.LongType()), T.StructField("compacted", T.BooleanType())]
-    )
-    picked = set(chosen)
-    listed = spark.createDataFrame([(p, n, p in picked) for p, n in sorted(before.items())], counts)
-    after = (
-        spark.table(table)
-        .select(PARTITION_ID, F.col("_metadata.file_path").alias("file_path"))
-        .groupBy(PARTITION_ID)
-        .agg(F.countDistinct("file_path").cast("bigint").alias("files_after"), F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    )
-    return listed.join(after, PARTITION_ID, "left").select(PARTITION_ID, "files_before", "files_after", "row_count", "compacted")

@@ -12,6 +12,7 @@ from stowage.plans.drops import load_new_lines
 from stowage.plans.loads import TargetLoad
 from stowage.session import Files, new_database
 from stowage.sinks import parts as P
+from stowage.sinks import upkeep as U
 from stowage.spec import TableSpec
 
 SCHEMA = "id int, day date, note string"
@@ -97,7 +98,7 @@ def test_corrected_partitions_replace_the_old_ones(spark, scratch):
         P.attach_load(spark, target.table, target.staging, load_id)
     corrections = rows(spark, (1, 1, "zz new"), (9, 3, "new month"))
     for _ in range(2):
-        replaced = P.replace_corrected(spark, target.table, target.spec, target.staging, "c1", corrections, ["id"], "note")
+        replaced = U.replace_corrected(spark, target.table, target.spec, target.staging, "c1", corrections, ["id"], "note")
         assert replaced == ["202401", "202403"]
         assert live(spark, target) == [(1, 1, "zz new"), (2, 2, "kept"), (3, 1, "other"), (9, 3, "new month")]
 
@@ -109,9 +110,9 @@ def test_copies_are_removed_once_and_other_partitions_stay(spark, scratch):
         P.publish(lay_out(rows(spark, *values), target.spec), target.staging, load_id)
         P.attach_load(spark, target.table, target.staging, load_id)
     untouched = spark.table(target.table).where(F.col(PARTITION_ID) == "202402").select("_metadata.file_path").first()[0]
-    removed = P.remove_copies(spark, target.table, target.spec, target.staging, "r1", "id")
+    removed = U.remove_copies(spark, target.table, target.spec, target.staging, "r1", "id")
     assert sorted(tuple(r) for r in removed.collect()) == [(4, "b", "202401", 1), (6, "b", "202401", 1)]
-    assert P.remove_copies(spark, target.table, target.spec, target.staging, "r2", "id").count() == 0
+    assert U.remove_copies(spark, target.table, target.spec, target.staging, "r2", "id").count() == 0
     assert live(spark, target) == [(1, 1, None), (2, 1, "x"), (3, 2, "x"), (5, 1, "x ")]
     assert spark.table(target.table).where(F.col(PARTITION_ID) == "202402").select("_metadata.file_path").first()[0] == untouched
 

@@ -13,6 +13,8 @@ from stowage.operators.layout import PARTITION_ID, lay_out, merge_replacing, mer
 from stowage.plans.loads import files_sorted
 from stowage.session import Files, new_database
 from stowage.sinks import parts as P
+from stowage.sinks import upkeep as U
+from stowage.sinks.swaps import Swaps
 from stowage.spec import TableSpec
 
 SCHEMA = "day date, carrier string, num int, v int"
@@ -111,10 +113,10 @@ def test_compaction_reads_only_listed_parts_and_is_done_once(spark, scratch):
         P.attach_load(spark, table, scratch, load)
     expected = spark.table(table).count()
     listed = [("a", p) for p, _ in P.load_partitions(spark, scratch, "a")]
-    assert P.rows_of_parts(spark.table(table), listed).count() == rows(spark).count()
-    first = P.compact_fragmented(spark, table, spec, scratch, "c1").collect()
+    assert U.rows_of_parts(spark.table(table), listed).count() == rows(spark).count()
+    first = U.compact_fragmented(spark, table, spec, scratch, "c1").collect()
     assert all(r.compacted and r.files_after == 1 for r in first)
-    again = P.compact_fragmented(spark, table, spec, scratch, "c2").collect()
+    again = U.compact_fragmented(spark, table, spec, scratch, "c2").collect()
     assert not any(r.compacted for r in again)
     assert spark.table(table).count() == expected
 
@@ -137,10 +139,7 @@ def test_compaction_keeps_every_row_in_one_sorted_file_per_partition(spark, scra
     db = new_database(spark, scratch)
     table = P.create_live_table(spark, f"{db}.t", spec, f"{scratch}/live")
     P.attach_loads(spark, table, scratch, ["c0", "c1", "c2"])
-    live = spark.table(table)
-    replaced = [(r[0], r[1]) for r in live.select(P.LOAD_ID, PARTITION_ID).distinct().collect()]
-    P.compact_parts(spark, live, spec, scratch, "compacted")
-    P.swap_in_compacted(spark, table, scratch, "compacted", replaced)
+    U.merge_parts(Swaps(spark, table, scratch), spec, "compacted", P.live_parts(spark, table))
     after = spark.table(table)
     assert after.count() == 3 * 210
     assert {r[0] for r in after.select(P.LOAD_ID).distinct().collect()} == {"compacted"}
@@ -195,7 +194,7 @@ def test_fragmented_compaction_rewrites_only_partitions_with_many_files(spark, s
         for r in spark.table(table).groupBy(PARTITION_ID).agg(F.countDistinct(files), F.collect_set(files), F.count(F.lit(1))).collect()
     }
     assert before["202401"][0] >= 2
-    report = {r.partition_id: r for r in P.compact_fragmented(spark, table, spec, scratch, "fc").collect()}
+    report = {r.partition_id: r for r in U.compact_fragmented(spark, table, spec, scratch, "fc").collect()}
     assert set(report) == set(before)
     after = {
         r[0]: set(r[1]) for r in spark.table(table).groupBy(PARTITION_ID).agg(F.collect_set(files)).collect()
