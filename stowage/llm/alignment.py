@@ -46,11 +46,11 @@ class Tokens:
     A word that its tokens do not spell out has the id ``UNSPELLED`` instead.
     """
 
-    def __init__(self, entries: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, entries: list[bytes], encode: Callable[[str], list[int]]):
         self.entries = entries
         self.sizes = np.array([len(e) for e in entries], np.int64)
         self.by_word = not any(re.search(r"\S ", e.decode("utf-8", "replace")) for e in entries)
-        self.known = WordIds(lambda words: list(map(self._spelled, words, encode(words))), 4)
+        self.known = WordIds(lambda word: self._spelled(word, encode(word)), 4)
 
     def _spelled(self, word: str, ids: list[int]) -> list[int]:
         return ids if b"".join([self.entries[i] for i in ids]) == f" {word}".encode() else [UNSPELLED]
@@ -58,7 +58,7 @@ class Tokens:
     def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its words."""
         words = texts if self.by_word else [[" ".join(t)] for t in texts]
-        return [np.frombuffer(ids, "<u4").astype(np.int64) for ids in self.known.of(words)]
+        return [np.frombuffer(self.known.of(w), "<u4").astype(np.int64) for w in words]
 
 
 def byte_level_tokens(model: bytes) -> Tokens:
@@ -66,7 +66,7 @@ def byte_level_tokens(model: bytes) -> Tokens:
     library = LibraryTokenizer(model, plain_specials=True, lead=" ")
     symbols = {c: b for b, c in BYTE_SYMBOLS.items()}
     entries = [library.tokenizer.id_to_token(i) or "" for i in range(library.tokenizer.get_vocab_size())]
-    return Tokens([bytes(symbols[c] for c in e) if all(c in symbols for c in e) else e.encode() for e in entries], library.words)
+    return Tokens([bytes(symbols[c] for c in e) if all(c in symbols for c in e) else e.encode() for e in entries], library.word)
 
 
 def piece_tokens(model: bytes) -> Tokens:
@@ -78,7 +78,7 @@ def piece_tokens(model: bytes) -> Tokens:
     for i in range(pieces.vocab_size()):
         piece = pieces.id_to_piece(i)
         entries.append(bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode())
-    return Tokens(entries, lambda words: pieces.encode(words, num_threads=1))
+    return Tokens(entries, pieces.encode_as_ids)
 
 
 @functools.lru_cache(maxsize=2)

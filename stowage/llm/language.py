@@ -53,7 +53,9 @@ def parts(texts: Iterable[str], size: int = PART_CHARS) -> Iterator[tuple[list[i
 
 def _grams(group: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all n-grams in a group of texts, by order; where each text starts; its number of letters."""
-    lowered = [f" {t.lower()} " for t in group]
+    # So many blanks that no n-gram of a text reaches a letter of the next one.
+    before = " " * (max(GRAMS) - 1)
+    lowered = [f"{before}{t.lower()} " for t in group]
     points = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
     starts = np.cumsum([0, *map(len, lowered)])[:-1]
     points = _letters()[points]

@@ -154,14 +154,14 @@ class PackedTokens:
         apart, together = sum(self.library.whole(["a", "b", "."]), []), self.library.whole(["\ta\n b  .\r\n"])[0]
         added = self.library.tokenizer.get_added_tokens_decoder().values()
         self.by_word = apart == together and not any(t.lstrip or t.rstrip or len(t.content.split()) != 1 for t in added)
-        self.known = WordIds(lambda words: self.library.words([w.decode() for w in words]), self.width)
+        self.known = WordIds(lambda word: self.library.word(word.decode()), self.width)
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.by_word:
-            return self.known.of([text.encode().split() for text in texts])
+            return [self.known.of(text.encode().split()) for text in texts]
         return [self.pack(ids) for ids in self.library.whole(texts)]
 
 

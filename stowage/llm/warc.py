@@ -198,8 +198,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                             rows, size = [], 0
                     yield pd.DataFrame(rows, columns=names)
 
-    # One file is one unit of work.
-    return archives.select("path").repartition("path").mapInPandas(scan, CHUNKS)
+    # Each file is a task's work of its own, however little its row weighs.
+    return archives.select("path").repartitionByRange(max(archives.count(), 1), "path").mapInPandas(scan, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

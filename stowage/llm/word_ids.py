@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Callable, Hashable
 from unicodedata import is_normalized
 
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 LONGEST_KEPT = 64
 ENDINGS = string.punctuation.replace("'", "")
 # The characters by which byte-level tokenizers write bytes: printable ones as themselves, the others from 256 on.
@@ -21,29 +21,28 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_SYMBOLS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
-class WordIds:
-    """Packed ids of words; words not seen lately are forgotten in turn."""
+class WordIds(dict):
+    """Packed ids by word; a word not in it is encoded when asked for, and words not asked for lately are forgotten."""
 
-    def __init__(self, encode: Callable[[list], list[list[int]]], width: int):
-        self.encode, self.kind = encode, {2: "H", 4: "I"}[width]
-        self.recent: dict[Hashable, bytes] = {}
+    def __init__(self, encode: Callable[[Hashable], list[int]], width: int, kept: int = KEPT_WORDS):
+        self.encode, self.kind, self.kept = encode, {2: "H", 4: "I"}[width], kept
         self.older: dict[Hashable, bytes] = {}
 
-    def of(self, texts: list[list]) -> list[bytes]:
-        """The packed ids of texts, each given as the list of its words."""
-        new = set().union(*texts).difference(self.recent)
-        if len(self.recent) + len(new) > KEPT_WORDS:
-            self.older, self.recent = self.recent, {}
-            new = set().union(*texts)
-        self.recent.update([(w, self.older[w]) for w in new if w in self.older])
-        new = [w for w in new if w not in self.recent]
-        kind = self.kind
-        self.recent.update([(w, array(kind, ids).tobytes()) for w, ids in zip(new, self.encode(new), strict=True)])
-        packed = [b"".join(map(self.recent.__getitem__, words)) for words in texts]
-        for word in new:
+    def __missing__(self, word: Hashable) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array(self.kind, self.encode(word)).tobytes()
             if len(word) > LONGEST_KEPT:
-                del self.recent[word]
-        return packed
+                return ids
+        if len(self) >= self.kept:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def of(self, words: list) -> bytes:
+        """The packed ids of a text, given as its words."""
+        return b"".join(map(self.__getitem__, words))
 
 
 def _symbols(text: str) -> str:
@@ -74,27 +73,24 @@ class LibraryTokenizer:
         self.marker = _symbols(lead)
         same = not normal or self.folds or normal.normalize_str(sample) == sample
         self.direct = same and pieces == [self.marker + _symbols(sample), ENDINGS]
-        self.endings: dict[str, list[int]] = {"": []}
+        self.endings: dict[str, list[int]] = {}
+        self.tokenize = self.tokenizer.model.tokenize
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def words(self, words: list[str]) -> list[list[int]]:
-        found, rest = [], []
-        tokenize, endings = self.tokenizer.model.tokenize, self.endings
-        for i, word in enumerate(words):
-            stem = word.rstrip(ENDINGS)
-            unit = stem.lower() if self.folds else stem
-            if not (self.direct and stem.isalpha() and (stem.isascii() or unit.isalpha() and "Σ" not in stem and is_normalized("NFC", stem))):
-                found.append(None)
-                rest.append(i)
-                continue
+    def word(self, word: str) -> list[int]:
+        """The ids of one word, with the lead before it."""
+        stem = word.rstrip(ENDINGS)
+        unit = stem.lower() if self.folds else stem
+        if not (self.direct and stem.isalpha() and (stem.isascii() or unit.isalpha() and "Σ" not in stem and is_normalized("NFC", stem))):
+            return self.whole([self.lead + word])[0]
+        ids = [t.id for t in self.tokenize(self.marker + (unit if unit.isascii() else _symbols(unit)))]
+        if len(stem) < len(word):
             end = word[len(stem) :]
-            if end not in endings:
-                if len(endings) > 1000:
-                    endings = self.endings = {"": []}
-                endings[end] = self.whole([end])[0]
-            found.append([t.id for t in tokenize(self.marker + (unit if unit.isascii() else _symbols(unit)))] + endings[end])
-        for i, ids in zip(rest, self.whole([self.lead + words[i] for i in rest]), strict=True):
-            found[i] = ids
-        return found
+            if end not in self.endings:
+                if len(self.endings) > 1000:
+                    self.endings.clear()
+                self.endings[end] = self.whole([end])[0]
+            ids += self.endings[end]
+        return ids

@@ -206,6 +206,30 @@ def test_language_held_out_accuracy(spark, data_dir):
     assert sum(r.lang == r.lang_pred for r in found) > 0.98 * len(found)
 
 
+def test_a_text_has_the_same_language_alone_and_in_any_company(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    model = language.train(table)
+    texts = ["de la", "un", "la casa", "der", "the end"]
+
+    def scored(values):
+        rows = spark.createDataFrame([(v,) for v in values], "text string").coalesce(1)
+        return {r.text: tuple(r.found) for r in rows.select("text", language.predict(model, language.F.col("text"), spark).alias("found")).collect()}
+
+    alone = {t: scored([t])[t] for t in texts}
+    assert scored([x for t in texts for x in (t, "zebra", t, "ñandú")]).items() >= alone.items()
+
+
+def test_archives_are_read_by_several_tasks(spark, scratch):
+    spark.range(40).selectExpr("id as page_id", "'u' as url", "repeat('x', 200) || id as html").repartition(8).write.parquet(f"{scratch}/pages")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))
+    try:
+        archives = warc.write_archives(spark.read.parquet(f"{scratch}/pages"), f"{scratch}/warc")
+        tasks = warc.read_archives(archives).select(warc.F.spark_partition_id().alias("task"), "record_id")
+        assert tasks.count() == 40 and archives.count() > 2 and tasks.select("task").distinct().count() > archives.count() / 2
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_language_of_odd_texts(docs):
     found = {r.doc_id: r for r in language.identify(docs).collect()}
     assert {found[i].lang_pred for i in (5, 6, 7, 8)} == {"und"} and found[10].lang_pred == "en"
