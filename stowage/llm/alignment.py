@@ -97,6 +97,7 @@ def irregular_groups(a: list[int], b: list[int]) -> tuple[list[int], list[int],
     are linked one to one, in order.
     """
     from_a, from_b, groups = [], [], []
+    link_a, link_b = from_a.append, from_b.append
     i = j = 0
     n = len(a)
     while i < n:
@@ -116,22 +117,28 @@ def irregular_groups(a: list[int], b: list[int]) -> tuple[list[int], list[int],
         first_a, first_b = i, j
         end_a, end_b = a[i], b[j]
         while end_a != end_b:
-            from_a.append(i)
-            from_b.append(j)
+            link_a(i)
+            link_b(j)
             if end_a < end_b:
                 i += 1
                 end_a = a[i]
             else:
                 j += 1
                 end_b = b[j]
-        from_a.append(i)
-        from_b.append(j)
+        link_a(i)
+        link_b(j)
         i += 1
         j += 1
         groups.append((first_a, i, first_b, j))
     return from_a, from_b, groups
 
 
+@functools.lru_cache(maxsize=16)
+def _numbers(count: int, mark: str) -> np.ndarray:
+    """The numbers below ``count`` as text, each with ``mark`` behind it."""
+    return np.array([f"{i}{mark}" for i in range(count)], object)
+
+
 class Aligned:
     """The tokens of several texts side by side, aligned; ``a`` and ``b`` hold each text's ids."""
 
@@ -155,8 +162,7 @@ class Aligned:
 
     def groups_text(self) -> list[str]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
-        numbers = [np.array([f"{i}{mark}" for i in range(int(max(ids.max(), 0)) + 1)], object) for ids, mark in
-                   ((self.a, ","), (self.a, "|"), (self.b, ","), (self.b, ";"))]
+        numbers = [_numbers(1 << int(ids.max()).bit_length(), mark) for ids, mark in ((self.a, ","), (self.a, "|"), (self.b, ","), (self.b, ";"))]
         next_a, next_b = np.flatnonzero(self.last_a) + 1, np.flatnonzero(self.last_b) + 1
         group_a, group_b = np.cumsum(self.last_a) - self.last_a, np.cumsum(self.last_b) - self.last_b
         written = np.empty(len(self.a) + len(self.b), object)
