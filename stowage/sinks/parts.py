@@ -345,6 +345,11 @@ def add_parts(spark: SparkSession, table: str, parts: list[tuple[str, str, str]]
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")
 
 
+def set_folder(spark: SparkSession, table: str, load_id: str, partition: str, folder: str) -> None:
+    """Let a live part be read from another folder, in one step."""
+    spark.sql(f"ALTER TABLE {table} {_part(load_id, partition)} SET LOCATION {_sql_text(folder)}")
+
+
 def drop_parts(spark: SparkSession, table: str, parts: list[tuple[str, str]]) -> None:
     """Unregister parts (load id, partition id) from a live table; their files stay where they are."""
     for low in range(0, len(parts), CATALOG_BATCH):
