@@ -173,12 +173,11 @@ class Aligned:
 
     def linked_pairs(self, n_b: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each text's different pairs of linked ids, as ``a * n_b + b``, and how often each is linked."""
-        text, pair = self.text_of_a[self.link_a], self.a[self.link_a] * n_b + self.b[self.link_b]
-        order = np.lexsort((pair, text))
-        text, pair = text[order], pair[order]
-        first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (text[1:] != text[:-1])]))
-        cuts = np.searchsorted(text[first], np.arange(1, len(self.n_a)))
-        return list(zip(np.split(pair[first], cuts), np.split(np.diff(np.append(first, len(pair))), cuts), strict=True))
+        pair = self.a[self.link_a] * n_b + self.b[self.link_b]
+        room = int(pair.max()) + 1
+        keys, times = np.unique(self.text_of_a[self.link_a] * room + pair, return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(1, len(self.n_a)) * room)
+        return list(zip(np.split(keys % room, cuts), np.split(times, cuts), strict=True))
 
 
 def _aligned(tokens_a: Tokens, tokens_b: Tokens, texts: list[str]) -> tuple[np.ndarray, Aligned | None]:
