@@ -1,21 +1,17 @@
-"""Mixing sources to target weights, each block's slot computed on its own.
-
-Each source is cut into blocks of equal text size.  The sources are the leaves
-of a binary tree that joins the two lightest nodes first.  Of the first m blocks
-of a node, its first child gets m times its part of the node's weight, rounded,
-and the other child the rest.  So the place of a block among those of its source
-gives its place among those of the next node up, and at the root its slot.
-
-A node is at most half a block off its part of what its parent has.  Weights grow
-towards the root at least like Fibonacci numbers, so a source's roundings add up to
-less than two blocks, however long the mixture and however many the sources.
+"""Mixing sources to target weights by release times and deadlines.
+
+Each source is cut into blocks of equal text size, and the mixture is a row of
+slots for one block each.  A source's weight is a whole number of slots in a
+cycle, its share.  Its k-th block may come as soon as the source's part of the
+slots so far exceeds k blocks, and must have come before that part exceeds k + 1.
+Each slot takes, of the blocks that may come, the one with the earliest deadline.
+No deadline is missed, so a source is always less than one block off its weight.
+After a cycle every source has had exactly its share, and the same order starts again:
+one cycle, whose length does not depend on the documents, gives every block's slot.
 """
 
 from __future__ import annotations
 
-import math
-from heapq import heapify, heappop, heappush
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,53 +19,65 @@ from pyspark.sql import functions as F
 from stowage.llm.tables import free_name, numbered, read, stored, text_of
 
 BLOCK_BYTES = 1 << 18
-# Weights are whole parts of this: fine enough for a hundred million slots, and products of two fit into 64 bits.
-WHOLE = 1 << 30
-PATHS = "source string, path array<struct<own bigint, all bigint, first int>>"
-# From a block's place in its source, node by node, to its slot; whole numbers only.
-SLOT = """aggregate(path, {block}, (k, p) -> (2 * k + 1) div (2 * p.own) * p.all
-    + ((2 * k + 1) % (2 * p.own) * p.all - p.first) div (2 * p.own))"""
-
-
-def whole_weights(sizes: dict[str, int], weights: dict[str, float] | None = None) -> dict[str, int]:
-    """The target weight of each source in ``sizes`` (its bytes), in parts of ``WHOLE``.
+# Slots in a cycle, and so how finely weights are told apart; more where there are many sources.
+CYCLE = 1 << 17
+CYCLE_PER_SOURCE = 16
+# Slots are filled in runs of this many, so that the list of all filled slots is seldom copied.
+RUN = 512
+# In each slot the blocks released there join those waiting, and the one with the earliest deadline goes.
+FILL_SLOT = """transform(array(concat(s.waiting, released.blocks)), w -> named_struct(
+    'waiting', array_remove(w, array_min(w)), 'filled', concat(s.filled, array(array_min(w)))))[0]"""
+FILL_RUN = f"""transform(
+    array(aggregate(run.slots, named_struct('waiting', r.waiting, 'filled', cast(array() as array<bigint>)), (s, released) -> {FILL_SLOT})),
+    f -> named_struct('waiting', f.waiting, 'filled', concat(r.filled, f.filled)))[0]"""
+FILL = f"""aggregate(runs, named_struct('waiting', cast(array() as array<bigint>), 'filled', cast(array() as array<bigint>)),
+    (r, run) -> {FILL_RUN}, r -> r.filled)"""
+
+
+def shares(sources: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``source`` and ``share``, its slots in a cycle, for each row of ``sources`` (``source``, ``bytes``).
 
     Without ``weights``, a source weighs the square root of its size, which
     lifts small sources.  A source that ``weights`` does not name, or with a
-    weight of nought, gets the least weight there is and so comes after the
-    others: mixing leaves nothing out.
+    weight of nought, gets one slot in a cycle: mixing leaves nothing out.
     """
-    found = {s: math.sqrt(max(n, 1)) if weights is None else float(weights.get(s) or 0) for s, n in sizes.items()}
-    total = sum(found.values()) or 1.0
-    return {s: max(1, round(WHOLE * w / total)) for s, w in found.items()}
-
-
-def paths(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
-    """For each source its ``path`` through the tree: the weights of a node and of its parent, and if it is the first child."""
-    nodes = [(weight, i) for i, (_, weight) in enumerate(sorted(weights.items()))]
-    above: dict[int, tuple[int, int, int, int]] = {}
-    heapify(nodes)
-    for parent in range(len(nodes), 2 * len(nodes) - 1):
-        pair = heappop(nodes), heappop(nodes)
-        total = pair[0][0] + pair[1][0]
-        for first, (weight, node) in zip((1, 0), pair, strict=True):
-            above[node] = (parent, weight, total, first)
-        heappush(nodes, (total, parent))
-    rows = []
-    for node, source in enumerate(sorted(weights)):
-        path = []
-        while node in above:
-            node, *step = above[node]
-            path.append(tuple(step))
-        rows.append((source, path))
-    return spark.createDataFrame(rows, PATHS)
-
-
-def cycle(shared: DataFrame) -> DataFrame:
-    """The slots after which sources with whole-number shares (``source``, ``share``) start again: ``source``, ``k`` (its k-th block, from 0), ``slot``."""
-    found = paths(shared.sparkSession, {r["source"]: r["share"] for r in shared.collect()}).join(shared, "source")
-    found = found.select("source", "path", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("share").cast("bigint") - 1)).alias("k"))
-    return found.select("source", "k", F.expr(SLOT.format(block="k")).alias("slot"))
+    if weights is None:
+        weighed = sources.select("source", F.sqrt(F.greatest("bytes", F.lit(1))).alias("weight"))
+    else:
+        given = sources.sparkSession.createDataFrame([(s, float(w or 0)) for s, w in weights.items()], "source string, weight double")
+        weighed = sources.select("source").join(given, "source", "left").select("source", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    # Running totals are rounded, not weights, so that the shares add up to the cycle.
+    slots = F.greatest(F.lit(CYCLE), CYCLE_PER_SOURCE * F.count("*").over(W.partitionBy()))
+    running = F.sum("weight").over(W.orderBy("source").rowsBetween(W.unboundedPreceding, 0))
+    part = F.coalesce(F.try_divide(running, F.sum("weight").over(W.partitionBy())), F.lit(0.0))
+    ends = weighed.select("source", F.round(slots * part).cast("bigint").alias("end"))
+    share = F.col("end") - F.lag("end", 1, 0).over(W.orderBy("source"))
+    return ends.select("source", F.greatest(share, F.lit(1)).alias("share"))
+
+
+def cycle(shares: DataFrame) -> DataFrame:
+    """The order of a cycle, for whole-number shares (``source``, ``share``): ``source``, ``k`` (its k-th block, from 0), ``slot``."""
+    whole = W.partitionBy()
+    known = shares.select(
+        "source",
+        F.col("share").cast("bigint").alias("share"),
+        (F.row_number().over(W.orderBy("source")) - 1).alias("number"),
+        F.count("*").over(whole).alias("sources"),
+        F.sum("share").over(whole).alias("slots"),
+    )
+    blocks = known.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("share") - 1)).alias("k")).selectExpr(
+        "k * slots div share as slot",
+        # A block is named by its deadline and its source: the least name has the earliest deadline.
+        "((k + 1) * slots + share - 1) div share * sources + number as block",
+    )
+    released = blocks.groupBy("slot").agg(F.collect_list("block").alias("blocks"))
+    slots = known.where("number = 0").select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1)).alias("slot"))
+    slots = slots.join(released, "slot", "left").selectExpr("slot", "coalesce(blocks, cast(array() as array<bigint>)) as blocks")
+    runs = slots.groupBy(F.expr(f"slot div {RUN}").alias("run")).agg(F.sort_array(F.collect_list(F.struct("slot", "blocks"))).alias("slots"))
+    filled = runs.agg(F.sort_array(F.collect_list(F.struct("run", "slots"))).alias("runs")).select(F.posexplode(F.expr(FILL)).alias("slot", "block"))
+    filled = filled.join(known, F.col("block") % F.col("sources") == F.col("number"))
+    k = F.row_number().over(W.partitionBy("source").orderBy("slot")) - 1
+    return filled.select("source", k.cast("bigint").alias("k"), F.col("slot").cast("bigint").alias("slot"))
 
 
 def schedule(
@@ -85,7 +93,7 @@ def schedule(
     Per row of ``docs``: the id, the source, ``n_bytes``, its ``block`` within
     the source, the ``slot`` of that block in the mixture, and ``start``, where
     in its source the document starts.  Reading by ``slot`` and ``start`` keeps
-    every source within two blocks of its weight until the first runs out; the
+    every source within a block of its share until the first runs out; the
     slots of a source without blocks stay empty, and the others keep their
     proportions.  Documents of a source are in a fixed random order.  All rows
     are placed; a null source is the source with the empty name, a null text has
@@ -94,10 +102,11 @@ def schedule(
     rows = numbered(docs.select(F.col(id).alias("_id"), text_of(source).alias("source"), F.octet_length(text_of(text)).cast("bigint").alias("n_bytes")))
     rows = rows.withColumn("_order", F.xxhash64("_id", "_row"))
     sources = stored(rows.groupBy("source").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n")), "sources")
-    sizes = {r["source"]: r["bytes"] for r in sources.collect()}
-    routes = stored(paths(docs.sparkSession, whole_weights(sizes, weights)), "paths")
+    parts = stored(shares(sources, weights), "shares")
+    order = stored(cycle(parts), "cycle")
+    sources = sources.join(parts.withColumn("_slots", F.sum("share").over(W.partitionBy())), "source")
     # Sizes are summed up within pieces of a source, as many as the root of its rows: no task holds a whole source.
-    rows = rows.join(sources.select("source", F.ceil(F.sqrt("n")).alias("_pieces")), "source")
+    rows = rows.join(sources.select("source", "share", "_slots", F.ceil(F.sqrt("n")).alias("_pieces")), "source")
     rows = rows.withColumn("_piece", F.pmod("_order", F.col("_pieces"))).drop("_pieces")
     pieces = rows.groupBy("source", "_piece").agg(F.sum("n_bytes").alias("_size"))
     before = W.partitionBy("source").orderBy("_piece").rowsBetween(W.unboundedPreceding, -1)
@@ -106,7 +115,8 @@ def schedule(
     rows = rows.withColumn("_within", F.coalesce(F.sum("n_bytes").over(before), F.lit(0))).join(pieces, ["source", "_piece"])
     rows = rows.withColumn("start", F.col("_before") + F.col("_within"))
     rows = rows.withColumn("block", F.floor(F.col("start") / block_bytes))
-    rows = rows.join(routes, "source").withColumn("slot", F.expr(SLOT.format(block="block")))
+    rows = rows.withColumn("k", F.col("block") % F.col("share")).join(order, ["source", "k"])
+    rows = rows.withColumn("slot", F.expr("block div share * _slots + slot"))
     return rows.select("_row", F.col("_id").alias(id), F.col("source").alias(source), "n_bytes", "block", "slot", "start")
 
 

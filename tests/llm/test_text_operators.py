@@ -236,14 +236,29 @@ def test_language_of_odd_texts(docs):
     assert language.with_known_language(docs).columns == docs.columns
 
 
-def test_mixing_keeps_to_its_shares(spark, docs):
-    shares = {"a": 5, "b": 3, "c": 1, "d": 90}
+def earliest_deadline_first(shares):
+    """The source of each slot of a cycle, by going through the slots one at a time."""
+    cycle, placed, order = sum(shares.values()), dict.fromkeys(sorted(shares), 0), []
+    for slot in range(cycle):
+        free = [(-(-(k + 1) * cycle // shares[s]), s) for s, k in placed.items() if k < shares[s] and k * cycle // shares[s] <= slot]
+        order.append(min(free)[1])
+        placed[order[-1]] += 1
+    return order
+
+
+@pytest.mark.parametrize("shares", [{"a": 5, "b": 3, "c": 1, "d": 90}, {"a": 1}, {f"s{i:03}": 1 + i * i % 37 for i in range(150)}])
+def test_a_cycle_goes_by_earliest_deadline(spark, shares):
     slots = mixing.cycle(spark.createDataFrame(list(shares.items()), "source string, share int")).orderBy("slot").collect()
-    assert [r.slot for r in slots] == list(range(99))
+    assert [r.source for r in slots] == earliest_deadline_first(shares)
     placed = collections.Counter()
-    for r in slots:
+    for slot, r in enumerate(slots):
+        assert (r.slot, r.k) == (slot, placed[r.source])
         placed[r.source] += 1
-        assert all(abs(placed[s] - (r.slot + 1) * n / 99) < 1 for s, n in shares.items())
+        assert all(abs(placed[s] - (slot + 1) * n / len(slots)) < 1 for s, n in shares.items())
+
+
+def test_mixing_leaves_nothing_out(spark, docs, nothing):
+    assert mixing.schedule(nothing).isEmpty()
     found = mixing.schedule(docs, {"s0": 0.9, "s1": 0.1}, block_bytes=500).collect()
     assert len(found) == len(ROWS) and len({(r.slot, r.source) for r in found}) == len({r.slot for r in found})
     whole = mixing.mixed(docs)
@@ -260,8 +275,9 @@ def test_mixing_keeps_to_exact_weights(spark, scratch, small):
     placed = collections.Counter()
     for r in found:
         placed[r.source] += 1
-        assert abs(placed[r.source] - (r.slot + 1) * weights[r.source]) < 2
-    assert abs(placed["big"] - 1200) < 2
+        # A cycle has 2 ** 17 slots, so over 4000 slots a share is at most a thirtieth of a block off its weight.
+        assert abs(placed[r.source] - (r.slot + 1) * weights[r.source]) < 1 + 4000 / mixing.CYCLE
+    assert abs(placed["big"] - 1200) < 1 + 4000 / mixing.CYCLE
 
 
 def test_tokens_can_be_put_in_mixture_order(spark, scratch):
