@@ -24,6 +24,8 @@ CYCLE = 1 << 17
 CYCLE_PER_SOURCE = 16
 # Slots are filled in runs of this many, so that the list of all filled slots is seldom copied.
 RUN = 512
+# Room for the number of a source in the name of a block.
+NUMBER_BITS = 24
 # In each slot the blocks released there join those waiting, and the one with the earliest deadline goes.
 FILL_SLOT = """transform(array(concat(s.waiting, released.blocks)), w -> named_struct(
     'waiting', array_remove(w, array_min(w)), 'filled', concat(s.filled, array(array_min(w)))))[0]"""
@@ -62,20 +64,19 @@ def cycle(shares: DataFrame) -> DataFrame:
         "source",
         F.col("share").cast("bigint").alias("share"),
         (F.row_number().over(W.orderBy("source")) - 1).alias("number"),
-        F.count("*").over(whole).alias("sources"),
         F.sum("share").over(whole).alias("slots"),
     )
     blocks = known.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("share") - 1)).alias("k")).selectExpr(
         "k * slots div share as slot",
         # A block is named by its deadline and its source: the least name has the earliest deadline.
-        "((k + 1) * slots + share - 1) div share * sources + number as block",
+        f"shiftleft(((k + 1) * slots + share - 1) div share, {NUMBER_BITS}) + number as block",
     )
     released = blocks.groupBy("slot").agg(F.collect_list("block").alias("blocks"))
     slots = known.where("number = 0").select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1)).alias("slot"))
     slots = slots.join(released, "slot", "left").selectExpr("slot", "coalesce(blocks, cast(array() as array<bigint>)) as blocks")
     runs = slots.groupBy(F.expr(f"slot div {RUN}").alias("run")).agg(F.sort_array(F.collect_list(F.struct("slot", "blocks"))).alias("slots"))
     filled = runs.agg(F.sort_array(F.collect_list(F.struct("run", "slots"))).alias("runs")).select(F.posexplode(F.expr(FILL)).alias("slot", "block"))
-    filled = filled.join(known, F.col("block") % F.col("sources") == F.col("number"))
+    filled = filled.withColumn("number", F.col("block").bitwiseAND((1 << NUMBER_BITS) - 1)).join(known.select("number", "source"), "number")
     k = F.row_number().over(W.partitionBy("source").orderBy("slot")) - 1
     return filled.select("source", k.cast("bigint").alias("k"), F.col("slot").cast("bigint").alias("slot"))
 
@@ -102,9 +103,9 @@ def schedule(
     rows = numbered(docs.select(F.col(id).alias("_id"), text_of(source).alias("source"), F.octet_length(text_of(text)).cast("bigint").alias("n_bytes")))
     rows = rows.withColumn("_order", F.xxhash64("_id", "_row"))
     sources = stored(rows.groupBy("source").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n")), "sources")
-    parts = stored(shares(sources, weights), "shares")
-    order = stored(cycle(parts), "cycle")
-    sources = sources.join(parts.withColumn("_slots", F.sum("share").over(W.partitionBy())), "source")
+    sources = sources.join(shares(sources, weights), "source")
+    sources = stored(sources.select("source", "share", F.sum("share").over(W.partitionBy()).alias("_slots"), "n"), "shares")
+    order = stored(cycle(sources), "cycle")
     # Sizes are summed up within pieces of a source, as many as the root of its rows: no task holds a whole source.
     rows = rows.join(sources.select("source", "share", "_slots", F.ceil(F.sqrt("n")).alias("_pieces")), "source")
     rows = rows.withColumn("_piece", F.pmod("_order", F.col("_pieces"))).drop("_pieces")
@@ -112,6 +113,8 @@ def schedule(
     before = W.partitionBy("source").orderBy("_piece").rowsBetween(W.unboundedPreceding, -1)
     pieces = stored(pieces.select("source", "_piece", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")), "pieces")
     before = W.partitionBy("source", "_piece").orderBy("_order", "_row").rowsBetween(W.unboundedPreceding, -1)
+    # Named here, since Spark would else keep rows dealt by source alone, if the join above did so.
+    rows = rows.repartition("source", "_piece")
     rows = rows.withColumn("_within", F.coalesce(F.sum("n_bytes").over(before), F.lit(0))).join(pieces, ["source", "_piece"])
     rows = rows.withColumn("start", F.col("_before") + F.col("_within"))
     rows = rows.withColumn("block", F.floor(F.col("start") / block_bytes))
