@@ -1,7 +1,8 @@
 """Quality classification by the perplexity of a Kneser-Ney language model.
 
-The model is an interpolated modified Kneser-Ney model of character 4-grams,
-counted over trusted texts.  Counts, continuation counts, discounts and the
+The model is an interpolated modified Kneser-Ney model of character 6-grams,
+counted over trusted texts.  Six characters reach across the ends of words, so that
+well-spelled words in senseless order score worse than prose.  Counts, continuation counts, discounts and the
 recursion over orders are joins and aggregations on n-grams, so the model is
 never in one place and may grow with the corpus.  Each task that scans
 documents gets the log probabilities of just those n-grams that occur in its
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from stowage.llm.tables import for_tasks, numbered, read, shipped, stored, task_of, task_rows, text_of
 
-ORDER = 4
-SYMBOL_BITS = 15
+ORDER = 6
+CODE_POINTS = 0x110000
 PART_CHARS = 1 << 20
 # A quarter of the trusted texts is not counted: it tells how the model does on good text that it has not seen.
 HELD_OUT = 4
@@ -32,7 +33,7 @@ def _parts(texts) -> Iterator[tuple[list[int], list[str]]]:
     """Texts in groups of about ``PART_CHARS``, as their numbers and parts; a later part starts with the context it needs."""
     rows, group, chars = [], [], 0
     for row, text in enumerate(texts):
-        text = "\0" * (ORDER - 1) + text
+        text = "\0" * (ORDER - 1) + text.replace("\0", "\1")
         for start in range(0, len(text) - ORDER + 1, PART_CHARS):
             part = text[start : start + PART_CHARS + ORDER - 1]
             rows.append(row)
@@ -45,19 +46,25 @@ def _parts(texts) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, group
 
 
-def _grams(group: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character of each part, packed in a number, and how many each part has."""
+def _keys(symbols: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each n-gram, from the arrays of its first, second and further code points; used within a task only."""
+    keys = np.zeros(len(symbols[0]), np.uint64)
+    for column in symbols:
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + column
+    return keys
+
+
+def _grams(group: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-gram that ends at each character of each part, as its key and its text, and how many each part has."""
     points = np.frombuffer("".join(group).encode("utf-32-le", "replace"), np.uint32)
-    symbols = (points % np.uint32((1 << SYMBOL_BITS) - 1)).astype(np.int64) + 1
-    packed = np.zeros(len(symbols) - ORDER + 1, np.int64)
-    for i in range(ORDER):
-        packed = (packed << SYMBOL_BITS) | symbols[i : i + len(packed)]
+    windows = np.lib.stride_tricks.sliding_window_view(points, ORDER)
     sizes = np.array([len(part) for part in group])
     starts = np.cumsum(sizes) - sizes
-    inside = np.ones(len(symbols), bool)
+    inside = np.ones(len(points), bool)
     for i in range(ORDER - 1):  # n-grams that would begin in one part and end in the next
         inside[starts + sizes - 1 - i] = False
-    return packed[inside[: len(packed)]], sizes - ORDER + 1
+    inside = inside[: len(windows)]
+    return _keys([windows[:, i] for i in range(ORDER)])[inside], windows[inside].view(f"<U{ORDER}").ravel(), sizes - ORDER + 1
 
 
 def _count_grams(rows: DataFrame, trusted: str) -> DataFrame:
@@ -65,11 +72,12 @@ def _count_grams(rows: DataFrame, trusted: str) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, known = None, None
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            grams, place = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-            return grams, np.bincount(place, np.concatenate([n for _, n in held]), len(grams)).astype(np.int64)
+        def summed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, grams, n = (np.concatenate(column) for column in zip(*held, strict=True))
+            keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+            return keys, grams[first], np.bincount(place, n, len(keys)).astype(np.int64)
 
         for batch in batches:
             if task is None and len(batch):
@@ -77,17 +85,17 @@ def _count_grams(rows: DataFrame, trusted: str) -> DataFrame:
                 known = np.sort(task_rows(trusted, task, ["_row"])["_row"].to_numpy())
             trust = np.isin(batch["_row"].to_numpy(), known)
             for texts, group in _parts(batch["text"]):
-                grams, sizes = _grams(group)
-                own = np.repeat(trust[texts], sizes)
-                held += [(*np.unique(grams[own], return_counts=True),), ((g := np.unique(grams[~own])), np.zeros(len(g)))]
-                if len(held) > 32:
+                keys, grams, sizes = _grams(group)
+                keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+                held.append((keys, grams[first], np.bincount(place, np.repeat(trust[texts], sizes), len(keys)).astype(np.int64)))
+                if len(held) > 8:
                     held = [summed()]
         if held:
-            grams, n = summed()
-            for i in range(0, len(grams), 1 << 20):
-                yield pd.DataFrame({"task": task, "gram": grams[i : i + (1 << 20)], "n": n[i : i + (1 << 20)]})
+            _, grams, n = summed()
+            for i in range(0, len(grams), 1 << 17):
+                yield pd.DataFrame({"task": task, "gram": grams[i : i + (1 << 17)].tolist(), "n": n[i : i + (1 << 17)]})
 
-    return rows.mapInPandas(count, "task bigint, gram bigint, n bigint")
+    return rows.mapInPandas(count, "task bigint, gram string, n bigint")
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -109,16 +117,16 @@ def probabilities(grams: DataFrame, counts: DataFrame, order: int = ORDER) -> Da
     counts = stored(counts, f"counts-{order}")
     ones, twos, more = _discounts(counts)
     off = F.when(F.col("c") == 1, ones).when(F.col("c") == 2, twos).otherwise(more)
-    context = F.shiftright("gram", SYMBOL_BITS)
+    context = F.substring("gram", 1, order - 1)
     contexts = counts.groupBy(context.alias("context")).agg(F.sum("c").alias("total"), F.sum(off).alias("off"))
     if order > 1:
-        suffix = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
+        suffix = F.substring("gram", 2, order - 1)
         lower = probabilities(
             grams.select(suffix.alias("gram")).distinct(), counts.groupBy(suffix.alias("gram")).agg(F.count("*").alias("c")), order - 1
         )
         grams = grams.withColumn("suffix", suffix).join(lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower")), "suffix")
     else:
-        grams = grams.withColumn("lower", F.lit(1.0 / (1 << SYMBOL_BITS)))
+        grams = grams.withColumn("lower", F.lit(1.0 / CODE_POINTS))
     found = grams.join(counts, "gram", "left").withColumn("context", context).join(contexts, "context", "left")
     p = F.coalesce((F.col("c") - off) / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("off") / F.col("total"), F.lit(1.0)) * F.col("lower")
     return stored(found.select("gram", p.alias("p")), f"probabilities-{order}")
@@ -153,12 +161,13 @@ def score(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "
             if task is None and len(batch):
                 task = int(batch["_row"].iloc[0]) >> 33
                 table = task_rows(logs, task, ["gram", "log_p"])
-                keys, values = table["gram"].to_numpy(), table["log_p"].to_numpy()
+                grams, values = np.array(table["gram"].to_pylist(), f"<U{ORDER}"), table["log_p"].to_numpy()
+                keys = _keys(list(grams.view(np.uint32).reshape(-1, ORDER).T))
                 order = np.argsort(keys)
                 keys, values = keys[order], values[order]
             sums, sizes = np.zeros(len(batch)), np.zeros(len(batch))
             for texts, group in _parts(batch["text"]):
-                found, n = _grams(group)
+                found, _, n = _grams(group)
                 distinct, place = np.unique(found, return_inverse=True)
                 held = n > 0
                 at = (np.cumsum(n) - n)[held]

@@ -4,9 +4,11 @@ import base64
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
+import zlib
 
 import pytest
 
@@ -307,10 +309,60 @@ def test_warc_round_trip(spark, scratch):
 
 
 def test_kneser_ney_probabilities_sum_to_one(spark):
-    one = 1 << perplexity.SYMBOL_BITS
-    counts = spark.createDataFrame([(1 * one + 2, 3), (1 * one + 3, 1), (2 * one + 3, 2)], "gram bigint, c bigint")
-    asked = spark.range(one).selectExpr(f"{one} + id as gram")
-    assert abs(perplexity.probabilities(asked, counts, 2).selectExpr("sum(p)").head()[0] - 1) < 1e-6
+    counts = spark.createDataFrame([("ab", 3), ("ac", 1), ("bc", 2)], "gram string, c bigint")
+    asked = spark.createDataFrame([("ab",), ("ac",), ("az",)], "gram string")
+    p = dict(perplexity.probabilities(asked, counts, 2).collect())
+    assert abs(p["ab"] + p["ac"] + (perplexity.CODE_POINTS - 2) * p["az"] - 1) < 1e-6
+
+
+def plain_model(texts, order=perplexity.ORDER):
+    """The same kind of model in dictionaries: gives the perplexity of a text."""
+    grams = lambda text: [("\0" * (order - 1) + text)[i : i + order] for i in range(len(text))]
+    levels = {order: collections.Counter(g for t in texts for g in grams(t))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = collections.Counter(g[1:] for g in levels[n + 1])
+    contexts = {}
+    for n, counts in levels.items():
+        n1, n2, n3, n4 = (sum(c == i for c in counts.values()) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 else 0.5
+        off = [1 - 2 * y * n2 / n1 if n1 else 0.5, 2 - 3 * y * n3 / n2 if n2 else 1.0, 3 - 4 * y * n4 / n3 if n3 else 1.5]
+        off = [min(max(d, 0.05), i + 0.95) for i, d in enumerate(off)]
+        totals = collections.defaultdict(lambda: [0, 0.0])
+        for g, c in counts.items():
+            totals[g[:-1]][0] += c
+            totals[g[:-1]][1] += off[min(c, 3) - 1]
+        contexts[n] = off, totals
+
+    def p(gram):
+        if not gram:
+            return 1 / perplexity.CODE_POINTS
+        off, totals = contexts[len(gram)]
+        if gram[:-1] not in totals:
+            return p(gram[1:])
+        total, taken = totals[gram[:-1]]
+        c = levels[len(gram)][gram]
+        return ((c - off[min(c, 3) - 1]) if c else 0) / total + taken / total * p(gram[1:])
+
+    return lambda text: math.exp(-sum(math.log(p(g)) for g in grams(text)) / len(text))
+
+
+def test_perplexity_equals_a_plain_model_and_rises_with_disorder(spark, scratch, monkeypatch):
+    """Sentences made up for the test; in the last two texts their words, or characters beyond the alphabet, are out of place."""
+    monkeypatch.setattr(perplexity, "PART_CHARS", 700)  # so that texts are cut into parts
+    r = random.Random(5)
+    nouns, verbs = ["the old miller", "a young sailor", "our neighbour", "the tall baker"], ["sells warm bread", "mends torn nets", "waits by the door"]
+    sentence = lambda: f"{r.choice(nouns)} {r.choice(verbs)} {r.choice(['every morning', 'when it rains', 'after the fair'])}. "
+    texts = {i: "".join(sentence() for _ in range(30)) for i in range(40)}
+    words = texts[39].split()
+    r.shuffle(words)
+    texts |= {40: " ".join(words), 41: texts[38][:200] + "漢字🙂\1é" * 3}
+    spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id bigint, text string, lang string").write.parquet(f"{scratch}/docs")
+    trusted = spark.createDataFrame([(i,) for i in range(30)], "doc_id bigint")
+    found = {x.doc_id: x for x in perplexity.score(spark.read.parquet(f"{scratch}/docs"), trusted).collect()}
+    plain = plain_model([texts[i] for i in range(30) if zlib.crc32(str(i).encode()) % perplexity.HELD_OUT])
+    for i, text in texts.items():
+        assert found[i].perplexity == pytest.approx(plain(text), rel=1e-4)
+    assert found[40].perplexity > 1.5 * max(found[i].perplexity for i in range(40)) and not found[40].kept
 
 
 def test_perplexity_tells_junk_from_prose(spark, scratch):
