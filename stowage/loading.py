@@ -22,7 +22,7 @@ from stowage.operators.audit import compare_partition_rows
 from stowage.operators.layout import partition_rows
 from stowage.sinks import parts as P
 from stowage.sources.csv import read_headers, read_with_header
-from stowage.spec import TableSpec
+from stowage.spec import TableSpec, definition_of
 
 FILE = "file"
 
@@ -60,6 +60,33 @@ def load_rows(spark: SparkSession, target: LiveTarget, load_id: str, rows: DataF
         raise LoadCountError(f"load {load_id} differs from its source: {[r.asDict() for r in wrong]}")
 
 
+class UnconvertibleRowsError(ValueError):
+    """Rows with values that do not convert to the columns of their table."""
+
+
+def load_into_table(spark: SparkSession, table: str, rows: DataFrame, load_id: str, root: str, as_of: str | None = None) -> LiveTarget:
+    """Load a feed into a live table of which only the name is known.
+
+    Columns, types, defaults, partition key, sort key and expiry rule are those
+    that the table carries.  Input columns without a namesake in it are left
+    out, omitted ones get their defaults.  A value that does not convert fails
+    the load before anything is written.  With ``as_of``, rows that have expired
+    by then are dropped.  Loads are staged under ``root``.
+    """
+    spec = definition_of(spark, table)
+    if spec is None:
+        raise ValueError(f"{table} carries no definition: it was not made by create_live_table")
+    target = LiveTarget(spec, table, f"{root}/staging", f"{root}/quarantine")
+    conformed = C.conform_once(rows.select(*[f"`{c}`" for c in rows.columns if c in spec.column_names]), spec)
+    try:
+        if not conformed.quarantine.isEmpty():
+            raise UnconvertibleRowsError(f"load {load_id} has values that do not convert to {table}")
+        load_rows(spark, target, load_id, conformed.rows if as_of is None else C.expire_rows(conformed.rows, spec.ttl, as_of))
+    finally:
+        conformed.release()
+    return target
+
+
 def _listed_path(path: Column) -> Column:
     """A row's file path, which comes URL-encoded, as a listing of the folder spells it."""
     return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "file:/")
@@ -168,4 +195,4 @@ def drop_files(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> Dat
     return listed.select(F.col("path").alias(FILE))
 
 
-__all__ = ["FILE", "FileLedger", "LiveTarget", "LoadCountError", "drop_files", "load_drop_files", "load_rows"]
+__all__ = ["FILE", "FileLedger", "LiveTarget", "LoadCountError", "UnconvertibleRowsError", "drop_files", "load_drop_files", "load_into_table", "load_rows"]

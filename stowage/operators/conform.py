@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.functions.convert import convert_value, strip_space, type_zero
-from stowage.spec import ColumnSpec, TableSpec
+from stowage.spec import ColumnSpec, TableSpec, definition_of
 
 BAD_COLUMNS = "bad_columns"
 RAW_VALUES = "_raw"
@@ -358,11 +358,12 @@ def quarantine_rows(df: DataFrame, spec: TableSpec, keep=()) -> DataFrame:
 def conform_to_table(df: DataFrame, table: str, defaults: dict[str, str] | None = None, on_error: str = "drop") -> Conformed:
     """Conform ``df`` to a live catalog table, taking its columns and types from the catalog.
 
-    A catalog table carries Spark types, not store types, so every column is
+    A table made by ``create_live_table`` carries its own definition.  Of any
+    other the catalog knows Spark types, not store types, so every column is
     treated as nullable with the plain conversion rules of its Spark type.
     """
     spark = df.sparkSession
-    spec = spec_from_schema(table, spark.table(table).schema)
+    spec = definition_of(spark, table) or spec_from_schema(table, spark.table(table).schema)
     return conform(df, spec, defaults, on_error)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.loading import load_rows
+from stowage.loading import UnconvertibleRowsError, load_into_table, load_rows
 from stowage.operators import conform as C
 from stowage.operators.layout import PARTITION_ID, merge_replacing, merge_summing
-from stowage.plans.loads import TargetLoad
+from stowage.plans.loads import TargetLoad, files_sorted
 from stowage.plans.tables import read, target_inputs
 from stowage.session import work_dir
 
@@ -59,3 +61,23 @@ def load_every_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'load_every_target')}/report"
     spark.createDataFrame(report, REPORT).coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def load_by_table_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed legs loaded into each target by its name alone; rows, sort key and order of its files, per partition.
+
+    A table whose load is refused for a value that does not convert has no rows in the report.
+    """
+    legs = read(spark, tables_dir, "flight_facts")
+    reports = []
+    for (name,) in read(spark, tables_dir, "target_tables").select("table_name").orderBy("table_name").collect():
+        made = TargetLoad(spark, tables_dir, f"load_by_table_name-{name}", table=name)
+        try:
+            load_into_table(spark, made.table, legs, "named-1", made.root, EXPIRY_CLOCK)
+        except UnconvertibleRowsError:
+            pass  # the table stays empty
+        key = made.spec.order_by
+        key_names = F.array(*[F.lit(k) for k in key])
+        found = files_sorted(made.live(), key)
+        reports.append(found.select(F.lit(name).alias("table_name"), PARTITION_ID, "row_count", key_names.alias("sort_key"), "sorted"))
+    return reduce(DataFrame.unionByName, reports)

@@ -545,3 +545,11 @@ LOAD_EVERY_TARGET = f"""
            if(any_value(refused) OR count(*) FILTER (WHERE good AND lasting) = 0, 0, 1)::BIGINT
     FROM recent, refusal
 """
+
+LOAD_BY_TABLE_NAME = """
+    SELECT t.table_name, CASE WHEN t.partition_by IS NULL THEN 'all' ELSE strftime(f.flight_date, '%Y%m') END AS partition_id,
+           count(*)::BIGINT AS row_count, t.order_by AS sort_key, true AS sorted
+    FROM flight_facts f, target_tables t
+    WHERE t.ttl IS NULL OR f.reported_at + INTERVAL 30 DAYS > TIMESTAMP '2024-06-30 00:00:00'
+    GROUP BY ALL
+"""

@@ -30,7 +30,7 @@ from stowage.functions.fingerprint import rows_fingerprint
 from stowage.operators.layout import PARTITION_ID, lay_out
 from stowage.operators.staging import SIZE_LIMIT, volume_number
 from stowage.session import Files
-from stowage.spec import TableSpec
+from stowage.spec import TableSpec, definition_text
 
 LOAD_ID = "load_id"
 COMPLETE_MARKER = "_SUCCESS"
@@ -308,13 +308,16 @@ def _ddl(schema: T.StructType) -> str:
 def create_live_table(spark: SparkSession, table: str, spec: TableSpec, location: str) -> str:
     """Create (if missing) the live table of ``spec``: partitioned by load id and partition id.
 
+    The table carries its definition as its comment, so that a load needs only its name.
+
     The table's own folder is made up front: its partitions live in the load
     folders, so without it every scan would look for a folder that is not there.
     """
     Files(spark).mkdirs(location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(spec.schema)}, `{LOAD_ID}` string, `{PARTITION_ID}` string) "
-        f"USING parquet PARTITIONED BY (`{LOAD_ID}`, `{PARTITION_ID}`) LOCATION '{location}'"
+        f"USING parquet PARTITIONED BY (`{LOAD_ID}`, `{PARTITION_ID}`) LOCATION '{location}' "
+        f"COMMENT {_sql_text(definition_text(spec))}"
     )
     return table
 

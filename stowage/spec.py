@@ -9,9 +9,10 @@ Spark type, the nullability and the CSV encoding class of a column.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -295,3 +296,19 @@ def load_defaults(defaults: DataFrame, config_name: str) -> dict[str, str]:
     """The configured null replacements of one load configuration, as text."""
     rows = defaults.where(F.col("config_name") == config_name).select("column_name", "default_value").distinct().collect()
     return {r.column_name: r.default_value for r in rows}
+
+
+def definition_text(spec: TableSpec) -> str:
+    """The whole definition of a target as text, for a live table to carry; ``definition_of`` reads it."""
+    columns = [asdict(c) | {"data_type": c.data_type.simpleString()} for c in spec.columns]
+    return json.dumps(asdict(spec) | {"columns": columns})
+
+
+def definition_of(spark: SparkSession, table: str) -> TableSpec | None:
+    """The definition that a live table carries: columns, store types, defaults and layout; None for any other table."""
+    text = spark.catalog.getTable(table).description or ""
+    if not text.startswith('{"name"'):
+        return None
+    found = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
+    columns = tuple(ColumnSpec(**c | {"data_type": T.DataType.fromDDL(c["data_type"])}) for c in found["columns"])
+    return TableSpec(**found | {"columns": columns})

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.loading import FILE, FileLedger, LiveTarget, drop_files, load_drop_files
+from stowage.loading import FILE, FileLedger, LiveTarget, UnconvertibleRowsError, drop_files, load_drop_files, load_into_table
 from stowage.operators.conform import conform, conform_once, spec_from_schema
 from stowage.operators.layout import PARTITION_ID, lay_out, partition_rows
 from stowage.plans.drops import load_new_lines
@@ -13,7 +13,7 @@ from stowage.plans.loads import TargetLoad
 from stowage.session import Files, new_database
 from stowage.sinks import parts as P
 from stowage.sinks import upkeep as U
-from stowage.spec import TableSpec
+from stowage.spec import TableSpec, definition_of
 
 SCHEMA = "id int, day date, note string"
 
@@ -166,3 +166,16 @@ def test_a_write_that_fails_after_files_were_written_leaves_none(spark, scratch)
     finally:
         spark.conf.set(setting, usual)
     assert not Files(spark).exists(P.load_path(target.staging, "bad"))
+
+
+def test_a_table_name_is_enough_to_load(spark, scratch):
+    made = a_target(spark, scratch)
+    assert definition_of(spark, made.table) == made.spec
+    feed = spark.createDataFrame([("2", "2024-01-01", "it's"), ("1", "2024-02-01", None)], "id string, day string, other string")
+    for _ in range(2):
+        load_into_table(spark, made.table, feed, "a", scratch)
+    assert live(spark, made) == [(1, 2, None), (2, 1, None)]
+    assert {p for _, p in P.live_parts(spark, made.table)} == {"202401", "202402"}
+    with pytest.raises(UnconvertibleRowsError):
+        load_into_table(spark, made.table, feed.withColumn("id", F.lit("x")), "b", scratch)
+    assert len(live(spark, made)) == 2
