@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.functions.decode import csv_records
 from stowage.operators.conform import BAD_COLUMNS, cast_to_target, check_names, keep_where
 from stowage.spec import TableSpec
 
@@ -14,6 +15,8 @@ from stowage.spec import TableSpec
 # field (null) and a quoted "" (empty string) stay apart.
 NULL_SENTINEL = "\u0000null\u0000"
 
+PIECE_BYTES = 1 << 20
+
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, view: str | None = None) -> DataFrame:
     """Scan plain or gzipped CSV with a header line; every field is text.
@@ -109,16 +112,71 @@ def read_typed_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame
     return checked.select(*spec.column_names)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def record_splitter() -> Callable[[Iterator[bytes]], Iterator[bytes]]:
+    """A function that gives the records of load-dialect CSV from its pieces; a quoted field may span lines and pieces."""
+
+    def split(pieces):
+        rest, held, quotes = b"", [], 0
+        for piece in pieces:
+            *lines, rest = (rest + piece).split(b"\n")
+            for line in lines:
+                odd = line.count(b'"') % 2
+                if not held and not odd:
+                    yield line
+                    continue
+                held.append(line)
+                quotes += odd
+                if quotes % 2 == 0:
+                    yield b"\n".join(held)
+                    held, quotes = [], 0
+        if rest or held:
+            if (quotes + rest.count(b'"')) % 2:
+                raise ValueError("a quote is never closed")
+            yield b"\n".join([*held, rest])
+
+    return split
+
+
+def _record_reader() -> Callable:
+    """The function for the tasks that read records; shipped by value, it needs only pyarrow."""
+    split, piece_bytes = record_splitter(), PIECE_BYTES
+
+    def read(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        def batch_of(records):
+            return pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], names=["record"])
+
+        for batch in batches:
+            for uri in batch.column("path").to_pylist():
+                if "://" in uri:
+                    system, name = pafs.FileSystem.from_uri(uri)
+                else:
+                    system, name = pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+                some, size = [], 0
+                with system.open_input_stream(name) as data:
+                    try:
+                        for record in split(iter(lambda: data.read(piece_bytes), b"")):
+                            some.append(record)
+                            size += len(record)
+                            if size >= piece_bytes:
+                                yield batch_of(some)
+                                some, size = [], 0
+                    except ValueError as e:
+                        raise ValueError(f"unterminated record in {uri}") from e
+                yield batch_of(some)
+
+    return read
+
+
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The records of load-dialect text files, each without its line end.
 
     Records are split at line ends outside quotes, so a quoted field may span
-    lines.  Each file is read whole by one task, which the writers keep
-    bounded by a row cap per file.
+    lines.  Each file is read by one task, a piece at a time, so a task holds a
+    piece and a batch of records, however large its file is.
     """
-    files = spark.read.text(path, wholetext=True)
-    records, complete = csv_records(F.col("value"))
-    checked = files.select(
-        F.when(complete, records).otherwise(F.raise_error(F.concat(F.lit("unterminated record in "), F.col("_metadata.file_path")))).alias("r")
-    )
-    return checked.select(F.explode("r").alias("record"))
+    # The scan lists the files and deals them out by their sizes; their content is not read here.
+    files = spark.read.format("binaryFile").load(path).select("path")
+    return files.mapInArrow(_record_reader(), "record binary").select(F.col("record").cast("string").alias("record"))

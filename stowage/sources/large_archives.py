@@ -9,7 +9,7 @@ so that no row of a damaged one is ever seen, and once more for its records.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from stowage.functions.decode import csv_field_value, csv_raw_fields
 from stowage.operators.conform import BAD_COLUMNS, cast_to_target
 from stowage.operators.staging import archive_name_parts, file_name
 from stowage.sources.archives import REQUIRED_ENTRIES, spec_of_layout
+from stowage.sources.csv import PIECE_BYTES, record_splitter
 from stowage.spec import TableSpec
 
-PIECE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 CHECKED = "path string, reason string, layout string, row_count bigint"
 RECORDS = "path string, record string"
@@ -33,27 +33,6 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return listed.select("path", valid.alias("valid"), prefix.alias("prefix"), part.alias("part_name"))
 
 
-def record_splitter() -> Callable[[Iterator[bytes]], Iterator[bytes]]:
-    """A function that gives the records of load-dialect CSV from its pieces; a quoted field may span lines and pieces."""
-
-    def split(pieces):
-        rest, held, quotes = b"", [], 0
-        for piece in pieces:
-            *lines, rest = (rest + piece).split(b"\n")
-            for line in lines:
-                held.append(line)
-                quotes += line.count(b'"')
-                if quotes % 2 == 0:
-                    yield b"\n".join(held)
-                    held, quotes = [], 0
-        if rest or held:
-            if (quotes + rest.count(b'"')) % 2:
-                raise ValueError("a quote is never closed")
-            yield b"\n".join([*held, rest])
-
-    return split
-
-
 def _readers() -> tuple[Callable, Callable]:
     """Functions for the tasks that check archives and read their records; shipped by value, they need only pyarrow."""
     required, piece_bytes, batch_bytes, split = REQUIRED_ENTRIES, PIECE_BYTES, BATCH_BYTES, record_splitter()

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from stowage.sinks.csv import write_csv
 from stowage.sinks import parts as P
 from stowage.plans.archives import decoded_once
 from stowage.sources import archives as A
+from stowage.sources import csv
 from stowage.sources.csv import read_records, read_typed_csv
 
 FACTS = (
@@ -45,6 +48,21 @@ def test_csv_export_reads_back_exactly(spark, scratch):
     assert records[1].startswith('2,"Twin,\nLakes",,,false,2024-02-03,2024-01-02 03:04:05.000007,')
 
 
+def test_a_large_export_is_never_held_whole(spark, tmp_path):
+    """100 MB of records pass through in a few pieces' room."""
+    with open(tmp_path / "large.csv", "wb") as out:
+        for n in range(100):
+            out.write(b'7,"a\n' + b"x" * 994 + b'"\n' if n == 0 else b"")
+            out.write((b'7,"' + b"x" * 996 + b'"\n') * 1000)
+    paths = pa.RecordBatch.from_pydict({"path": [str(tmp_path / "large.csv")]})
+    tracemalloc.start()
+    n = sum(batch.num_rows for batch in csv._record_reader()(iter([paths])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 100_001 and peak < 20 << 20
+    assert read_records(spark, str(tmp_path)).count() == n
+
+
 def test_a_malformed_record_fails_the_read(spark, scratch):
     path = f"{scratch}/bad"
     spark.createDataFrame([("1,x",)], "value string").write.text(path)
