@@ -63,6 +63,12 @@ def test_a_large_export_is_never_held_whole(spark, tmp_path):
     assert read_records(spark, str(tmp_path)).count() == n
 
 
+def test_an_unclosed_quote_fails_the_read_of_records(spark, scratch):
+    spark.createDataFrame([('1,"x',)], "value string").write.text(f"{scratch}/open")
+    with pytest.raises(Exception, match="unterminated record in"):
+        read_records(spark, f"{scratch}/open").collect()
+
+
 def test_a_malformed_record_fails_the_read(spark, scratch):
     path = f"{scratch}/bad"
     spark.createDataFrame([("1,x",)], "value string").write.text(path)
