@@ -159,7 +159,7 @@ def _record_reader() -> Callable:
                     try:
                         for record in split(iter(lambda: data.read(piece_bytes), b"")):
                             some.append(record)
-                            size += len(record)
+                            size += len(record) + 1
                             if size >= piece_bytes:
                                 yield batch_of(some)
                                 some, size = [], 0

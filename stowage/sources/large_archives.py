@@ -22,15 +22,16 @@ from stowage.sources.csv import PIECE_BYTES, record_splitter
 from stowage.spec import TableSpec
 
 BATCH_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 CHECKED = "path string, reason string, layout string, row_count bigint"
 RECORDS = "path string, record string"
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Path, prefix and part name of the archive files under ``path``; none is opened, and empty ones are passed over."""
+    """Path, length, prefix and part name of the archive files under ``path``; none is opened, and empty ones are passed over."""
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(path)
     valid, prefix, part = archive_name_parts(file_name(F.col("path")))
-    return listed.select("path", valid.alias("valid"), prefix.alias("prefix"), part.alias("part_name"))
+    return listed.select("path", "length", valid.alias("valid"), prefix.alias("prefix"), part.alias("part_name"))
 
 
 def _readers() -> tuple[Callable, Callable]:
@@ -84,23 +85,27 @@ def _readers() -> tuple[Callable, Callable]:
     def read(batches):
         import pandas as pd
 
+        paths, some, size = [], [], 0  # a batch holds the records of many small archives, or some of a large one
         for batch in batches:
             for path in batch["path"]:
                 with opened(path) as archive:
-                    some, size = [], 0
                     for record in records(archive):
+                        paths.append(path)
                         some.append(record.decode("utf-8", "replace"))
-                        size += len(record)
+                        size += len(record) + 1
                         if size >= batch_bytes:
-                            yield pd.DataFrame({"path": path, "record": some})
-                            some, size = [], 0
-                    yield pd.DataFrame({"path": path, "record": some}, dtype="object")
+                            yield pd.DataFrame({"path": paths, "record": some})
+                            paths, some, size = [], [], 0
+        yield pd.DataFrame({"path": paths, "record": some}, dtype="object")
 
     return check, read
 
 
-def _one_task_each(files: DataFrame) -> DataFrame:
-    return files.repartitionByRange(max(files.count(), 1), "path")
+def _spread(files: DataFrame) -> DataFrame:
+    """Archives dealt out to tasks of about ``TASK_BYTES``, so that many small ones share a task; each core gets a few tasks."""
+    count, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(4 * files.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return files.repartitionByRange(max(min(count, tasks), 1), "path")
 
 
 def _converted(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -123,14 +128,16 @@ def restore_large_archives(spark: SparkSession, path: str, work: str, table: str
     the new folder ``work``, so no archive is read more than twice.
     """
     check, read = _readers()
-    files = list_archives(spark, path)
-    _one_task_each(files.where("valid").select("path")).mapInPandas(check, CHECKED).write.parquet(f"{work}/checked")
+    list_archives(spark, path).write.parquet(f"{work}/listed")  # once: each look at a file's status takes time
+    files = spark.read.parquet(f"{work}/listed")
+    _spread(files.where("valid")).select("path").mapInPandas(check, CHECKED).write.parquet(f"{work}/checked")
     checked = spark.read.parquet(f"{work}/checked")
     good = checked.where("reason IS NULL")
     layouts = {r.layout: spec_of_layout(spark, r.layout, table) for r in good.select("layout").distinct().collect()}  # one a table version
     converted = None
     for n, (layout, spec) in enumerate((x for x in layouts.items() if x[1])):
-        records = _one_task_each(good.where(F.col("layout") == layout).select("path")).mapInPandas(read, RECORDS)
+        own = files.join(good.where(F.col("layout") == layout), "path", "left_semi")
+        records = _spread(own).select("path").mapInPandas(read, RECORDS)
         _converted(records, spec).write.parquet(f"{work}/converted-{n}")
         rows = spark.read.parquet(f"{work}/converted-{n}")
         converted = converted.unionByName(rows, allowMissingColumns=True) if converted else rows

@@ -77,6 +77,15 @@ def test_archives_are_restored_whole_or_refused(spark, tmp_path):
     }
 
 
+def test_many_small_archives_share_tasks(spark, tmp_path):
+    for n in range(300):
+        archive(tmp_path / f"p__{n}.zip", [b"%d,\n" % n], 1)
+    spread = L._spread(L.list_archives(spark, str(tmp_path)))
+    assert spread.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+    rows, refused = L.restore_large_archives(spark, str(tmp_path), str(tmp_path / "work"))
+    assert sorted((r.part_name, r.id) for r in rows.collect()) == sorted((str(n), n) for n in range(300)) and refused.isEmpty()
+
+
 def test_a_large_archive_is_never_held_whole(tmp_path):
     """200 MB of records pass through in a few pieces' room."""
     import pandas as pd
