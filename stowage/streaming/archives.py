@@ -14,11 +14,12 @@ from stowage.sinks import parts as P
 from stowage.streaming.loads import run_stream
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+BATCH_BYTES = 1 << 30
 
 
 @dataclass
 class ArchiveBatches:
-    """Attach the good archives of each micro-batch to a live table, once each, and list the refused ones.
+    """Attach the good archives of each micro-batch to a live table (see ``archive_target``), once each, and list the refused ones.
 
     Both lists are published once a batch, so a replayed batch adds nothing.  ``area``
     is the part of the paths before the upload area, which the lists leave out.
@@ -48,10 +49,14 @@ class ArchiveBatches:
         P.publish(counts, self.attached, name, partitioned=False)
 
 
-def watch(spark: SparkSession, folder: str, handler: ArchiveBatches, checkpoint: str, name: str, files_per_batch: int = 100) -> None:
-    """Attach the archives that arrived in ``folder`` since the last call with this checkpoint."""
+def watch(spark: SparkSession, folder: str, handler: ArchiveBatches, checkpoint: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> None:
+    """Attach the archives that arrived in ``folder`` since the last call with this checkpoint.
+
+    A batch is bounded by the bytes of its archives, not by their number, so
+    that many small ones do not take many batches.
+    """
     stream = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE)
-        .option("pathGlobFilter", "*.zip").option("maxFilesPerTrigger", files_per_batch).load(folder)
+        .option("pathGlobFilter", "*.zip").option("maxBytesPerTrigger", bytes_per_batch).load(folder)
     )
     run_stream(stream, handler, checkpoint, name)
