@@ -169,3 +169,13 @@ def test_damaged_archives_are_refused_by_path(spark):
     found = A.unpack_archives(spark.createDataFrame(rows, "path string, content binary")).collect()
     assert len(found) == len(rows)
     assert sum(r.reason is not None for r in found) > len(rows) // 2
+
+
+def test_a_task_does_not_hold_all_unpacked_archives_of_a_batch():
+    content = zip_bytes([("data.csv", b"x" * (2 << 20))])
+    batch = pa.RecordBatch.from_pylist([{"path": f"p__{n}.zip", "prefix": "p", "part_name": str(n), "_valid": True, "content": content} for n in range(100)])
+    tracemalloc.start()
+    names = [name for found in A._make_unpacker()(iter([batch])) for name in found.column("part_name").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == [str(n) for n in range(100)] and peak < 60 << 20
