@@ -56,6 +56,15 @@ def test_values_convert_by_the_text_rules(spark, monthly_spec):
     assert got[10].delay_codes == ["WX", None] and got[10].cancellation_code == "" and got[10].bad_columns == []
 
 
+def test_integers_of_up_to_64_bits_convert_exactly_without_decimals(spark, monthly_spec):
+    texts = {"65535": 65535, "65536": None, "+12": 12, "-0": 0, "-1": None, "0" * 40 + "7": 7, "9" * 19: None, "9" * 45: None, "1e3": None, "+": None}
+    cast = C.cast_to_target(raw(spark, [leg(i, flight_number=t) for i, t in enumerate(texts)]), monthly_spec, keep=("id",))
+    got = cast.select("id", "flight_number", C.BAD_COLUMNS).orderBy("id").collect()
+    assert [r.flight_number for r in got] == list(texts.values())
+    assert all((r.flight_number is None) == (r.bad_columns == ["flight_number"]) for r in got)
+    assert "decimal(38,0)" not in cast._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nulls_defaults_zeros_and_omitted_columns(spark, monthly_spec):
     rows = [leg(1, flight_date=None, carrier=None, tail_number=None, dep_delay=None, arr_delay=None, distance=None,
                 origin_city=None, delay_codes=None, cancelled=None)]
