@@ -365,6 +365,25 @@ def test_perplexity_equals_a_plain_model_and_rises_with_disorder(spark, scratch,
     assert found[40].perplexity > 1.5 * max(found[i].perplexity for i in range(40)) and not found[40].kept
 
 
+def test_perplexity_asks_once_for_what_neighbouring_tasks_share(spark, scratch, monkeypatch):
+    asked = []
+    monkeypatch.setattr(perplexity, "for_tasks", lambda df, name, f=perplexity.for_tasks: (asked.append((name, df.count())), f(df, name))[1])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a scan task for each file
+    try:
+        text = prose(7, 200)
+        docs = spark.createDataFrame([(i, text, "en") for i in range(40)], "doc_id bigint, text string, lang string")
+        docs.repartition(40, "doc_id").write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/docs")
+        docs = spark.read.parquet(f"{scratch}/docs")
+        assert docs.rdd.getNumPartitions() == 40
+        found = perplexity.score(docs, docs.select("doc_id")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    grams = {("\0" * 5 + text)[i : i + 6] for i in range(len(text))}
+    assert dict(asked)["log-probabilities"] == len(grams) * spark.sparkContext.defaultParallelism
+    assert len(found) == 40 and len({r.perplexity for r in found}) == 1
+
+
 def test_perplexity_tells_junk_from_prose(spark, scratch):
     junk = "".join(random.Random(1).choices("#$%&XQZ018!", k=500))
     rows = [(i, prose(i, 100), "en") for i in range(60)] + [(100, junk, "en"), (101, None, None), (102, "", "en")]
