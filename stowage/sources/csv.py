@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.operators.conform import BAD_COLUMNS, cast_to_target, check_names, keep_where
+from stowage.session import list_in_few_tasks
 from stowage.spec import TableSpec
 
 # Stands for null while reading load-dialect CSV, so that an unquoted empty
@@ -69,6 +70,7 @@ def read_headers(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 def read_with_header(spark: SparkSession, paths: list[str], header) -> DataFrame:
     """Scan CSV files that all have the given header; every field is text, an empty one null."""
+    list_in_few_tasks(spark)
     return (
         spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in header]))
         .option("header", True)

@@ -179,3 +179,18 @@ def test_a_table_name_is_enough_to_load(spark, scratch):
     with pytest.raises(UnconvertibleRowsError):
         load_into_table(spark, made.table, feed.withColumn("id", F.lit("x")), "b", scratch)
     assert len(live(spark, made)) == 2
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for n in range(100):
+        (tmp_path / f"day={n}").mkdir()
+        (tmp_path / f"day={n}" / "drop.csv").write_text("carrier\nAA\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "list the drops")
+    try:
+        assert drop_files(spark, str(tmp_path)).count() == 100
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
